@@ -209,7 +209,7 @@ def fct_weather_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10-minute fact after daily append runs, written partitioned by date and read back."""
     raw = _t(spark, data_dir).raw_weather
     rows = incremental.fct_weather_replay(raw)
-    order = ["run_date", "input_date", "province_code", "city_code", "obs_time", "loaded_at"]
+    order = ["run_date", *SCHEMAS["raw_weather"].fieldNames()]
     fact = ids.assign_ids(rows, order).select("id", *SCHEMAS["raw_weather"].fieldNames())
     return facts.write_fact(spark, fact, "fct_weather")
 

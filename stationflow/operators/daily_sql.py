@@ -69,3 +69,61 @@ FROM means m JOIN win w USING (input_date, province_code, city_code)
 LEFT JOIN wind_directions da ON da.direction_ja = w.label_avg
 LEFT JOIN wind_directions dm ON dm.direction_ja = w.label_max
 """
+
+# Every reading as stored.
+STAGE_SOURCE_SQL = "SELECT * FROM raw_weather"
+
+# Each reading with its eight measures as doubles (plain decimals only).
+TRY_CAST_METRICS_SQL = "SELECT input_date, province_code, city_code, obs_time, " + ", ".join(
+    f"CASE WHEN {PLAIN.format(c=m)} THEN CAST({m} AS DOUBLE) END AS {m}" for m in MEASURE_NAMES) + \
+    " FROM raw_weather"
+
+# Unrounded and rounded daily mean temperature per station-day.
+ROUND_METRICS_SQL = f"""
+SELECT input_date, province_code, city_code,
+  CAST(sum({_units('air_temperature_c')}) AS DOUBLE) / 1000000 / nullif(count({_units('air_temperature_c')}), 0)
+    AS raw_mean,
+  {_mean('air_temperature_c')} AS rounded
+FROM raw_weather GROUP BY input_date, province_code, city_code
+"""
+
+# Readings per kind, station-day and label.
+DIRECTION_COUNTS_SQL = """
+SELECT 'avg' AS kind, input_date, province_code, city_code, wind_direction_avg AS label, count(*) AS count_row
+FROM raw_weather GROUP BY ALL
+UNION ALL
+SELECT 'max', input_date, province_code, city_code, wind_direction_max, count(*) FROM raw_weather GROUP BY ALL
+"""
+
+# Mean-wind counts numbered within date and station code.
+RANK_DIRECTIONS_SQL = """
+WITH c AS (SELECT input_date, province_code, city_code, wind_direction_avg AS label, count(*) AS count_row
+           FROM raw_weather GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY input_date, city_code
+          ORDER BY count_row DESC, label ASC NULLS LAST, province_code ASC NULLS LAST) AS INTEGER) AS sort_row
+FROM c
+"""
+
+# Top-1 mean-wind label per date and station code.
+DOMINANT_DIRECTION_SQL = f"""
+SELECT input_date, city_code, province_code, label, count_row
+FROM ({RANK_DIRECTIONS_SQL}) WHERE sort_row = 1
+"""
+
+# Distinct mean-wind labels with English names and counts.
+TRANSLATE_DIRECTION_SQL = """
+SELECT r.label, d.direction_en, r.rows
+FROM (SELECT wind_direction_avg AS label, count(*) AS rows FROM raw_weather GROUP BY ALL) r
+LEFT JOIN wind_directions d ON d.direction_ja = r.label
+"""
+
+# Direction frequencies per station, calm counted as 'Calm'.
+WIND_ROSE_SQL = """
+WITH lk AS (SELECT direction_ja, direction_en FROM wind_directions UNION ALL SELECT '静穏', 'Calm'),
+s AS (SELECT 'avg' AS kind, province_code, city_code, wind_direction_avg AS label FROM raw_weather
+      UNION ALL SELECT 'max', province_code, city_code, wind_direction_max FROM raw_weather),
+c AS (SELECT kind, province_code, city_code, direction_en, count(*) AS rows
+      FROM s JOIN lk ON lk.direction_ja = s.label
+      WHERE province_code IS NOT NULL AND city_code IS NOT NULL GROUP BY ALL)
+SELECT *, rows / sum(rows) OVER (PARTITION BY kind, province_code, city_code) AS share FROM c
+"""
