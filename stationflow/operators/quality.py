@@ -90,34 +90,70 @@ def unparsable_values(raw: DataFrame, columns: list[str] | None = None) -> DataF
             .groupBy("column_name", cls.alias("class")).agg(F.count(F.lit(1)).alias("rows")))
 
 
+READING_KEY = ["input_date", "province_code", "city_code", "obs_time"]
+
+
+def _null_safe_key_join(left: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    k = keys.select(*[F.col(c).alias(f"__k_{c}") for c in READING_KEY])
+    cond = None
+    for c in READING_KEY:
+        e = left[c].eqNullSafe(k[f"__k_{c}"])
+        cond = e if cond is None else cond & e
+    return left.join(k, cond, how)
+
+
+def reading_key_counts(raw: DataFrame) -> DataFrame:
+    """Rows per reading key (NULL equal to NULL), a hash aggregation over the key columns only."""
+    return raw.groupBy(*READING_KEY).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def repeated_rows(raw: DataFrame, counts: DataFrame) -> DataFrame:
+    """The readings whose key occurs more than once; usually a small share of the table."""
+    return _null_safe_key_join(raw, counts.where(F.col("copies") > 1), "left_semi")
+
+
 def station_day_completeness(raw: DataFrame) -> DataFrame:
-    """Rows, distinct slots, missing slots and repeated rows per station-day (NULL keys dropped)."""
+    """Rows, distinct slots, missing slots and repeated rows per station-day (NULL keys dropped).
+
+    Whole-row comparisons are only needed where a reading key repeats, so the
+    full rows of just those keys are grouped; all other work is hash
+    aggregation on the key columns.
+    """
     keyed = raw.where(F.col("input_date").isNotNull() & F.col("province_code").isNotNull()
                       & F.col("city_code").isNotNull())
+    counts = reading_key_counts(keyed)
     whole = [c for c in raw.columns if c != "loaded_at"]
-    distinct_rows = keyed.groupBy(*whole).agg(F.count(F.lit(1)).alias("copies"))
-    per_slot = distinct_rows.groupBy(*KEYS, "obs_time").agg(
-        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    return per_slot.groupBy(*KEYS).agg(
-        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("slots"),
-        F.sum("distinct_rows").alias("__distinct")).select(
-        *KEYS, "rows", "slots", (F.lit(SLOTS_PER_DAY) - F.col("slots")).alias("missing_slots"),
-        (F.col("rows") - F.col("__distinct")).alias("repeated_rows"))
+    rep = repeated_rows(keyed, counts)
+    extra = (rep.groupBy(*whole).agg(F.count(F.lit(1)).alias("n"))
+             .groupBy(*KEYS).agg((F.sum("n") - F.count(F.lit(1))).alias("__rep")))
+    per_day = counts.groupBy(*KEYS).agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("slots"))
+    return (per_day.join(extra, KEYS, "left")
+            .select(*KEYS, "rows", "slots", (F.lit(SLOTS_PER_DAY) - F.col("slots")).alias("missing_slots"),
+                    F.coalesce(F.col("__rep"), F.lit(0)).cast("long").alias("repeated_rows")))
 
 
 def repeated_readings(raw: DataFrame) -> DataFrame:
-    """Reading keys loaded more than once: copies, loads, first and last load, and whether copies differ."""
-    key = ["input_date", "province_code", "city_code", "obs_time"]
-    vals = F.struct(*VALUE_COLUMNS)
-    per_load = raw.groupBy(*key, "loaded_at").agg(
-        F.count(F.lit(1)).alias("c"), F.min(vals).alias("mn"), F.max(vals).alias("mx"))
-    per_key = per_load.groupBy(*key).agg(
-        F.sum("c").alias("copies"), F.count(F.lit(1)).alias("loads"),
-        F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"),
-        F.min("mn").alias("mn"), F.max("mx").alias("mx"))
-    return (per_key.where(F.col("copies") > 1)
-            .select(*key, "copies", "loads", "first_loaded_at", "last_loaded_at",
-                    (~F.col("mn").eqNullSafe(F.col("mx"))).alias("differing")))
+    """Reading keys loaded more than once: copies, loads, first and last load, and whether copies differ.
+
+    Keys are counted first; only the rows of keys that repeat are grouped by
+    their load and values.
+    """
+    rep = repeated_rows(raw, reading_key_counts(raw))
+    per_values = rep.groupBy(*READING_KEY, *VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
+    per_load = rep.groupBy(*READING_KEY, "loaded_at").agg(F.count(F.lit(1)).alias("c"))
+    values = per_values.groupBy(*READING_KEY).agg(F.sum("c").alias("copies"),
+                                                  (F.count(F.lit(1)) > 1).alias("differing"))
+    loads = per_load.groupBy(*READING_KEY).agg(
+        F.count(F.lit(1)).alias("loads"), F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"))
+    l2 = loads.select(*[F.col(c).alias(f"__l_{c}") for c in READING_KEY], "loads", "first_loaded_at",
+                      "last_loaded_at")
+    cond = None
+    for c in READING_KEY:
+        e = values[c].eqNullSafe(l2[f"__l_{c}"])
+        cond = e if cond is None else cond & e
+    return (values.join(l2, cond, "inner")
+            .select(*READING_KEY, "copies", "loads", "first_loaded_at", "last_loaded_at", "differing"))
 
 
 def orphan_readings(raw: DataFrame, cities: DataFrame) -> DataFrame:
