@@ -7,8 +7,9 @@ the ten-day window.  Labels are found by joining on the date (not ``lead``,
 which would be wrong across missing days).  Features that are NULL in every
 training row are dropped; the rest are mean-imputed.  Each station is scored
 from its latest day in the window.  Predictions are kept within the range of
-the training labels and within five degrees of the station's own labels, which
-a forest's averages respect anyway up to rounding.
+the training labels and within five degrees of the station's own labels (its
+window temperatures when it has no label), which a forest's averages respect
+anyway up to rounding.
 """
 
 from __future__ import annotations
@@ -92,7 +93,11 @@ def forecast(win: DataFrame, as_of: dt.date, horizon: int = HORIZON, num_trees:
         # Nothing to learn from: carry each station's latest temperature forward.
         return score.select(*STATION, "input_date", F.col("f_air_temperature_c").alias("air_temperature_c"))
     usable = [f"f_{m}" for m in MEASURES if stats[m] > 0]
-    band = (train.groupBy(*STATION).agg(F.min("label").alias("s_lo"), F.max("label").alias("s_hi")))
+    labels = train.groupBy(*STATION).agg(F.min("label").alias("l_lo"), F.max("label").alias("l_hi"))
+    temps = win.groupBy(*STATION).agg(F.min("air_temperature_c").alias("w_lo"),
+                                      F.max("air_temperature_c").alias("w_hi"))
+    band = temps.join(labels, STATION, "left").select(
+        *STATION, F.coalesce("l_lo", "w_lo").alias("s_lo"), F.coalesce("l_hi", "w_hi").alias("s_hi"))
     if stats["lo"] == stats["hi"]:
         pred = score.withColumn("prediction", F.lit(float(stats["lo"])))
     else:
@@ -103,8 +108,9 @@ def forecast(win: DataFrame, as_of: dt.date, horizon: int = HORIZON, num_trees:
         stages.append(VectorAssembler(inputCols=imputed + ["h"], outputCol="features", handleInvalid="keep"))
         stages.append(RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees,
                                             maxDepth=max_depth, seed=seed))
+        parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
         ordered = (train.withColumn("h", F.col("h").cast("double"))
-                   .repartition(8, *STATION).sortWithinPartitions(*STATION, "input_date", "h"))
+                   .repartition(parts, *STATION).sortWithinPartitions(*STATION, "input_date", "h"))
         model = Pipeline(stages=stages).fit(ordered)
         pred = model.transform(score.withColumn("h", F.col("h").cast("double")))
     lo, hi = float(stats["lo"]), float(stats["hi"])

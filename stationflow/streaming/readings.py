@@ -139,12 +139,39 @@ class DedupStream:
         return core.read_log(self.spark, self.out, self.schema).drop("batch_id")
 
 
+LOAD_SCHEMA = T.StructType([T.StructField("loaded_at", T.TimestampType()),
+                            T.StructField("max_date", T.DateType())])
+
+
+def closed_through(spark: SparkSession, log_path: str, batch_loads: DataFrame, batch_id: int,
+                   strict: bool) -> DataFrame:
+    """Per load of this batch, the latest date among loads before it (``strict``) or up to it.
+
+    Loads of earlier batches that precede every load of this batch fold into
+    one scalar; only this batch's loads, and earlier loads at or after its
+    first load time (a load split over two batches), are ordered in a window.
+    The work per batch therefore stays small however long the stream runs.
+    """
+    log = read_loads(spark, log_path).where(F.col("batch_id") <= batch_id)
+    first = batch_loads.select(F.min("loaded_at")).scalar()
+    before = log.where((F.col("batch_id") < batch_id) & (F.col("loaded_at") < first)) \
+        .select(F.max("max_date")).scalar()
+    recent = (log.where(F.col("loaded_at") >= first)
+              .groupBy("loaded_at").agg(F.max("max_date").alias("m")))
+    frame = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1 if strict else 0)
+    through = F.greatest(F.max("m").over(frame), before)
+    return (recent.withColumn("through", through)
+            .join(batch_loads.select("loaded_at"), "loaded_at", "left_semi")
+            .select("loaded_at", "through"))
+
+
+def read_loads(spark: SparkSession, path: str) -> DataFrame:
+    return core.read_log(spark, path, LOAD_SCHEMA)
+
+
 class LateQuarantineStream:
     """Rows that arrive after their date closed go to a quarantine table."""
 
-    LOAD_SCHEMA = T.StructType([T.StructField("loaded_at", T.TimestampType()),
-                                T.StructField("max_date", T.DateType())])
-
     def __init__(self, spark: SparkSession, work: str):
         self.spark = spark
         self.loads = f"{work}/late_loads"
@@ -155,12 +182,9 @@ class LateQuarantineStream:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         per_load = batch.groupBy("loaded_at").agg(F.max("input_date").alias("max_date"))
         core.write_batch(per_load, self.loads, batch_id)
-        loads = core.read_log(self.spark, self.loads, self.LOAD_SCHEMA).where(F.col("batch_id") <= batch_id)
-        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        closed = (loads.groupBy("loaded_at").agg(F.max("max_date").alias("m"))
-                  .withColumn("closed_through", F.max("m").over(earlier)).select("loaded_at", "closed_through"))
+        closed = closed_through(self.spark, self.loads, per_load, batch_id, strict=True)
         marked = batch.join(F.broadcast(closed), "loaded_at", "inner")
-        late = F.coalesce(F.col("input_date") < F.col("closed_through"), F.lit(False))
+        late = F.coalesce(F.col("input_date") < F.col("through"), F.lit(False))
         cols = ["input_date", "province_code", "city_code", "obs_time", "loaded_at"]
         core.write_batch(
             marked.where(late).select(*cols, F.datediff(utc_date("loaded_at"), F.col("input_date"))
@@ -227,11 +251,8 @@ class FreshnessStream:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         per_load = batch.groupBy("loaded_at").agg(F.max("input_date").alias("max_date"))
         core.write_batch(per_load, self.loads, batch_id)
-        loads = (core.read_log(self.spark, self.loads, LateQuarantineStream.LOAD_SCHEMA)
-                 .where(F.col("batch_id") <= batch_id).groupBy("loaded_at").agg(F.max("max_date").alias("m")))
-        upto = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, 0)
-        latest = loads.withColumn("latest_date", F.max("m").over(upto))
-        mine = latest.join(F.broadcast(per_load.select("loaded_at")), "loaded_at", "left_semi")
+        mine = closed_through(self.spark, self.loads, per_load, batch_id, strict=False) \
+            .withColumnRenamed("through", "latest_date")
         age = seconds_since_midnight("loaded_at", "latest_date")
         rows = mine.select("loaded_at", "latest_date", age.alias("age_seconds")) \
             .withColumn("status", freshness_status(F.col("age_seconds")))
