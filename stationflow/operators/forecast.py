@@ -15,6 +15,8 @@ anyway up to rounding.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -204,6 +206,21 @@ def run_forecasts(forecasts: DataFrame, as_of: dt.date) -> DataFrame:
     return latest_per_key(f, [*STATION, "input_date"])
 
 
+def forecast_runs(means: DataFrame, dates: list[dt.date], workers: int = 4, **kw) -> DataFrame:
+    """Forecasts of every ``as_of`` in ``dates``, tagged with ``as_of``.
+
+    Each date trains its own forest on its own window.  The fits are
+    independent Spark jobs, so they are submitted from a few driver threads and
+    share the executors instead of waiting for each other.
+    """
+    def one(d: dt.date) -> DataFrame:
+        return forecast(window(means, d), d, **kw).withColumn("as_of", F.lit(d).cast("date"))
+
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        parts = list(pool.map(one, dates))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def backtest(means: DataFrame, dates: list[dt.date], **kw) -> DataFrame:
     """Forecasts of every ``as_of`` in ``dates`` with the measured temperature of each target day.
 
@@ -211,11 +228,7 @@ def backtest(means: DataFrame, dates: list[dt.date], **kw) -> DataFrame:
     """
     actual = (means.where(F.col("air_temperature_c").isNotNull())
               .select(*STATION, "input_date", F.col("air_temperature_c").alias("actual")))
-    runs = None
-    for d in dates:
-        f = forecast(window(means, d), d, **kw).withColumn("as_of", F.lit(d).cast("date"))
-        runs = f if runs is None else runs.unionByName(f)
-    return runs.join(actual, [*STATION, "input_date"], "inner")
+    return forecast_runs(means, dates, **kw).join(actual, [*STATION, "input_date"], "inner")
 
 
 def backtest_errors(pairs: DataFrame) -> DataFrame:

@@ -64,20 +64,17 @@ def forecast_history(spark: SparkSession, raw: DataFrame, start: dt.date, end: d
                      root: str | None = None) -> DataFrame:
     """Run the forecast for every date in ``[start, end]`` as a daily job would and keep every run.
 
-    Each run appends its forecasts, tagged with ``run_date`` and the model
-    version, to a date-partitioned history table.
+    The runs' forecasts, tagged with ``run_date`` and the model version, are
+    appended to a table partitioned by run date.
     """
     root = root or f"{scratch_dir(spark, 'forecast-history')}/forecast_runs"
     means = cut_lineage(forecast.daily_means(raw).where(
         F.col("input_date").between(F.lit(start - dt.timedelta(days=forecast.WINDOW_DAYS)).cast("date"),
                                     F.lit(end).cast("date"))))
-    day = start
-    while day <= end:
-        f = forecast.forecast(forecast.window(means, day), day)
-        (f.withColumn("run_date", F.lit(day).cast("date"))
-         .withColumn("model_version", F.lit(MODEL_VERSION))
-         .write.mode("append").partitionBy("run_date").parquet(root))
-        day += dt.timedelta(days=1)
+    dates = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    runs = forecast.forecast_runs(means, dates).withColumnRenamed("as_of", "run_date")
+    (runs.withColumn("model_version", F.lit(MODEL_VERSION))
+     .write.mode("append").partitionBy("run_date").parquet(root))
     return spark.read.parquet(root).select("run_date", "province_code", "city_code", "input_date",
                                            "air_temperature_c", "model_version")
 
