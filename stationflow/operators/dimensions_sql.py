@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the dimensions and the station history, used to test the Spark plans."""
 
+from stationflow.operators.daily_sql import _mean
+
 _SENTINEL = "city_code IS NOT NULL AND city_code NOT IN ('N/A', '00', '47639')"
 
 # Station rows without placeholder codes.
@@ -110,3 +112,13 @@ o AS (
 )
 SELECT scraped_on, province_code, outcome, count(*) AS stations FROM o GROUP BY ALL
 """
+
+# Station-day temperatures with the station version valid on that day.
+DAILY_WITH_STATION_VERSION_SQL = "WITH " + _history_ctes("raw_city", "city_code", _CITY, _SENTINEL) + f""",
+t AS (SELECT input_date, province_code, city_code, {_mean('air_temperature_c')} AS air_temperature_c
+      FROM raw_weather WHERE input_date IS NOT NULL AND province_code IS NOT NULL AND city_code IS NOT NULL
+      GROUP BY ALL)
+SELECT t.input_date, t.province_code, t.city_code, t.air_temperature_c, v.city_name, v.from_run AS version_from
+FROM t LEFT JOIN v ON v.city_code = t.city_code AND v.from_run <= t.input_date
+  AND (v.to_run IS NULL OR t.input_date < v.to_run)
+"""

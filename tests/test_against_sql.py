@@ -29,6 +29,8 @@ CASES = {
     "current_stations": (jobs.current_stations, dimensions_sql.CURRENT_STATIONS_SQL),
     "scd_close_deleted": (jobs.scd_close_deleted, dimensions_sql.SCD_CLOSE_DELETED_SQL),
     "station_changes_per_run": (jobs.station_changes_per_run, dimensions_sql.STATION_CHANGES_PER_RUN_SQL),
+    "daily_with_station_version": (jobs.daily_with_station_version,
+                                   dimensions_sql.DAILY_WITH_STATION_VERSION_SQL),
     "filter_after_high_water": (jobs.filter_after_high_water, incremental_sql.FILTER_AFTER_HIGH_WATER_SQL),
     "load_guard": (jobs.load_guard, incremental_sql.LOAD_GUARD_SQL),
     "business_date": (jobs.business_date, incremental_sql.BUSINESS_DATE_SQL),

@@ -7,6 +7,8 @@ import os
 
 from pyspark.sql import functions as F
 
+import stationflow.jobs as jobs
+
 from stationflow.session import scratch_dir
 from stationflow.sources import pages, storage
 from stationflow.sources.landing import first_deliveries, parse_lines
@@ -137,3 +139,33 @@ def test_appended_partitions_are_kept(spark):
     storage.append_partitioned(a.withColumn("v", F.lit("y")), path)
     back = spark.read.parquet(path).collect()
     assert sorted(r["v"] for r in back) == ["x", "y"]
+
+
+def python_parse(rows):
+    """Brute-force reading of landing lines with the csv module."""
+    out = []
+    for r in rows:
+        if r["line_no"] == 1:
+            continue
+        text = r["line"].lstrip("\ufeff")
+        text = text[:-1] if text.endswith("\r") else text
+        if text.strip() == "":
+            continue
+        fields = next(csv.reader(io.StringIO(text)))
+        if len(fields) == 14:
+            out.append((r["file_name"], tuple(f if f != "" else None for f in fields[1:])))
+    return sorted(out, key=repr)
+
+
+def test_weather_day_ingest_loads_first_deliveries_of_the_day(spark, tables_dir):
+    day = dt.date(2025, 6, 12)
+    lines = read_table(spark, tables_dir, "landing_lines").collect()
+    raw_max = read_table(spark, tables_dir, "raw_weather").select(F.max("input_date")).first()[0]
+    firsts = {}
+    for r in lines:
+        if day.strftime("%Y%m%d") in r["file_name"]:
+            firsts[r["file_name"]] = min(firsts.get(r["file_name"], r["arrived_at"]), r["arrived_at"])
+    chosen = [r for r in lines if firsts.get(r["file_name"]) == r["arrived_at"]]
+    expected = python_parse(chosen) if (raw_max is None or raw_max < day) else []
+    got = jobs.weather_day_ingest(spark, tables_dir, day).collect()
+    assert sorted(((r["file_name"], tuple(r[c] for c in READING_COLUMNS[1:])) for r in got), key=repr) == expected
