@@ -267,6 +267,12 @@ def missing_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.missing_station_days(t.raw_weather, t.raw_pages)
 
 
+def daily_fact_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, station-days the incremental daily fact misses or holds differently from a full roll-up."""
+    t = _t(spark, data_dir)
+    return reports.daily_fact_drift(t.raw_weather, t.wind_directions)
+
+
 def province_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean conditions per province with names."""
     t = _t(spark, data_dir)

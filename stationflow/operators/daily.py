@@ -5,9 +5,9 @@ with only the columns that branch needs.  The means branch aggregates by
 station-day with map-side partial sums, so only one small row per station-day
 and map task crosses the shuffle.  The wind branch stacks the two direction
 columns, counts ``(date, station, province, label)`` with partial aggregation,
-and picks each winner with a ``min`` over a struct ordering (an aggregate, not a
-sort of whole partitions).  Lookups against the 16-point compass seed are
-broadcast after a size check.
+and picks each winner with a ``min`` over a struct ordering: an aggregate over
+the small pre-aggregated counts instead of a ranking window.  Lookups against the 16-point compass seed are
+broadcast by the planner's size check (the seed is a file of a few rows).
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from stationflow.functions.measures import (
     number,
     round_half_away,
 )
-from stationflow.session import broadcast_if_small
 
 # Direction kinds and the column each reads.
 KIND_COLUMNS = {"avg": "wind_direction_avg", "max": "wind_direction_max"}
@@ -130,8 +129,11 @@ def direction_winners(raw: DataFrame) -> DataFrame:
 
 
 def compass(directions: DataFrame) -> DataFrame:
-    """The direction seed as a broadcastable ``(direction_ja, direction_en)`` lookup."""
-    return broadcast_if_small(directions.select("direction_ja", "direction_en").dropDuplicates(["direction_ja"]))
+    """The direction seed as a ``(direction_ja, direction_en)`` lookup, one row per label.
+
+    The seed is a file of a few rows; the planner's size check broadcasts it.
+    """
+    return directions.select("direction_ja", "direction_en").dropDuplicates(["direction_ja"])
 
 
 def translate(df: DataFrame, label: str, directions: DataFrame, out: str) -> DataFrame:
@@ -188,7 +190,7 @@ def wind_rose(raw: DataFrame, directions: DataFrame, calm_label: str = "静穏",
         directions.sparkSession.createDataFrame([(calm_label, calm_name)], "direction_ja string, direction_en string"))
     stacked = _stacked_labels(
         raw.where(F.col("province_code").isNotNull() & F.col("city_code").isNotNull()), KIND_COLUMNS)
-    named = stacked.join(F.broadcast(lookup), stacked["label"] == lookup["direction_ja"], "inner")
+    named = stacked.join(lookup, stacked["label"] == lookup["direction_ja"], "inner")
     counts = (named.groupBy("kind", "province_code", "city_code", "direction_en")
               .agg(F.count(F.lit(1)).alias("rows")))
     total = F.sum("rows").over(Window.partitionBy("kind", "province_code", "city_code"))

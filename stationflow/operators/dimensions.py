@@ -1,9 +1,10 @@
 """Province and station dimensions built from the scraped lists.
 
 The scrapes are small next to the readings but the station list grows with the
-network, so joins to the English-name seeds are left to the planner (adaptive
-execution broadcasts them while they are small); only the fixed province seed
-is broadcast after a size check.
+network.  Joins to the English-name seeds carry no broadcast hint: the planner
+broadcasts a side only when its measured size is under
+``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles both sides, and
+adaptive execution re-checks the choice with the sizes seen at run time.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationflow.session import broadcast_if_small
 
 # Codes that the station scrape emits for placeholders and retired entries.
 SENTINEL_CITY_CODES = ["N/A", "00", "47639"]
@@ -36,8 +36,7 @@ def distinct_cities(cities: DataFrame) -> DataFrame:
 def dim_province(provinces: DataFrame, names: DataFrame) -> DataFrame:
     """Latest scrape of provinces with ``province_en``; repeats kept, NULL when no name."""
     current = latest_scrape(provinces)
-    lookup = broadcast_if_small(names.select(F.col("province_code").alias("__code"),
-                                             F.col("province_name").alias("province_en")))
+    lookup = names.select(F.col("province_code").alias("__code"), F.col("province_name").alias("province_en"))
     return (current.join(lookup, current["province_code"] == lookup["__code"], "left")
             .select("province_code", "province_name", "province_en", "url"))
 

@@ -31,7 +31,6 @@ from stationflow.functions.dates import (
 )
 from stationflow.functions.measures import KEYS, MEASURES
 from stationflow.operators import daily
-from stationflow.session import broadcast_if_small
 
 # Daily append runs start on this date, at this hour (UTC).
 FIRST_RUN = dt.date(2025, 5, 2)
@@ -93,7 +92,8 @@ def with_run_marks(raw: DataFrame, first_run: dt.date = FIRST_RUN, hour: int = R
     r = raw.withColumn("run_date", run_date_of("loaded_at", first_run, hour))
     per_run = r.groupBy("run_date").agg(F.max("input_date").alias("run_max"))
     before = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
-    marks = broadcast_if_small(per_run.withColumn("mark", F.max("run_max").over(before)).drop("run_max"))
+    # One row per daily run: bounded by the calendar, not by the data, so it is broadcast.
+    marks = F.broadcast(per_run.withColumn("mark", F.max("run_max").over(before)).drop("run_max"))
     return r.join(marks, "run_date", "inner")
 
 
@@ -153,7 +153,8 @@ def daily_fact_runs(raw: DataFrame, first_run: dt.date = FIRST_RUN, hour: int =
 def fct_daily_replay(raw: DataFrame, directions: DataFrame, first_run: dt.date = FIRST_RUN,
                      hour: int = RUN_HOUR) -> DataFrame:
     """The daily station fact after every daily run (ids added by the caller)."""
-    runs = broadcast_if_small(daily_fact_runs(raw, first_run, hour))
+    # One row per date: bounded by the calendar, so it is broadcast.
+    runs = F.broadcast(daily_fact_runs(raw, first_run, hour))
     visible = (raw.withColumn("run_date", run_date_of("loaded_at", first_run, hour))
                .join(runs, "input_date", "inner")
                .where(F.col("run_date") <= F.col("append_run"))

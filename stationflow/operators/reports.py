@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.measures import KEYS
-from stationflow.operators import daily
+from stationflow.operators import daily, incremental
 from stationflow.operators.dimensions import english_names, latest_scrape
 from stationflow.operators.history import as_of_versions, replay_history
 from stationflow.sources.pages import page_station_days
@@ -57,3 +57,27 @@ def daily_with_station_version(raw: DataFrame, cities_clean: DataFrame, all_runs
     v = versions.select("city_code", "city_name", "from_run", "to_run")
     out = as_of_versions(temps, v, "city_code", "input_date", ["city_name"])
     return out.select(*KEYS, "air_temperature_c", "city_name", F.col("from_run").alias("version_from"))
+
+
+def daily_fact_drift(raw: DataFrame, directions: DataFrame) -> DataFrame:
+    """Per date, how the incremental daily fact differs from a full roll-up of all readings.
+
+    Daily appends take only dates after the fact's latest date, so readings that
+    arrive late never reach it.  This report counts, per date, the station-days
+    of the full roll-up (``full_rows``), those of the fact (``fact_rows``),
+    those missing from the fact (``missing``), those present in both with a
+    different value (``changed``, NULL-safe) and those only in the fact
+    (``extra``): the dates worth a backfill.
+    """
+    full = daily.weather_daily(raw, directions)
+    fact = incremental.fct_daily_replay(raw, directions).drop("append_run")
+    values = [c for c in full.columns if c not in KEYS]
+    f = full.select(*KEYS, F.struct(*values).alias("fv"))
+    g = fact.select(*KEYS, F.struct(*values).alias("gv"))
+    j = f.join(g, KEYS, "full_outer")
+    in_f, in_g = F.col("fv").isNotNull(), F.col("gv").isNotNull()
+    return j.groupBy("input_date").agg(
+        F.count_if(in_f).alias("full_rows"), F.count_if(in_g).alias("fact_rows"),
+        F.count_if(in_f & ~in_g).alias("missing"),
+        F.count_if(in_f & in_g & ~F.col("fv").eqNullSafe(F.col("gv"))).alias("changed"),
+        F.count_if(~in_f & in_g).alias("extra"))

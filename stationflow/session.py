@@ -1,4 +1,4 @@
-"""Where jobs keep their own tables, and how they size broadcasts.
+"""Where jobs keep their own tables.
 
 Jobs that write (history versions, facts, checkpoints of streaming queries and
 of long lineages) put their files under the shared folder the cluster names in
@@ -40,18 +40,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return the stored copy."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-# Largest row count of a lookup side that may be broadcast.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it provably holds at most ``max_rows`` rows.
-
-    The bound is checked by counting at most ``max_rows + 1`` rows.  A larger
-    side is returned as is and joined with a shuffle; adaptive execution may
-    still broadcast it if its measured size is small.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

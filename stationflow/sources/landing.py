@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationflow.functions.dates import file_date
-from stationflow.session import broadcast_if_small
 from stationflow.sources.tables import READING_COLUMNS
 
 # One field: a quoted text (with doubled quotes inside) or unquoted text, after the start or a comma.
@@ -67,7 +66,7 @@ def parse_lines(lines: DataFrame, columns: list[str] | None = None) -> tuple[Dat
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """Lines of each file's first delivery only (a file delivered again later is skipped)."""
     firsts = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-    return lines.join(broadcast_if_small(firsts), ["file_name", "arrived_at"], "left_semi")
+    return lines.join(firsts, ["file_name", "arrived_at"], "left_semi")
 
 
 def files_for_date(lines: DataFrame, business_date) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationflow.functions.dates import utc_date
 from stationflow.operators import daily, incremental
+from stationflow.operators.reports import daily_fact_drift
 from stationflow.plans.facts import append_daily_run
 from stationflow.session import scratch_dir
 from stationflow.sources.tables import read_table
@@ -86,3 +87,15 @@ def test_streams_equal_batch_across_a_restart(spark, small_dir):
     assert rows_of(rollup.result()) == rows_of(daily.weather_daily(raw, directions))
     key = ["input_date", "province_code", "city_code", "obs_time"]
     assert dedup.result().count() == raw.select(*key).distinct().count()
+
+
+def test_fact_drift_accounts_for_every_station_day(spark, small_dir):
+    raw = read_table(spark, small_dir, "raw_weather")
+    directions = read_table(spark, small_dir, "wind_directions")
+    rows = daily_fact_drift(raw, directions).collect()
+    full = daily.weather_daily(raw, directions).count()
+    fact = incremental.fct_daily_replay(raw, directions).count()
+    assert sum(r["full_rows"] for r in rows) == full
+    assert sum(r["fact_rows"] for r in rows) == fact
+    for r in rows:
+        assert r["full_rows"] - r["missing"] == r["fact_rows"] - r["extra"]
