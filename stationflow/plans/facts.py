@@ -45,3 +45,25 @@ def append_daily_run(spark: SparkSession, raw: DataFrame, directions: DataFrame,
     if n:
         storage.append_partitioned(rows, path, expected=current.schema if current is not None else None)
     return n
+
+
+def append_weather_run(spark: SparkSession, raw: DataFrame, path: str, run_at) -> int:
+    """One daily run of the 10-minute fact at instant ``run_at``.
+
+    Takes the readings loaded at or before ``run_at`` that are dated after the
+    fact's latest date (all of them when the fact is empty), gives them ids
+    after the fact's largest id and appends them partitioned by date.  Rows
+    are appended as they are: repeats included, nothing cast.  Returns the
+    number of rows appended; a rerun of the same run appends nothing.
+    """
+    schema = T.StructType([T.StructField("id", T.LongType())] + raw.schema.fields)
+    current = storage.read_partitioned(spark, path, schema)
+    visible = raw.where(F.col("loaded_at") <= F.lit(run_at).cast("timestamp"))
+    source = incremental.after_mark(visible, current)
+    start = 0 if current is None else (current.select(F.max("id")).first()[0] or 0)
+    rows = assign_ids(source, list(raw.columns), start=start)
+    n = rows.count()
+    if n:
+        storage.append_partitioned(rows.select(*schema.fieldNames()), path,
+                                   expected=current.schema if current is not None else None)
+    return n

@@ -9,6 +9,7 @@ so that no plan reads the partitions it overwrites.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from stationflow.sources.tables import READING_COLUMNS, SCHEMAS
 
 RAW_SCHEMA = SCHEMAS["raw_weather"]
 
+log = logging.getLogger(__name__)
+
 
 def as_raw_rows(accepted: DataFrame) -> DataFrame:
     """Parsed landing rows in raw table form: ``source_file`` = file name, ``loaded_at`` = arrival."""
@@ -70,6 +73,8 @@ def weather_day_ingest(spark: SparkSession, raw_path: str, lines: DataFrame, day
     work = work or scratch_dir(spark, "weather-ingest")
     raw = storage.read_partitioned(spark, raw_path, RAW_SCHEMA)
     guard = incremental.load_guard(raw, day + dt.timedelta(days=1)).first()
+    log.info("load guard: business date %s, latest loaded %s, load=%s",
+             guard["business_date"], guard["max_date"], guard["should_load"])
     out = {"guard": guard}
     if not guard["should_load"]:
         out["loaded"] = None
@@ -83,6 +88,8 @@ def weather_day_ingest(spark: SparkSession, raw_path: str, lines: DataFrame, day
     out["not_null"] = quality.enforce(quality.check_not_null(after), warn_only=True).collect()
     as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
     out["freshness"] = incremental.source_freshness(after, as_of).first()
+    log.info("not-null check: %s", [(r["column_name"], r["failures"], r["status"]) for r in out["not_null"]])
+    log.info("freshness: latest %s, age %ss, %s", *out["freshness"])
     out["loaded"] = accepted.select(*READING_COLUMNS, "file_name")
     return out
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.dates import utc_date
 from stationflow.operators import daily, incremental
 from stationflow.operators.reports import daily_fact_drift
-from stationflow.plans.facts import append_daily_run
+from stationflow.plans.facts import append_daily_run, append_weather_run
 from stationflow.session import scratch_dir
 from stationflow.sources.tables import read_table
 from stationflow.streaming.core import file_stream
@@ -44,14 +44,17 @@ def test_daily_fact_replay_equals_daily_runs(spark, small_dir):
 
 def test_ten_minute_fact_replay_equals_daily_runs(spark, small_dir):
     raw = read_table(spark, small_dir, "raw_weather")
-    kept = None
+    path = f"{scratch_dir(spark, 'weather-runs')}/fct"
+    last = None
     for _, at in run_instants(raw):
-        visible = raw.where(F.col("loaded_at") <= F.lit(at))
-        taken = visible if kept is None else incremental.after_mark(visible.join(kept, raw.columns, "left_anti"), kept)
-        taken = taken.checkpoint()
-        kept = taken if kept is None else kept.unionByName(taken).checkpoint()
+        append_weather_run(spark, raw, path, at)
+        last = at
+    assert append_weather_run(spark, raw, path, last) == 0
+    fact = spark.read.parquet(path)
+    ids = [r[0] for r in fact.select("id").collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1))
     replay = incremental.fct_weather_replay(raw).drop("run_date", "mark")
-    assert rows_of(kept) == rows_of(replay.select(*raw.columns))
+    assert rows_of(fact.select(*raw.columns)) == rows_of(replay.select(*raw.columns))
 
 
 def stage(spark, raw, root):
