@@ -70,13 +70,21 @@ def round_half_away(total: str, n: str, digits: int = 2) -> Column:
     )
 
 
+def parsed(df, keys: list[str], columns: list[str]):
+    """``keys`` and each measure of ``columns`` as an exact decimal (NULL unless a plain decimal).
+
+    Parsing once in a projection before the aggregation keeps each value's
+    pattern match and cast to a single evaluation, however many aggregates use it.
+    """
+    return df.select(*keys, *[exact_value(c).alias(c) for c in columns])
+
+
 def exact_mean_aggs(columns: list[str]) -> list[Column]:
-    """Partial aggregates for exact means: a decimal sum and a count per column."""
+    """Aggregates for exact means over parsed columns: a decimal sum and a count per column."""
     aggs = []
     for c in columns:
-        v = exact_value(c)
-        aggs.append(F.sum(v).alias(f"__s_{c}"))
-        aggs.append(F.count(v).alias(f"__n_{c}"))
+        aggs.append(F.sum(c).alias(f"__s_{c}"))
+        aggs.append(F.count(c).alias(f"__n_{c}"))
     return aggs
 
 

@@ -22,6 +22,7 @@ from stationflow.functions.measures import (
     exact_mean_aggs,
     exact_mean_columns,
     number,
+    parsed,
     round_half_away,
 )
 
@@ -43,14 +44,14 @@ def daily_averages(raw: DataFrame, measures: list[str] | None = None,
     """
     measures = measures or MEASURES
     keys = keys or KEYS
-    return (raw.groupBy(*keys)
+    return (parsed(raw, keys, measures).groupBy(*keys)
             .agg(*exact_mean_aggs(measures))
             .select(*keys, *exact_mean_columns(measures)))
 
 
 def round_metrics(raw: DataFrame, measure: str = "air_temperature_c") -> DataFrame:
     """Unrounded exact mean and its half-away-from-zero rounding per station-day."""
-    agg = raw.groupBy(*KEYS).agg(*exact_mean_aggs([measure]))
+    agg = parsed(raw, KEYS, [measure]).groupBy(*KEYS).agg(*exact_mean_aggs([measure]))
     s, n = f"__s_{measure}", f"__n_{measure}"
     raw_mean = F.when(F.col(n) > 0, (F.col(s) / F.col(n).cast("decimal(20,0)")).cast("double"))
     return agg.select(*KEYS, raw_mean.alias("raw_mean"), round_half_away(s, n).alias("rounded"))

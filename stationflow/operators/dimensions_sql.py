@@ -122,3 +122,16 @@ SELECT t.input_date, t.province_code, t.city_code, t.air_temperature_c, v.city_n
 FROM t LEFT JOIN v ON v.city_code = t.city_code AND v.from_run <= t.input_date
   AND (v.to_run IS NULL OR t.input_date < v.to_run)
 """
+
+# The raw station table after the last full refresh: the latest scrape as it is.
+RELOAD_TABLE_SQL = "SELECT * FROM raw_city WHERE scraped_on = (SELECT max(scraped_on) FROM raw_city)"
+
+# The latest station scrape read back from its dated CSV file (empty text reads back as NULL).
+EXPORT_DATED_CSV_SQL = """
+SELECT nullif(city_code, '') AS city_code, nullif(city_name, '') AS city_name,
+  nullif(province_code, '') AS province_code, nullif(url, '') AS url
+FROM raw_city WHERE scraped_on = (SELECT max(scraped_on) FROM raw_city)
+"""
+
+# The province dimension, read from the materialised table.
+MATERIALIZE_TABLE_SQL = DIM_PROVINCE_SQL

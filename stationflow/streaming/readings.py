@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationflow.functions.dates import freshness_status, seconds_since_midnight, utc_date, utc_hour_start
-from stationflow.functions.measures import KEYS, MEASURES, exact_value, round_half_away
+from stationflow.functions.measures import KEYS, MEASURES, parsed, round_half_away
 from stationflow.operators import daily
 from stationflow.sources import storage
 from stationflow.sources.tables import SCHEMAS
@@ -66,9 +66,9 @@ class DailyRollupStream:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         keyed = batch.where(F.col("input_date").isNotNull() & F.col("province_code").isNotNull()
                             & F.col("city_code").isNotNull())
-        sums = keyed.groupBy(*KEYS).agg(
-            *[F.sum(exact_value(m)).cast("decimal(34,6)").alias(f"__s_{m}") for m in MEASURES],
-            *[F.count(exact_value(m)).alias(f"__n_{m}") for m in MEASURES])
+        sums = parsed(keyed, KEYS, MEASURES).groupBy(*KEYS).agg(
+            *[F.sum(m).cast("decimal(34,6)").alias(f"__s_{m}") for m in MEASURES],
+            *[F.count(m).alias(f"__n_{m}") for m in MEASURES])
         pairs = [F.struct(F.lit(k).alias("kind"), F.col(c).alias("label")) for k, c in daily.KIND_COLUMNS.items()]
         labels = (batch.where(F.col("city_code").isNotNull() & F.col("input_date").isNotNull())
                   .select("input_date", "city_code", "province_code", F.explode(F.array(*pairs)).alias("p"))

@@ -51,6 +51,9 @@ CASES = {
     "extract_failures": (jobs.extract_failures, pages_sql.EXTRACT_FAILURES_SQL),
     "plan_requests": (jobs.plan_requests, pages_sql.PLAN_REQUESTS_SQL),
     "backfill_days": (jobs.backfill_days, pages_sql.BACKFILL_DAYS_SQL),
+    "reload_table": (jobs.reload_table, dimensions_sql.RELOAD_TABLE_SQL),
+    "export_dated_csv": (jobs.export_dated_csv, dimensions_sql.EXPORT_DATED_CSV_SQL),
+    "materialize_table": (jobs.materialize_table, dimensions_sql.MATERIALIZE_TABLE_SQL),
     "latest_forecasts": (jobs.latest_forecasts, forecast_sql.LATEST_FORECASTS_SQL),
     "forecast_accuracy": (jobs.forecast_accuracy, forecast_sql.FORECAST_ACCURACY_SQL),
     "product_coverage": (jobs.product_coverage, forecast_sql.PRODUCT_COVERAGE_SQL),
