@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from stationflow.functions.dates import file_date
 from stationflow.sources.tables import READING_COLUMNS
 
-# One field: a quoted text (with doubled quotes inside) or unquoted text, after the start or a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# A comma outside double quotes: an even number of quotes follows it up to the end of the line.
+SEPARATOR_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A well-formed field: quoted (doubled quotes inside) or unquoted without any quote.
+FIELD_PATTERN = r'^(?:"(?:[^"]|"")*"|[^"]*)$'
 BOM = "\ufeff"  # byte-order mark
 
 
@@ -42,9 +44,8 @@ def parse_lines(lines: DataFrame, columns: list[str] | None = None) -> tuple[Dat
     body = (lines.where(F.col("line_no") > 1)
             .withColumn("__line", clean_line("line"))
             .where(F.trim(F.col("__line")) != ""))
-    fields = F.regexp_extract_all(F.col("__line"), F.lit(FIELD_PATTERN), 1)
-    parsed = body.withColumn("__raw", fields)
-    covered = F.array_join(F.col("__raw"), ",") == F.col("__line")
+    parsed = body.withColumn("__raw", F.split(F.col("__line"), SEPARATOR_PATTERN, -1))
+    covered = F.forall(F.col("__raw"), lambda f: f.rlike(FIELD_PATTERN))
     unquoted = F.transform(
         F.col("__raw"),
         lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),

@@ -169,3 +169,14 @@ def test_weather_day_ingest_loads_first_deliveries_of_the_day(spark, tables_dir)
     expected = python_parse(chosen) if (raw_max is None or raw_max < day) else []
     got = jobs.weather_day_ingest(spark, tables_dir, day).collect()
     assert sorted(((r["file_name"], tuple(r[c] for c in READING_COLUMNS[1:])) for r in got), key=repr) == expected
+
+
+def test_empty_first_and_last_fields_are_kept(spark):
+    lines = [HEADER, ",53,63013,00:10,970.1,1008.1,--,4.7,82,1.4,x,1.8,y,", "2025-06-12" + "," * 13,
+             'a"b' + "," * 13]
+    ok, bad = parse_lines(lines_frame(spark, "f.csv", lines))
+    rows = ok.collect()
+    assert len(rows) == 2
+    assert {r["province_code"] for r in rows} == {"53", None}
+    assert all(r["daylight_min"] is None for r in rows)
+    assert [(r["line_no"], r["reason"]) for r in bad.collect()] == [(4, "malformed quoting")]
