@@ -29,7 +29,6 @@ from stationflow.functions.dates import (
     utc_date,
     utc_midnight,
 )
-from stationflow.functions.measures import KEYS, MEASURES
 from stationflow.operators import daily
 
 # Daily append runs start on this date, at this hour (UTC).
@@ -161,6 +160,3 @@ def fct_daily_replay(raw: DataFrame, directions: DataFrame, first_run: dt.date =
                .drop("run_date"))
     return daily.weather_daily(visible, directions).join(runs, "input_date", "inner")
 
-
-__all__ = ["FIRST_RUN", "RUN_HOUR", "KEYS", "MEASURES", "filter_after_high_water", "load_guard",
-           "source_freshness", "fct_weather_replay", "fct_daily_replay", "late_readings", "after_mark"]

@@ -20,7 +20,7 @@ from stationflow.operators import daily, incremental, quality, reports
 from stationflow.session import cut_lineage, scratch_dir
 from stationflow.sources import storage
 from stationflow.sources.landing import files_for_date, first_deliveries, parse_lines
-from stationflow.sources.pages import extract_observations, observation_pages, observation_rows
+from stationflow.sources.pages import observation_pages, observation_rows
 from stationflow.sources.tables import READING_COLUMNS, SCHEMAS
 
 RAW_SCHEMA = SCHEMAS["raw_weather"]
@@ -158,6 +158,3 @@ def backfill_days(spark: SparkSession, raw: DataFrame, pages: DataFrame, directi
     init_raw_table(spark, raw, path)
     return backfill(spark, path, pages, directions, start, end, work)["rows"]
 
-
-__all__ = ["append_deliveries", "backfill", "backfill_days", "extract_observations", "ingest_day",
-           "load_deliveries", "weather_day_ingest"]
