@@ -1,7 +1,7 @@
 """Data tests and profiles of the raw readings.
 
 Every check is one or two aggregations with map-side partial results; none
-collects rows to the driver.  Multi-level profiles group by the finest key
+collects rows to the Spark driver.  Multi-level profiles group by the finest key
 first so that later levels see pre-aggregated rows.
 """
 
