@@ -29,6 +29,7 @@ from stationflow.functions.dates import (
     utc_date,
     utc_midnight,
 )
+from stationflow.functions.measures import DIRECTIONS, KEYS, MEASURES, exact_mean_columns, parsed
 from stationflow.operators import daily
 
 # Daily append runs start on this date, at this hour (UTC).
@@ -117,46 +118,81 @@ def late_readings(raw: DataFrame, first_run: dt.date = FIRST_RUN, hour: int = RU
         F.max(F.datediff(utc_date("loaded_at"), F.col("input_date"))).cast("int").alias("max_delay_days"))
 
 
-def daily_fact_runs(raw: DataFrame, first_run: dt.date = FIRST_RUN, hour: int = RUN_HOUR) -> DataFrame:
-    """``(input_date, append_run)``: the run at which each date enters the daily fact.
-
-    The daily roll-up of date ``d`` over the rows visible at run ``r`` has a row
-    when some station's two direction winners share a province.  That depends
-    only on direction counts, so the counts per arrival run are accumulated
-    per station-day (small, pre-aggregated data) instead of re-reading readings.
-    """
+def _label_counts_by_run(raw: DataFrame, first_run: dt.date, hour: int) -> DataFrame:
+    """Direction label counts per station-day, province, kind and arrival run (pre-aggregated)."""
     r = raw.where(F.col("city_code").isNotNull()).withColumn("run_date", run_date_of("loaded_at", first_run, hour))
     pairs = [F.struct(F.lit(k).alias("kind"), F.col(c).alias("label")) for k, c in daily.KIND_COLUMNS.items()]
     stacked = (r.select("input_date", "city_code", "province_code", "run_date", F.explode(F.array(*pairs)).alias("p"))
                .select("input_date", "city_code", "province_code", "run_date", "p.kind", "p.label"))
-    counts = (stacked.groupBy("input_date", "city_code", "province_code", "kind", "label", "run_date")
-              .agg(F.count(F.lit(1)).alias("c")))
+    return (stacked.groupBy("input_date", "city_code", "province_code", "kind", "label", "run_date")
+            .agg(F.count(F.lit(1)).alias("c")))
+
+
+def _winners_by_run(counts: DataFrame) -> DataFrame:
+    """Both direction winners per date, station code and arrival run, over the rows visible at that run."""
     arrivals = counts.select("input_date", "city_code", F.col("run_date").alias("at_run")).distinct()
     cum = (counts.join(arrivals, ["input_date", "city_code"], "inner")
            .where(F.col("run_date") <= F.col("at_run"))
            .groupBy("input_date", "city_code", "at_run", "province_code", "kind", "label")
            .agg(F.sum("c").alias("count_row")))
-    win = cum.groupBy("input_date", "city_code", "at_run").agg(
+    return cum.groupBy("input_date", "city_code", "at_run").agg(
         F.min(F.when(F.col("kind") == "avg", daily._winner())).alias("w_avg"),
         F.min(F.when(F.col("kind") == "max", daily._winner())).alias("w_max"))
-    gives_row = (F.col("w_avg.province_code").isNotNull()
-                 & (F.col("w_avg.province_code") == F.col("w_max.province_code")))
-    first = win.where(gives_row).groupBy("input_date").agg(F.min("at_run").alias("f"))
+
+
+def _gives_row():
+    return F.col("w_avg.province_code").isNotNull() & (F.col("w_avg.province_code") == F.col("w_max.province_code"))
+
+
+def _append_runs(win: DataFrame) -> DataFrame:
+    """``(input_date, append_run)`` from the winners per arrival run (one row per date)."""
+    first = win.where(_gives_row()).groupBy("input_date").agg(F.min("at_run").alias("f"))
     later = Window.orderBy(F.col("input_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    blocked_by = F.min("f").over(later)
-    return (first.withColumn("__later_min", blocked_by)
+    return (first.withColumn("__later_min", F.min("f").over(later))
             .where(F.col("__later_min").isNull() | (F.col("f") <= F.col("__later_min")))
             .select("input_date", F.col("f").alias("append_run")))
 
 
+def daily_fact_runs(raw: DataFrame, first_run: dt.date = FIRST_RUN, hour: int = RUN_HOUR) -> DataFrame:
+    """``(input_date, append_run)``: the run at which each date enters the daily fact.
+
+    The daily roll-up of date ``d`` over the rows visible at run ``r`` has a row
+    when some station's two direction winners share a province.  That depends
+    only on direction counts, so the counts per arrival run are accumulated
+    per station-day (small, pre-aggregated data) instead of re-reading readings.
+    """
+    return _append_runs(_winners_by_run(_label_counts_by_run(raw, first_run, hour)))
+
+
 def fct_daily_replay(raw: DataFrame, directions: DataFrame, first_run: dt.date = FIRST_RUN,
                      hour: int = RUN_HOUR) -> DataFrame:
-    """The daily station fact after every daily run (ids added by the caller)."""
-    # One row per date: bounded by the calendar, so it is broadcast.
-    runs = F.broadcast(daily_fact_runs(raw, first_run, hour))
-    visible = (raw.withColumn("run_date", run_date_of("loaded_at", first_run, hour))
-               .join(runs, "input_date", "inner")
-               .where(F.col("run_date") <= F.col("append_run"))
-               .drop("run_date"))
-    return daily.weather_daily(visible, directions).join(runs, "input_date", "inner")
+    """The daily station fact after every daily run (ids added by the caller).
 
+    Two pre-aggregates of the readings, both per arrival run, carry all the
+    work: exact measure sums per station-day and direction counts.  The run
+    that appends each date, the winners at that run and the means of the rows
+    visible then are all derived from them, so the readings are read once per
+    branch.
+    """
+    win = _winners_by_run(_label_counts_by_run(raw, first_run, hour))
+    # One row per date: bounded by the calendar, so it is broadcast.
+    runs = F.broadcast(_append_runs(win))
+    keyed = (raw.where(F.col("input_date").isNotNull() & F.col("province_code").isNotNull()
+                       & F.col("city_code").isNotNull())
+             .withColumn("run_date", run_date_of("loaded_at", first_run, hour)))
+    sums = (parsed(keyed, [*KEYS, "run_date"], MEASURES).groupBy(*KEYS, "run_date")
+            .agg(*[F.sum(m).alias(f"__s_{m}") for m in MEASURES], *[F.count(m).alias(f"__n_{m}") for m in MEASURES]))
+    visible = sums.join(runs, "input_date", "inner").where(F.col("run_date") <= F.col("append_run"))
+    means = (visible.groupBy(*KEYS, "append_run")
+             .agg(*[F.sum(f"__s_{m}").alias(f"__s_{m}") for m in MEASURES],
+                  *[F.sum(f"__n_{m}").alias(f"__n_{m}") for m in MEASURES])
+             .select(*KEYS, "append_run", *exact_mean_columns(MEASURES)))
+    chosen = (win.join(runs, (win["input_date"] == runs["input_date"]) & (win["at_run"] == runs["append_run"]),
+                       "left_semi")
+              .where(_gives_row())
+              .select("input_date", F.col("w_avg.province_code").alias("province_code"), "city_code",
+                      F.col("w_avg.label").alias("label_avg"), F.col("w_max.label").alias("label_max")))
+    chosen = daily.translate(chosen, "label_avg", directions, "wind_direction_avg")
+    chosen = daily.translate(chosen, "label_max", directions, "wind_direction_max")
+    return (means.join(chosen, KEYS, "inner")
+            .select(*KEYS, *MEASURES, *DIRECTIONS, "append_run"))

@@ -29,9 +29,9 @@ def run_instants(raw):
         day += dt.timedelta(days=1)
 
 
-def test_daily_fact_replay_equals_daily_runs(spark, small_dir):
-    raw = read_table(spark, small_dir, "raw_weather")
-    directions = read_table(spark, small_dir, "wind_directions")
+def test_daily_fact_replay_equals_daily_runs(spark, tables_dir):
+    raw = read_table(spark, tables_dir, "raw_weather")
+    directions = read_table(spark, tables_dir, "wind_directions")
     path = f"{scratch_dir(spark, 'daily-runs')}/fct"
     for _, at in run_instants(raw):
         visible = raw.where(F.col("loaded_at") <= F.lit(at))
