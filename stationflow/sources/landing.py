@@ -44,13 +44,17 @@ def parse_lines(lines: DataFrame, columns: list[str] | None = None) -> tuple[Dat
     body = (lines.where(F.col("line_no") > 1)
             .withColumn("__line", clean_line("line"))
             .where(F.trim(F.col("__line")) != ""))
-    parsed = body.withColumn("__raw", F.split(F.col("__line"), SEPARATOR_PATTERN, -1))
-    covered = F.forall(F.col("__raw"), lambda f: f.rlike(FIELD_PATTERN))
-    unquoted = F.transform(
+    line = F.col("__line")
+    quoted = line.contains('"')
+    # Lines without quotes split on every comma; only quoted lines need the quote-aware split.
+    parsed = body.withColumn("__raw", F.when(quoted, F.split(line, SEPARATOR_PATTERN, -1))
+                             .otherwise(F.split(line, ",", -1)))
+    covered = ~quoted | F.forall(F.col("__raw"), lambda f: f.rlike(FIELD_PATTERN))
+    unquoted = F.when(~quoted, F.col("__raw")).otherwise(F.transform(
         F.col("__raw"),
         lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
                          F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
-        .otherwise(f))
+        .otherwise(f)))
     parsed = parsed.withColumn("__ok", covered & (F.size("__raw") == n)).withColumn("__f", unquoted)
     accepted = parsed.where(F.col("__ok")).select(
         *[(F.try_to_timestamp(F.nullif(F.col("__f")[i], F.lit("")), F.lit("yyyy-MM-dd")).cast("date")
