@@ -32,8 +32,7 @@ def append_daily_run(spark: SparkSession, raw: DataFrame, directions: DataFrame,
     ``up_to`` optionally bounds the dates taken.  Returns the number of daily
     rows appended; a rerun with unchanged input appends nothing.
     """
-    schema = T.StructType([T.StructField("id", T.LongType())]
-                          + daily.weather_daily(raw, directions).schema.fields)
+    schema = T.StructType([T.StructField("id", T.LongType())] + daily.weather_daily(raw, directions).schema.fields)
     current = storage.read_partitioned(spark, path, schema)
     source = incremental.after_mark(raw, current)
     if up_to is not None:

@@ -10,8 +10,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stationflow.operators import forecast
+from stationflow.operators import daily, forecast
 from stationflow.plans.facts import append_daily_run
 from stationflow.session import cut_lineage, scratch_dir
 from stationflow.sources import storage
@@ -19,6 +20,11 @@ from stationflow.sources import storage
 PRODUCT_COLUMNS = ["province_code", "city_code", "input_date", "air_temperature_c", "kind"]
 
 
+def daily_fact_schema(raw: DataFrame, directions: DataFrame) -> T.StructType:
+    """Schema of the stored daily fact: ``id`` and the daily roll-up's columns."""
+    return T.StructType([T.StructField("id", T.LongType())] + daily.weather_daily(raw, directions).schema.fields)
+
+
 def write_prepared(spark: SparkSession, prepared: DataFrame, root: str | None = None) -> DataFrame:
     """Overwrite the prepared ten-day table (as a new version) and read it back."""
     root = root or f"{scratch_dir(spark, 'prepared')}/prepared_data"
@@ -46,9 +52,11 @@ def prediction_run(spark: SparkSession, raw: DataFrame, directions: DataFrame, s
     the ten-day window.
     """
     work = work or scratch_dir(spark, "prediction-run")
-    append_daily_run(spark, raw, directions, f"{work}/fct_weather_daily", up_to=as_of)
-    fact = spark.read.parquet(f"{work}/fct_weather_daily")
-    write_prepared(spark, forecast.prepare_training_data(fact, as_of), f"{work}/prepared_data")
+    fact_path = f"{work}/fct_weather_daily"
+    append_daily_run(spark, raw, directions, fact_path, up_to=as_of)
+    fact = storage.read_partitioned(spark, fact_path, daily_fact_schema(raw, directions))
+    if fact is not None:
+        write_prepared(spark, forecast.prepare_training_data(fact, as_of), f"{work}/prepared_data")
     means = cut_lineage(forecast.window(forecast.daily_means(raw), as_of))
     predictions = write_predictions(spark, forecast.forecast(means, as_of), f"{work}/prediction_data")
     product_root = f"{work}/data_product"
