@@ -27,12 +27,6 @@ def utc_midnight(d: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(_col(d)).cast("long") * 86_400)
 
 
-def utc_hour_start(ts: Column | str) -> Column:
-    """The instant that starts the UTC hour holding ``ts``."""
-    micros = F.unix_micros(_col(ts))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
-
-
 def seconds_since_midnight(ts: Column | str, d: Column | str) -> Column:
     """Whole seconds from 00:00 UTC of date ``d`` to instant ``ts``."""
     return F.floor(

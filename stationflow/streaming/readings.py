@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationflow.functions.dates import freshness_status, seconds_since_midnight, utc_date, utc_hour_start
+from stationflow.functions.dates import freshness_status, seconds_since_midnight, utc_date
 from stationflow.functions.measures import KEYS, MEASURES, parsed, round_half_away
 from stationflow.operators import daily
 from stationflow.sources import storage
@@ -221,7 +221,8 @@ class ProvinceCountsStream:
         self.checkpoint = f"{work}/_checkpoint_counts"
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        part = (batch.groupBy(utc_hour_start("loaded_at").alias("window_start"), "province_code", "city_code")
+        part = (batch.groupBy(F.window("loaded_at", "1 hour").start.alias("window_start"), "province_code",
+                              "city_code")
                 .agg(F.count(F.lit(1)).alias("n")))
         core.write_batch(part.withColumn("hour_date", utc_date("window_start")), self.log, batch_id,
                          ("hour_date",))

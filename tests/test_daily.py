@@ -9,6 +9,7 @@ D = dt.date(2024, 8, 8)
 
 
 def reading(spark_rows, **kw):
+    """A reading made up for a test; keyword arguments override the defaults."""
     base = {c: None for c in SCHEMAS["raw_weather"].fieldNames()}
     base.update(input_date=D, province_code="44", city_code="47662", obs_time="00:10",
                 source_file="weather/weather-20240808.csv", loaded_at=dt.datetime(2024, 8, 9, 1))

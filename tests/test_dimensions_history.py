@@ -17,6 +17,7 @@ def test_sentinels_and_repeats(spark):
 
 
 def scrapes(spark):
+    # Four province scrapes made up for this test.
     rows = [
         (T1, "A", "a", "u"), (T1, "B", "b", "u"), (T1, "C", None, "u"),
         (T2, "A", "a2", "u"), (T2, "B", "b", "u"), (T2, "C", None, "u"),

@@ -24,6 +24,7 @@ def lines_frame(spark, file_name, lines, arrived=T0):
 
 
 def test_parse_lines_handles_marks_quotes_and_bad_lines(spark):
+    # Landing lines made up for this test, including deliberately malformed ones.
     good = "2025-06-12,53,63013,00:10,970.1,1008.1,--,4.7,82,1.4,東北東,1.8,東北東,"
     lines = ["\ufeff" + HEADER + "\r", good + "\r", '2025-06-12,53,"0047","00:20",970.1,"1,008.1",--,4.7,82,1.4,'
              '"北 )",1.8,"say ""hi""",5', "2025-06-12,53,63013", good + ",extra", "", "\r"]
@@ -62,6 +63,7 @@ def test_first_delivery_only(spark):
 
 
 def test_dated_csv_round_trip(spark):
+    # Station rows made up for this test.
     rows = [("0047", "東京, 中央", "44", "https://x/?a=1&b=2"), ("47662", 'say "hi" ', "44", "u"),
             ("47663", None, "44", "u")]
     schema = "city_code string, city_name string, province_code string, url string"
@@ -73,6 +75,7 @@ def test_dated_csv_round_trip(spark):
 
 
 def test_seed_with_byte_order_mark(spark):
+    # A seed file made up for this test.
     root = scratch_dir(spark, "seed-test")
     path = os.path.join(root.removeprefix("file:"), "names.csv")
     with open(path, "w", encoding="utf-8-sig") as f:
@@ -83,6 +86,8 @@ def test_seed_with_byte_order_mark(spark):
 
 
 def rendered_pages(spark):
+    # Pages made up for this test: an index, a station list, a full and a cut-off station-day page,
+    # and two failed fetches.
     cells = ["00:10", "1009.7", "1019.8", "3.0", "18.0", "78", "14.9", "北北東", "15.4", "北北東", ""]
     row = "<tr class=\"r\">" + "".join(f"<td>{c}</td>" for c in cells) + "</tr>"
     head = "<tr class=\"hd\">" + "<th>h</th>" * 11 + "</tr>"
@@ -172,6 +177,7 @@ def test_weather_day_ingest_loads_first_deliveries_of_the_day(spark, tables_dir)
 
 
 def test_empty_first_and_last_fields_are_kept(spark):
+    # Landing lines made up for this test; the last one is deliberately malformed.
     lines = [HEADER, ",53,63013,00:10,970.1,1008.1,--,4.7,82,1.4,x,1.8,y,", "2025-06-12" + "," * 13,
              'a"b' + "," * 13]
     ok, bad = parse_lines(lines_frame(spark, "f.csv", lines))
