@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import stationflow.jobs as jobs
 from stationflow.operators import dimensions, history
 from stationflow.sources.tables import SCHEMAS
 
@@ -55,3 +56,10 @@ def test_conflicting_key_keeps_its_open_version(spark):
     src = spark.createDataFrame(rows, "scraped_on date, province_code string, province_name string, url string")
     v = history.replay_history(src, "province_code", TRACKED).collect()
     assert [(r["from_run"], r["to_run"]) for r in v] == [(T1, None)]
+
+
+def test_refresh_jobs_equal_one_pass_history(spark, tables_dir):
+    for job, query in ((jobs.city_refresh, jobs.scd_city), (jobs.province_refresh, jobs.scd_province)):
+        a = sorted(map(tuple, job(spark, tables_dir).drop("id").collect()), key=repr)
+        b = sorted(map(tuple, query(spark, tables_dir).drop("id").collect()), key=repr)
+        assert a == b
