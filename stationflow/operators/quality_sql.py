@@ -64,7 +64,7 @@ every AS (SELECT province_code, city_code, CAST(unnest(generate_series(a, b, INT
           FROM span),
 pg AS (SELECT prec_no AS province_code, block_no AS city_code,
          make_date(CAST(y AS INT), CAST(mo AS INT), CAST(d AS INT)) AS input_date,
-         arg_max(http_status, fetched_at) AS page_status
+         last(http_status ORDER BY fetched_at, page_id) AS page_status
        FROM obs WHERE path LIKE '%10min_s1.php' AND y <> '' AND mo <> '' AND d <> '' GROUP BY ALL)
 SELECT e.province_code, e.city_code, e.input_date, pg.page_status
 FROM every e LEFT JOIN pg USING (province_code, city_code, input_date)

@@ -46,7 +46,8 @@ def missing_station_days(raw: DataFrame, pages: DataFrame) -> DataFrame:
                         F.explode(F.sequence("first", "last")).alias("input_date"))
     missing = every.join(days.select(*KEYS), KEYS, "left_anti")
     fetched = (page_station_days(pages)
-               .groupBy(*KEYS).agg(F.max_by("http_status", "fetched_at").alias("page_status")))
+               .groupBy(*KEYS).agg(F.max(F.struct("fetched_at", "page_id", "http_status")).alias("p"))
+               .select(*KEYS, F.col("p.http_status").alias("page_status")))
     return missing.join(fetched, KEYS, "left").select("province_code", "city_code", "input_date", "page_status")
 
 

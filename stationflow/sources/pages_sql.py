@@ -38,7 +38,7 @@ _COLS = ["obs_time", "pressure_local_hpa", "pressure_sea_hpa", "precipitation_mm
          "daylight_min"]
 
 _OBS_PAGES = f"""obs AS (
-  SELECT url, arg_min(html, fetched_at) AS html,
+  SELECT url, first(html ORDER BY fetched_at, page_id) AS html,
     TRY_CAST(make_date(TRY_CAST(any_value({_param('url', 'year')}) AS INT),
                        TRY_CAST(any_value({_param('url', 'month')}) AS INT),
                        TRY_CAST(any_value({_param('url', 'day')}) AS INT)) AS DATE) AS input_date,

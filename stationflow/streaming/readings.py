@@ -124,8 +124,10 @@ class DedupStream:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         cols = self.schema.fieldNames()
+        rest = [c for c in cols if c != "loaded_at"]
+        # Earliest load first; copies loaded together are ordered by their values so the pick is repeatable.
         first = (batch.groupBy(*READING_KEY)
-                 .agg(F.min_by(F.struct(*cols), "loaded_at").alias("r")).select("r.*"))
+                 .agg(F.min(F.struct("loaded_at", *rest)).alias("r")).select(*[f"r.{c}" for c in cols]))
         dates = first.select("input_date").distinct()
         seen = (core.read_log(self.spark, self.out, self.schema, before=batch_id)
                 .join(F.broadcast(dates), "input_date", "left_semi").select(*READING_KEY))
