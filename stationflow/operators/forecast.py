@@ -34,6 +34,8 @@ WINDOW_DAYS = 10
 NUM_TREES = 20
 MAX_DEPTH = 6
 SEED = 42
+# Training rows per partition of the forest's input.
+ROWS_PER_TRAINING_PARTITION = 100_000
 # Forecasts stay within this many degrees of the station's own training labels.
 STATION_BAND = 5.0
 
@@ -110,7 +112,9 @@ def forecast(win: DataFrame, as_of: dt.date, horizon: int = HORIZON, num_trees:
         stages.append(VectorAssembler(inputCols=imputed + ["h"], outputCol="features", handleInvalid="keep"))
         stages.append(RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees,
                                             maxDepth=max_depth, seed=seed))
-        parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        # Enough partitions for the training rows, and no more: a forest fit runs several jobs over them.
+        parts = max(1, min(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")),
+                           stats["n"] // ROWS_PER_TRAINING_PARTITION))
         ordered = (train.withColumn("h", F.col("h").cast("double"))
                    .repartition(parts, *STATION).sortWithinPartitions(*STATION, "input_date", "h"))
         model = Pipeline(stages=stages).fit(ordered)
