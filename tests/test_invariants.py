@@ -60,3 +60,18 @@ def test_no_python_udf_in_plans(spark, small_dir):
     for name in PLANNED:
         plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+TIME_SENSITIVE = ["business_date", "late_readings", "scd_city", "source_freshness", "fct_weather_incremental"]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = {}
+        for tz in ("UTC", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results[tz] = {n: rows_of(getattr(jobs, n)(spark, small_dir)) for n in TIME_SENSITIVE}
+        assert results["UTC"] == results["Asia/Tokyo"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
