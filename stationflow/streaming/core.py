@@ -48,15 +48,34 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType, before: int |
 
 
 def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-          name: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start a ``foreachBatch`` query with a checkpoint (all available data, then stop, by default)."""
+          name: str | None = None, every: str | None = None) -> StreamingQuery:
+    """Start a ``foreachBatch`` query with a checkpoint.
+
+    With ``every`` (for example ``"1 minute"``) it keeps running on that
+    processing-time trigger; without it, it processes what is available and stops.
+    """
     w = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+    w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
     return w.start()
 
 
+class StreamJob:
+    """A ``foreachBatch`` job with its own checkpoint: ``run`` catches up and stops, ``start`` keeps going."""
+
+    checkpoint: str
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        raise NotImplementedError
+
+    def run(self, stream: DataFrame) -> None:
+        run(stream, self.handle, self.checkpoint)
+
+    def start(self, stream: DataFrame, every: str = "1 minute") -> StreamingQuery:
+        return start(stream, self.handle, self.checkpoint, name=type(self).__name__, every=every)
+
+
 def run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
         timeout: float | None = None) -> None:
     """Process everything available now, then stop; rerunning resumes from the checkpoint."""

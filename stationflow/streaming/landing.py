@@ -23,7 +23,7 @@ FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
                              T.StructField("arrived_at", T.TimestampType())])
 
 
-class LandingIngestStream:
+class LandingIngestStream(core.StreamJob):
     """Load landing files as they arrive; a file name already loaded is skipped."""
 
     def __init__(self, spark: SparkSession, work: str):
@@ -45,9 +45,6 @@ class LandingIngestStream:
                                F.col("file_name").alias("source_file"), F.col("arrived_at").alias("loaded_at"))
         core.write_batch(rows, self.raw, batch_id, ("input_date",))
 
-    def run(self, stream: DataFrame) -> None:
-        core.run(stream, self.handle, self.checkpoint)
-
     def result(self) -> DataFrame:
         schema = T.StructType([f for f in SCHEMAS["raw_weather"].fields if f.name in READING_COLUMNS]
                               + [T.StructField("file_name", T.StringType()),

@@ -43,7 +43,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
     return cond
 
 
-class DailyRollupStream:
+class DailyRollupStream(core.StreamJob):
     """Daily station means and prevailing directions, kept current as readings arrive."""
 
     def __init__(self, spark: SparkSession, directions: DataFrame, work: str):
@@ -101,9 +101,6 @@ class DailyRollupStream:
         fact = means.join(both, KEYS, "inner").select(*KEYS, *MEASURES, "wind_direction_avg", "wind_direction_max")
         storage.replace_partitions(fact, self.out)
 
-    def run(self, stream: DataFrame) -> None:
-        core.run(stream, self.handle, self.checkpoint)
-
     def result(self) -> DataFrame:
         schema = daily.weather_daily(self.spark.createDataFrame([], _raw_schema()), self.directions).schema
         return storage.read_partitioned(self.spark, self.out, schema)
@@ -113,7 +110,7 @@ def _raw_schema() -> T.StructType:
     return SCHEMAS["raw_weather"]
 
 
-class DedupStream:
+class DedupStream(core.StreamJob):
     """Each reading passed on once: the earliest copy per reading key, later copies dropped."""
 
     def __init__(self, spark: SparkSession, work: str, schema: T.StructType | None = None):
@@ -134,9 +131,6 @@ class DedupStream:
         new = first.join(seen, _null_safe_on(first, seen, READING_KEY), "left_anti")
         core.write_batch(new.select(*cols), self.out, batch_id, ("input_date",))
 
-    def run(self, stream: DataFrame) -> None:
-        core.run(stream, self.handle, self.checkpoint)
-
     def result(self) -> DataFrame:
         return core.read_log(self.spark, self.out, self.schema).drop("batch_id")
 
@@ -171,7 +165,7 @@ def read_loads(spark: SparkSession, path: str) -> DataFrame:
     return core.read_log(spark, path, LOAD_SCHEMA)
 
 
-class LateQuarantineStream:
+class LateQuarantineStream(core.StreamJob):
     """Rows that arrive after their date closed go to a quarantine table."""
 
     def __init__(self, spark: SparkSession, work: str):
@@ -194,9 +188,6 @@ class LateQuarantineStream:
             self.out, batch_id)
         core.write_batch(marked.where(~late).select(*_raw_schema().fieldNames()), self.facts, batch_id)
 
-    def run(self, stream: DataFrame) -> None:
-        core.run(stream, self.handle, self.checkpoint)
-
     def result(self) -> DataFrame:
         schema = T.StructType([T.StructField("input_date", T.DateType()),
                                T.StructField("province_code", T.StringType()),
@@ -207,7 +198,7 @@ class LateQuarantineStream:
         return core.read_log(self.spark, self.out, schema).drop("batch_id")
 
 
-class ProvinceCountsStream:
+class ProvinceCountsStream(core.StreamJob):
     """Readings and distinct reporting stations per province and hour of loading."""
 
     LOG_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
@@ -235,14 +226,11 @@ class ProvinceCountsStream:
                   .agg(F.sum("n").alias("readings"), F.countDistinct("city_code").alias("stations")))
         storage.replace_partitions(counts, self.out, "hour_date")
 
-    def run(self, stream: DataFrame) -> None:
-        core.run(stream, self.handle, self.checkpoint)
-
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self.out).select("window_start", "province_code", "readings", "stations")
 
 
-class FreshnessStream:
+class FreshnessStream(core.StreamJob):
     """After each load, the newest observation date so far and its freshness status."""
 
     def __init__(self, spark: SparkSession, work: str):
@@ -261,9 +249,6 @@ class FreshnessStream:
             .withColumn("status", freshness_status(F.col("age_seconds")))
         core.write_batch(rows, self.out, batch_id)
 
-    def run(self, stream: DataFrame) -> None:
-        core.run(stream, self.handle, self.checkpoint)
-
     def result(self) -> DataFrame:
         schema = T.StructType([T.StructField("loaded_at", T.TimestampType()),
                                T.StructField("latest_date", T.DateType()),
