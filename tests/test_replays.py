@@ -102,3 +102,21 @@ def test_fact_drift_accounts_for_every_station_day(spark, small_dir):
     assert sum(r["fact_rows"] for r in rows) == fact
     for r in rows:
         assert r["full_rows"] - r["missing"] == r["fact_rows"] - r["extra"]
+
+
+def test_stream_keeps_running_and_picks_up_new_files(spark, small_dir):
+    raw = read_table(spark, small_dir, "raw_weather")
+    work = scratch_dir(spark, "stream-start-test")
+    folders = stage(spark, raw, f"{work}/staged")
+    job = DedupStream(spark, f"{work}/dedup")
+    arrive(folders[:1], f"{work}/inbox")
+    q = job.start(file_stream(spark, f"{work}/inbox", raw.schema, max_files=2), every="1 second")
+    try:
+        q.processAllAvailable()
+        first = job.result().count()
+        arrive(folders, f"{work}/inbox")
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    key = ["input_date", "province_code", "city_code", "obs_time"]
+    assert 0 < first <= job.result().count() == raw.select(*key).distinct().count()
