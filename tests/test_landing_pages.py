@@ -5,6 +5,8 @@ import datetime as dt
 import io
 import os
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import stationflow.jobs as jobs
@@ -186,3 +188,23 @@ def test_empty_first_and_last_fields_are_kept(spark):
     assert {r["province_code"] for r in rows} == {"53", None}
     assert all(r["daylight_min"] is None for r in rows)
     assert [(r["line_no"], r["reason"]) for r in bad.collect()] == [(4, "malformed quoting")]
+
+
+field_text = st.text(alphabet=st.sampled_from(list('a,"1 .北')), max_size=6)
+
+
+def csv_line(fields):
+    buf = io.StringIO()
+    csv.writer(buf, lineterminator="").writerow(fields)
+    return buf.getvalue()
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(field_text, min_size=14, max_size=14), min_size=1, max_size=30))
+def test_parse_lines_round_trips_csv_written_lines(spark, records):
+    # Random field texts made up for this test, written by the csv module and parsed back.
+    lines = [HEADER] + [csv_line(["2025-06-12", *r[1:]]) for r in records]
+    ok, bad = parse_lines(lines_frame(spark, "f.csv", lines))
+    assert bad.count() == 0
+    got = sorted((tuple(r[c] for c in READING_COLUMNS[1:]) for r in ok.collect()), key=repr)
+    assert got == sorted((tuple(f if f != "" else None for f in r[1:]) for r in records), key=repr)
