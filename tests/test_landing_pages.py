@@ -15,6 +15,7 @@ from stationflow.session import scratch_dir
 from stationflow.sources import pages, storage
 from stationflow.sources.landing import first_deliveries, parse_lines
 from stationflow.sources.tables import READING_COLUMNS, SCHEMAS, read_table
+from tests.conftest import rows_of
 
 HEADER = ",".join(READING_COLUMNS)
 T0 = dt.datetime(2025, 6, 13, 1, 0)
@@ -208,3 +209,23 @@ def test_parse_lines_round_trips_csv_written_lines(spark, records):
     assert bad.count() == 0
     got = sorted((tuple(r[c] for c in READING_COLUMNS[1:]) for r in ok.collect()), key=repr)
     assert got == sorted((tuple(f if f != "" else None for f in r[1:]) for r in records), key=repr)
+
+
+def test_rendered_station_day_pages_parse_back_to_their_readings(spark, small_dir):
+    # Pages rendered from the readings for this test, one per station-day.
+    raw = read_table(spark, small_dir, "raw_weather").where(
+        F.col("province_code").isNotNull() & F.col("city_code").isNotNull()).drop("source_file", "loaded_at")
+    cells = F.concat(F.lit("<tr>"), *[F.concat(F.lit("<td>"), F.coalesce(F.col(c), F.lit("")), F.lit("</td>"))
+                                      for c in READING_COLUMNS[3:]], F.lit("</tr>"))
+    pages_df = (raw.groupBy("input_date", "province_code", "city_code")
+                .agg(F.concat_ws("\n", F.collect_list(cells)).alias("body"))
+                .select(F.monotonically_increasing_id().alias("page_id"),
+                        F.concat(F.lit("https://obs.example.org/stats/view/10min_s1.php?prec_no="), "province_code",
+                                 F.lit("&block_no="), "city_code", F.lit("&year="), F.year("input_date").cast("string"),
+                                 F.lit("&month="), F.month("input_date").cast("string"), F.lit("&day="),
+                                 F.dayofmonth("input_date").cast("string"), F.lit("&view=")).alias("url"),
+                        F.lit(T0).cast("timestamp").alias("fetched_at"), F.lit(200).alias("http_status"),
+                        F.concat(F.lit("<html><table><tr><th>h</th></tr>\n"), "body", F.lit("\n</table></html>"))
+                        .alias("html")))
+    back = pages.extract_observations(pages_df)
+    assert rows_of(back) == rows_of(raw.select(*READING_COLUMNS))
