@@ -229,3 +229,29 @@ def test_rendered_station_day_pages_parse_back_to_their_readings(spark, small_di
                         .alias("html")))
     back = pages.extract_observations(pages_df)
     assert rows_of(back) == rows_of(raw.select(*READING_COLUMNS))
+
+
+def test_rendered_station_lists_parse_back_to_the_scrape(spark, small_dir):
+    # Station list pages rendered from the latest scrape for this test, one per province.
+    provinces = read_table(spark, small_dir, "raw_province")
+    latest = F.col("scraped_on") == read_table(spark, small_dir, "raw_city").select(F.max("scraped_on")).scalar()
+    cities = (read_table(spark, small_dir, "raw_city").where(latest)
+              .where(F.col("city_name").isNotNull() & F.col("city_code").isNotNull() & (F.col("city_code") != ""))
+              .where(F.col("url").contains("block_no=") & F.col("url").contains("prec_no=")))
+    area = F.concat(F.lit('<area shape="rect" alt="'), "city_name", F.lit('" href="'),
+                    F.replace(F.col("url"), F.lit("&"), F.lit("&amp;")), F.lit('">'))
+    listed = provinces.where(F.col("scraped_on") == provinces.select(F.max("scraped_on")).scalar())
+    pages_df = (cities.join(listed.select("province_code").distinct(), "province_code", "left_semi")
+                .groupBy("province_code").agg(F.concat_ws("\n", F.collect_list(area)).alias("body"))
+                .select(F.monotonically_increasing_id().alias("page_id"),
+                        F.concat(F.lit("https://obs.example.org/stats/view/index.php?prec_no="), "province_code",
+                                 F.lit("&page=1")).alias("url"),
+                        F.lit(T0).cast("timestamp").alias("fetched_at"), F.lit(200).alias("http_status"),
+                        F.concat(F.lit("<map>"), "body", F.lit("</map>")).alias("html")))
+    back = pages.extract_cities(pages_df, provinces)
+    assert back.count() > 0
+    expected = (cities.join(listed.select("province_code").distinct(), "province_code", "left_semi")
+                .select(F.try_parse_url("url", F.lit("QUERY"), F.lit("block_no")).alias("city_code"), "city_name",
+                        F.try_parse_url("url", F.lit("QUERY"), F.lit("prec_no")).alias("province_code"), "url")
+                .where(F.col("city_code") != "").distinct())
+    assert rows_of(back) == rows_of(expected)
