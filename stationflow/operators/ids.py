@@ -5,7 +5,7 @@ task.  Instead the rows are range-partitioned on the sort key (a per-row
 tiebreak lets even a huge group of identical rows spread over many tasks),
 sorted within partitions and checkpointed so that the partitioning is fixed.
 One small job counts the rows of each partition; their running sums become the
-per-partition offsets, applied as a literal array in a plain projection.
+per-partition offsets, joined back as a broadcast table of one row per partition.
 """
 
 from __future__ import annotations
@@ -37,8 +37,11 @@ def assign_ids(df: DataFrame, order: list[str | Column], start: int = 0, id_col:
     counts = dict(ranged.groupBy(pid.alias("pid")).count().collect())
     parts = ranged.rdd.getNumPartitions()
     offsets = [0] + list(accumulate(counts.get(i, 0) for i in range(parts)))[:-1]
-    offset = F.element_at(F.array(*[F.lit(int(o)) for o in offsets]), pid + 1) if offsets else F.lit(0)
-    row_in_part = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    return ranged.select(
-        (F.lit(int(start)) + offset + row_in_part + 1).cast("long").alias(id_col),
+    # One row per partition: bounded by the partition count, so it is broadcast.
+    table = spark.createDataFrame([(i, int(o)) for i, o in enumerate(offsets)], "__pid int, __offset long")
+    placed = ranged.select(
+        "*", pid.alias("__pid"),
+        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("__row"))
+    return placed.join(F.broadcast(table), "__pid", "inner").select(
+        (F.lit(int(start)) + F.col("__offset") + F.col("__row") + 1).cast("long").alias(id_col),
         *[c for c in ranged.columns if c != tie])
