@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stationflow.functions.dates import utc_date
 from stationflow.operators import daily, incremental
 from stationflow.operators.reports import daily_fact_drift
+from stationflow.plans import ingest
 from stationflow.plans.facts import append_daily_run, append_weather_run
 from stationflow.session import scratch_dir
 from stationflow.sources.tables import read_table
@@ -120,3 +121,24 @@ def test_stream_keeps_running_and_picks_up_new_files(spark, small_dir):
         q.stop()
     key = ["input_date", "province_code", "city_code", "obs_time"]
     assert 0 < first <= job.result().count() == raw.select(*key).distinct().count()
+
+
+def test_backfill_replaces_affected_days_and_rebuilds_facts(spark, tables_dir):
+    raw = read_table(spark, tables_dir, "raw_weather")
+    pages_df = read_table(spark, tables_dir, "raw_pages")
+    directions = read_table(spark, tables_dir, "wind_directions")
+    work = scratch_dir(spark, "backfill-test")
+    path = f"{work}/raw_weather"
+    ingest.init_raw_table(spark, raw, path)
+    start, end = dt.date(2025, 5, 1), dt.date(2025, 6, 11)
+    out = ingest.backfill(spark, path, pages_df, directions, start, end, work)
+    loaded = out["rows"]
+    dates = [r[0] for r in loaded.select("input_date").distinct().collect()]
+    repaired = spark.read.parquet(path)
+    assert repaired.count() == raw.count() + loaded.count()
+    if dates:
+        fact = spark.read.parquet(f"{work}/fct_weather_daily")
+        expected = daily.weather_daily(repaired.where(F.col("input_date").isin(dates)), directions)
+        assert rows_of(fact.select(*expected.columns)) == rows_of(expected)
+    again = ingest.backfill_rows(spark.read.parquet(path), pages_df, start, end)
+    assert again.count() == 0
