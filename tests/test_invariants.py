@@ -1,14 +1,17 @@
 """Invariants: exact rounding against Python decimals, no dependence on partitioning, no Python UDFs."""
 
 import datetime as dt
+import re
 from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import stationflow.jobs as jobs
-from stationflow.operators import daily
-from stationflow.sources.tables import SCHEMAS
+from stationflow.operators import daily, incremental
+from stationflow.session import scratch_dir
+from stationflow.sources.tables import SCHEMAS, read_table
 from tests.conftest import rows_of
 
 decimals = st.decimals(min_value=Decimal("-999.999"), max_value=Decimal("999.999"), places=3,
@@ -75,3 +78,17 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
         assert results["UTC"] == results["Asia/Tokyo"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_seed_lookups_broadcast_and_the_date_mark_prunes_partitions(spark, small_dir):
+    plan = jobs.weather_daily(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    root = scratch_dir(spark, "prune-test")
+    raw = read_table(spark, small_dir, "raw_weather")
+    raw.write.partitionBy("input_date").parquet(f"{root}/raw")
+    raw.where(F.col("input_date") < "2025-05-20").write.partitionBy("input_date").parquet(f"{root}/fact")
+    source, target = spark.read.parquet(f"{root}/raw"), spark.read.parquet(f"{root}/fact")
+    newer = incremental.after_mark(source, target)
+    scan = newer._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\n]*input_date#\d+ > Subquery", scan)
+    assert newer.where(F.col("input_date") < "2025-05-20").count() == 0
