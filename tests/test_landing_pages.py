@@ -255,3 +255,7 @@ def test_rendered_station_lists_parse_back_to_the_scrape(spark, small_dir):
                         F.try_parse_url("url", F.lit("QUERY"), F.lit("prec_no")).alias("province_code"), "url")
                 .where(F.col("city_code") != "").distinct())
     assert rows_of(back) == rows_of(expected)
+
+
+def test_weather_day_ingest_skips_a_day_already_loaded(spark, tables_dir):
+    assert jobs.weather_day_ingest(spark, tables_dir, dt.date(2025, 5, 15)).count() == 0
