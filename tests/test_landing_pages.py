@@ -5,6 +5,7 @@ import datetime as dt
 import io
 import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -259,3 +260,14 @@ def test_rendered_station_lists_parse_back_to_the_scrape(spark, small_dir):
 
 def test_weather_day_ingest_skips_a_day_already_loaded(spark, tables_dir):
     assert jobs.weather_day_ingest(spark, tables_dir, dt.date(2025, 5, 15)).count() == 0
+
+
+def test_reload_refuses_an_empty_source_and_keeps_the_current_version(spark):
+    root = f"{scratch_dir(spark, 'reload-test')}/raw_city"
+    first = spark.createDataFrame([("47662", "x")], "city_code string, city_name string")
+    storage.reload_table(first, root)
+    with pytest.raises(storage.EmptySource):
+        storage.reload_table(first.limit(0), root)
+    second = spark.createDataFrame([("47663", "y")], "city_code string, city_name string")
+    assert [tuple(r) for r in storage.reload_table(second, root).collect()] == [("47663", "y")]
+    assert storage.committed_versions(spark, root) == [1, 2]
