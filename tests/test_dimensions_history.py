@@ -1,10 +1,14 @@
 """Station cleaning and type-2 history rules on hand-built scrapes."""
 
 import datetime as dt
+import os
 
 import stationflow.jobs as jobs
 from stationflow.operators import dimensions, history
-from stationflow.sources.tables import SCHEMAS
+from stationflow.plans import refresh
+from stationflow.session import scratch_dir
+from stationflow.sources import storage
+from stationflow.sources.tables import SCHEMAS, read_table
 
 T1, T2, T3, T4 = (dt.date(2024, 8, d) for d in (1, 2, 3, 4))
 TRACKED = ["province_name", "url"]
@@ -63,3 +67,13 @@ def test_refresh_jobs_equal_one_pass_history(spark, tables_dir):
         a = sorted(map(tuple, job(spark, tables_dir).drop("id").collect()), key=repr)
         b = sorted(map(tuple, query(spark, tables_dir).drop("id").collect()), key=repr)
         assert a == b
+
+
+def test_province_refresh_lands_dated_files_and_history_versions(spark, small_dir):
+    provinces = read_table(spark, small_dir, "raw_province")
+    work = scratch_dir(spark, "refresh-test")
+    refresh.province_refresh(spark, provinces, read_table(spark, small_dir, "province_names"), work=work)
+    days = refresh.scrape_dates(provinces)
+    landed = sorted(os.listdir(os.path.join(work.removeprefix("file:"), "landing", "province")))
+    assert landed == [f"province-{d:%Y%m%d}.csv" for d in days]
+    assert storage.committed_versions(spark, f"{work}/history_province") == list(range(1, len(days) + 1))
