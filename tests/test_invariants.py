@@ -92,3 +92,9 @@ def test_seed_lookups_broadcast_and_the_date_mark_prunes_partitions(spark, small
     scan = newer._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\n]*input_date#\d+ > Subquery", scan)
     assert newer.where(F.col("input_date") < "2025-05-20").count() == 0
+
+
+def test_job_tables_live_under_the_session_checkpoint_folder(spark):
+    root = spark.conf.get("spark.checkpoint.dir")
+    first, second = scratch_dir(spark, "layout-test"), scratch_dir(spark, "layout-test")
+    assert first.startswith(root.rstrip("/") + "/stationflow/") and first != second
