@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stationflow.llm import language, toxicity
 from stationflow.llm.minhash_duplicates import near_duplicates
 
 
@@ -14,3 +16,19 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of near-duplicate documents over five-word shingles."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from the three quarters of them that are not held out."""
+    docs = table(spark, folder, "documents").withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)))
+    model = language.train(docs.where("not held_out"))
+    return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that are more likely toxic than not, with the probability of each labelled category."""
+    docs = table(spark, folder, "documents")
+    labels = table(spark, folder, "labels").withColumn("low_quality", 1 - F.col("quality"))
+    chain = toxicity.train(docs, labels, ["low_quality", "toxic"])
+    return toxicity.rate(docs, chain).where("toxic >= 0.5")

@@ -21,7 +21,9 @@ _BYTE_CODES = _random.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BYTE_CODES[65:91] = _BYTE_CODES[97:123]  # A-Z hash as a-z
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_BYTE_CODES[_SPACE] = 0
+#: Bytes that end a word made of letters: all of ASCII but its letters.
+NOT_LETTERS = np.arange(256) < 128
+NOT_LETTERS[[*range(65, 91), *range(97, 123)]] = False
 _STEP = 0x9E3779B97F4A7C15 | 1
 _PLACES = _random.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -80,13 +82,13 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[Texts]:
         first = end
 
 
-def words(texts: Texts) -> Words:
-    """Words are runs of anything but space, tab and line breaks; A-Z count as a-z."""
+def words(texts: Texts, breaks: np.ndarray = _SPACE) -> Words:
+    """Words are runs of anything but space, tab and line breaks (or the bytes in ``breaks``); A-Z count as a-z."""
     n = len(texts.data)
     if not n:
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(texts.bounds), np.int64))
-    inside = ~_SPACE[texts.data]
+    inside = ~breaks[texts.data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     edges = texts.bounds[:-1][np.diff(texts.bounds) > 0]
@@ -101,7 +103,7 @@ def words(texts: Texts) -> Words:
     last[closing] = inside[closing]
     ends = np.flatnonzero(last) + 1
     up, down = powers(n)
-    hashes = mixed(np.add.reduceat(_BYTE_CODES[texts.data] * up[:n], starts) * down[starts])
+    hashes = mixed(np.add.reduceat(_BYTE_CODES[texts.data] * inside * up[:n], starts) * down[starts])
     return Words(hashes, starts, ends, np.searchsorted(starts, texts.bounds))
 
 
