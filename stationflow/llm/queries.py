@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import language, toxicity
+from stationflow.llm import language, pages, secrets, toxicity
 from stationflow.llm.minhash_duplicates import near_duplicates
 
 
@@ -32,3 +32,18 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").withColumn("low_quality", 1 - F.col("quality"))
     chain = toxicity.train(docs, labels, ["low_quality", "toxic"])
     return toxicity.rate(docs, chain).where("toxic >= 0.5")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms, their digest, and all spans."""
+    found = secrets.find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    known = F.filter("secrets", lambda s: s["kind"] != secrets.NOVEL)
+    return found.select("doc_id", count(secrets.ASSIGN).alias("n_assign"), count(secrets.ACCESS).alias("n_access"),
+                        count(secrets.HEX).alias("n_hex"), F.sha2(secrets.listed(known), 256).alias("base_sha256"),
+                        secrets.listed(F.col("secrets")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_text(table(spark, folder, "pages"))
