@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import language, pages, secrets, toxicity
+from stationflow.llm import language, pages, secret_scan, subwords, toxicity
 from stationflow.llm.minhash_duplicates import near_duplicates
 
 
@@ -36,14 +39,23 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts of the known forms, their digest, and all spans."""
-    found = secrets.find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    found = secret_scan.find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
-    known = F.filter("secrets", lambda s: s["kind"] != secrets.NOVEL)
-    return found.select("doc_id", count(secrets.ASSIGN).alias("n_assign"), count(secrets.ACCESS).alias("n_access"),
-                        count(secrets.HEX).alias("n_hex"), F.sha2(secrets.listed(known), 256).alias("base_sha256"),
-                        secrets.listed(F.col("secrets")).alias("spans"))
+    known = F.filter("secrets", lambda s: s["kind"] != secret_scan.NOVEL)
+    return found.select("doc_id", count(secret_scan.ASSIGN).alias("n_assign"), count(secret_scan.ACCESS).alias("n_access"),
+                        count(secret_scan.HEX).alias("n_hex"), F.sha2(secret_scan.listed(known), 256).alias("base_sha256"),
+                        secret_scan.listed(F.col("secrets")).alias("spans"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return pages.extract_text(table(spark, folder, "pages"))
+
+
+def document_encodings(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Length and sampled segmentations of every document in a SentencePiece vocabulary.
+
+    ``model``: path of the model file; by default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    path = Path(model or Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return subwords.encode(table(spark, folder, "documents"), path.read_bytes(), with_pieces=False).drop("pieces")
