@@ -8,8 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import language, pages, secret_scan, subwords, toxicity
-from stationflow.llm.minhash_duplicates import near_duplicates
+from stationflow.llm import language, minhash_duplicates, pages, secret_scan, subwords, toxicity, vector_duplicates
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,7 +17,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of near-duplicate documents over five-word shingles."""
-    return near_duplicates(table(spark, folder, "documents"))
+    return minhash_duplicates.near_duplicates(table(spark, folder, "documents"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +58,8 @@ def document_encodings(spark: SparkSession, folder: str, model: str | None = Non
     """
     path = Path(model or Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return subwords.encode(table(spark, folder, "documents"), path.read_bytes(), with_pieces=False).drop("pieces")
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of 0.95 or more."""
+    return vector_duplicates.near_duplicates(table(spark, folder, "embeddings"))
