@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import language, minhash_duplicates, pages, secret_scan, subwords, toxicity, vector_duplicates
+from stationflow.llm import contamination, language, minhash_duplicates, pages, secret_scan, subwords, toxicity, vector_duplicates
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +63,8 @@ def document_encodings(spark: SparkSession, folder: str, model: str | None = Non
 def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of all embeddings with a cosine of 0.95 or more."""
     return vector_duplicates.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    return contamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
