@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import contamination, language, minhash_duplicates, pages, secret_scan, subwords, toxicity, vector_duplicates
+from stationflow.llm import contamination, language, minhash_duplicates, pages, repeated_text, secret_scan, subwords, toxicity, vector_duplicates
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item."""
     return contamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 200-byte strings that occur elsewhere too."""
+    return repeated_text.remove_repeats(table(spark, folder, "documents"))
