@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import contamination, language, minhash_duplicates, pages, repeated_text, secret_scan, subwords, toxicity, vector_duplicates
+from stationflow.llm import contamination, language, minhash_duplicates, pages, repeated_text, secret_scan, shared_passages, subwords, toxicity, vector_duplicates
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 200-byte strings that occur elsewhere too."""
     return repeated_text.remove_repeats(table(spark, folder, "documents"))
+
+
+def passages_in_common(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of documents that share a passage of 50 words or more, nearly or exactly."""
+    return shared_passages.shared_passages(table(spark, folder, "documents"))
