@@ -45,6 +45,8 @@ LABELLED_BLOCKS = (
     (9, 0, 0, 0, 80, 0, 1, 0, 1), (80, 0, 9, 0, 45, 0, 1, 0, 1), (45, .05, 80, 0, 1, 0, 1, 0, 1), (1, 0, 45, .05, 60, 0, 1, 0, 1),
     (60, 0, 1, 0, 12, 1, 1, 0, 1), (12, 1, 60, 0, 3, 1, 1, 0, 1), (3, 1, 12, 1, 0, 0, 1, 0, 1), (2, 0, 0, 0, 0, 0, 1, 0, 1),
     (200, .02, 4, 0, 30, 0, 1, 0, 1), (30, 0, 200, .02, 8, 1, 1, 0, 1), (5, 0, 12, 1, 6, 0, 1, 0, 1), (1, 1, 30, 0, 25, 0, 1, 0, 1),
+    (3, 0, 1, 1, 3, 0, 1, 0, 1), (5, 0, 2, 1, 3, 1, 1, 0, 1), (2, 1, 2, 1, 2, 1, 1, 0, 1), (6, .6, 4, 1, 0, 0, 1, 0, 1),
+    (40, .7, 3, 1, 9, 1, 1, 0, 1), (2, 0, 3, 1, 5, 0, 1, 0, 1), (4, 0, 1, 1, 0, 0, 1, 0, 1), (30, .9, 2, 1, 4, 1, 1, 0, 1),
     # Furniture, outside and inside articles, whatever its length.
     (1, 1, 0, 0, 1, 1, 0, 1, 0), (1, 1, 1, 1, 1, 1, 0, 1, 0), (8, 0, 1, 1, 9, 0, 0, 1, 0), (60, 0, 2, 1, 20, 0, 0, 1, 0),
     (120, 0, 50, 0, 40, 0, 0, 1, 0), (12, .2, 60, 0, 0, 0, 0, 1, 0), (25, 0, 45, 0, 70, 0, 1, 1, 0), (4, 1, 70, 0, 30, 0, 1, 1, 0),
