@@ -31,10 +31,10 @@ MEASURES = [
 DIRECTIONS = ["wind_direction_avg", "wind_direction_max"]
 
 # Optional minus, digits, optional point followed by digits; nothing else.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
-# Exact decimal type for measure values; ample for site values with up to six
-# fractional digits, and its sums stay exact.
+# Exact decimal type for measure values in means: up to 18 digits before the point
+# and six after it.  Site values have at most four and one; sums stay exact.
 EXACT = "decimal(24,6)"
 
 
@@ -51,7 +51,8 @@ def exact_value(c: Column | str) -> Column:
 
 def number(c: Column | str) -> Column:
     """The measure as a double, NULL unless its whole text is a plain decimal."""
-    return exact_value(c).cast("double")
+    col = F.col(c) if isinstance(c, str) else c
+    return F.when(is_plain_decimal(col), col.try_cast("double"))
 
 
 def round_half_away(total: str, n: str, digits: int = 2) -> Column:

@@ -20,6 +20,7 @@ from stationflow.operators import approx, daily, dimensions, forecast, history,
 from stationflow.operators import ids
 from stationflow.plans import daily as daily_plan
 from stationflow.plans import facts, ingest, prediction, refresh
+from stationflow.session import cut_lineage
 from stationflow.sources import pages
 from stationflow.sources.tables import SCHEMAS, Tables
 
@@ -369,7 +370,8 @@ def prepare_training_data(spark: SparkSession, data_dir: str, as_of: dt.date = A
 
 def forecast_temperature(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Three-day temperature forecast after ``as_of``, written as the prediction table and read back."""
-    return prediction.write_predictions(spark, forecast.forecast_temperature(_t(spark, data_dir).raw_weather, as_of))
+    means = cut_lineage(forecast.window(forecast.daily_means(_t(spark, data_dir).raw_weather), as_of))
+    return prediction.write_predictions(spark, forecast.forecast(means, as_of))
 
 
 def merge_data_product(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from stationflow.functions.measures import number
 from stationflow.operators.daily import compass
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the distinct-count sketch's size: a relative error of about 0.7 percent, and exact for small counts.
+DISTINCT_LOG_SIZE = 14
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Rows sampled per province for direction shares: enough for an absolute error well under 0.02.
@@ -23,11 +23,11 @@ SAMPLE_ROWS_PER_PROVINCE = 40_000
 SAMPLE_SEED = 17
 
 
-def approx_station_count(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_station_count(raw: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
     """Approximate distinct reporting stations and exact readings per province and day."""
     keyed = raw.where(F.col("input_date").isNotNull() & F.col("province_code").isNotNull())
     return keyed.groupBy("input_date", "province_code").agg(
-        F.approx_count_distinct("city_code", rsd).alias("stations"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("city_code", log_size)).alias("stations"),
         F.count(F.lit(1)).alias("readings"))
 
 

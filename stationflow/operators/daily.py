@@ -53,7 +53,7 @@ def round_metrics(raw: DataFrame, measure: str = "air_temperature_c") -> DataFra
     """Unrounded exact mean and its half-away-from-zero rounding per station-day."""
     agg = parsed(raw, KEYS, [measure]).groupBy(*KEYS).agg(*exact_mean_aggs([measure]))
     s, n = f"__s_{measure}", f"__n_{measure}"
-    raw_mean = F.when(F.col(n) > 0, (F.col(s) / F.col(n).cast("decimal(20,0)")).cast("double"))
+    raw_mean = F.when(F.col(n) > 0, F.col(s).cast("double") / F.col(n))
     return agg.select(*KEYS, raw_mean.alias("raw_mean"), round_half_away(s, n).alias("rounded"))
 
 

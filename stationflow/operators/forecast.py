@@ -34,9 +34,9 @@ WINDOW_DAYS = 10
 NUM_TREES = 20
 MAX_DEPTH = 6
 SEED = 42
-# Training rows per partition of the forest's input.
-ROWS_PER_TRAINING_PARTITION = 100_000
-# Forecasts stay within this many degrees of the station's own training labels.
+# Partitions of the training rows.  A fixed number: the fitted forest depends on it.
+TRAINING_PARTITIONS = 32
+# Forecasts stay within this many degrees of the station's own temperatures in the window.
 STATION_BAND = 5.0
 
 
@@ -84,10 +84,12 @@ def scoring_rows(win: DataFrame, as_of: dt.date, horizon: int = HORIZON) -> Data
 
 
 def forecast(win: DataFrame, as_of: dt.date, horizon: int = HORIZON, num_trees: int = NUM_TREES,
-             max_depth: int = MAX_DEPTH, seed: int = SEED) -> DataFrame:
+             max_depth: int = MAX_DEPTH, seed: int = SEED, own_range_last: bool = False) -> DataFrame:
     """``(province_code, city_code, input_date, air_temperature_c)`` for ``as_of + 1..horizon``.
 
-    ``win`` is the ten-day window of station-day means.
+    ``win`` is the ten-day window of station-day means.  Values are kept near the station's own temperatures and in the
+    range of all training labels.  Where a station lies outside that range, the labels' range decides, or with
+    ``own_range_last`` the station's own.
     """
     train = training_rows(win, horizon)
     score = scoring_rows(win, as_of, horizon)
@@ -97,11 +99,7 @@ def forecast(win: DataFrame, as_of: dt.date, horizon: int = HORIZON, num_trees:
         # Nothing to learn from: carry each station's latest temperature forward.
         return score.select(*STATION, "input_date", F.col("f_air_temperature_c").alias("air_temperature_c"))
     usable = [f"f_{m}" for m in MEASURES if stats[m] > 0]
-    labels = train.groupBy(*STATION).agg(F.min("label").alias("l_lo"), F.max("label").alias("l_hi"))
-    temps = win.groupBy(*STATION).agg(F.min("air_temperature_c").alias("w_lo"),
-                                      F.max("air_temperature_c").alias("w_hi"))
-    band = temps.join(labels, STATION, "left").select(
-        *STATION, F.coalesce("l_lo", "w_lo").alias("s_lo"), F.coalesce("l_hi", "w_hi").alias("s_hi"))
+    band = win.groupBy(*STATION).agg(F.min("air_temperature_c").alias("s_lo"), F.max("air_temperature_c").alias("s_hi"))
     if stats["lo"] == stats["hi"]:
         pred = score.withColumn("prediction", F.lit(float(stats["lo"])))
     else:
@@ -112,17 +110,16 @@ def forecast(win: DataFrame, as_of: dt.date, horizon: int = HORIZON, num_trees:
         stages.append(VectorAssembler(inputCols=imputed + ["h"], outputCol="features", handleInvalid="keep"))
         stages.append(RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees,
                                             maxDepth=max_depth, seed=seed))
-        # Enough partitions for the training rows, and no more: a forest fit runs several jobs over them.
-        parts = max(1, min(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")),
-                           stats["n"] // ROWS_PER_TRAINING_PARTITION))
         ordered = (train.withColumn("h", F.col("h").cast("double"))
-                   .repartition(parts, *STATION).sortWithinPartitions(*STATION, "input_date", "h"))
+                   .repartition(TRAINING_PARTITIONS, *STATION).sortWithinPartitions(*STATION, "input_date", "h"))
         model = Pipeline(stages=stages).fit(ordered)
         pred = model.transform(score.withColumn("h", F.col("h").cast("double")))
     lo, hi = float(stats["lo"]), float(stats["hi"])
     p = pred.join(band, STATION, "left")
-    clipped = F.least(F.greatest(F.col("prediction"), F.lit(lo), F.col("s_lo") - STATION_BAND),
-                      F.lit(hi), F.col("s_hi") + STATION_BAND)
+    ranges = [(F.col("s_lo") - STATION_BAND, F.col("s_hi") + STATION_BAND), (F.lit(lo), F.lit(hi))]
+    clipped = F.col("prediction")
+    for low, high in reversed(ranges) if own_range_last else ranges:
+        clipped = F.least(F.greatest(clipped, low), high)
     return p.select(*STATION, "input_date", clipped.cast("double").alias("air_temperature_c"))
 
 

@@ -80,7 +80,7 @@ def unparsable_values(raw: DataFrame, columns: list[str] | None = None) -> DataF
     columns = columns or MEASURES
     pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in columns]
     v = F.col("v")
-    base = PLAIN_DECIMAL.rstrip("$")
+    base = PLAIN_DECIMAL.removesuffix(r"\z")
     cls = (F.when(v.isNull(), "null")
            .when(v.rlike(PLAIN_DECIMAL), "number")
            .when(v.rlike(base + r" \)$"), "quasi")

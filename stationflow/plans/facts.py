@@ -20,8 +20,7 @@ def write_fact(spark: SparkSession, fact: DataFrame, name: str, path: str | None
     partitions the daily appends would have.
     """
     path = path or f"{scratch_dir(spark, name)}/{name}"
-    stored = storage.read_partitioned(spark, path, fact.schema)
-    storage.append_partitioned(fact, path, expected=stored.schema if stored is not None else None)
+    storage.append_partitioned(fact, path)
     return storage.read_partitioned(spark, path, fact.schema)
 
 
@@ -42,7 +41,7 @@ def append_daily_run(spark: SparkSession, raw: DataFrame, directions: DataFrame,
     rows = assign_ids(rolled, ["input_date", "province_code", "city_code"], start=start)
     n = rows.count()
     if n:
-        storage.append_partitioned(rows, path, expected=current.schema if current is not None else None)
+        storage.append_partitioned(rows, path)
     return n
 
 
@@ -63,6 +62,5 @@ def append_weather_run(spark: SparkSession, raw: DataFrame, path: str, run_at) -
     rows = assign_ids(source, list(raw.columns), start=start)
     n = rows.count()
     if n:
-        storage.append_partitioned(rows.select(*schema.fieldNames()), path,
-                                   expected=current.schema if current is not None else None)
+        storage.append_partitioned(rows.select(*schema.fieldNames()), path)
     return n

@@ -48,23 +48,24 @@ def prediction_run(spark: SparkSession, raw: DataFrame, directions: DataFrame, s
     """Forecast job for ``as_of``; returns the new product version.
 
     The daily fact is extended with every day up to ``as_of`` that is newer
-    than its latest day; the forecast itself reads the station-day means of
-    the ten-day window.
+    than its latest day.  The forecast reads the fact's last ten days, and all
+    its temperatures, of any date, become actuals of the product.
     """
     work = work or scratch_dir(spark, "prediction-run")
     fact_path = f"{work}/fct_weather_daily"
     append_daily_run(spark, raw, directions, fact_path, up_to=as_of)
-    fact = storage.read_partitioned(spark, fact_path, daily_fact_schema(raw, directions))
-    if fact is not None:
-        write_prepared(spark, forecast.prepare_training_data(fact, as_of), f"{work}/prepared_data")
-    means = cut_lineage(forecast.window(forecast.daily_means(raw), as_of))
-    predictions = write_predictions(spark, forecast.forecast(means, as_of), f"{work}/prediction_data")
+    schema = daily_fact_schema(raw, directions)
+    fact = storage.read_partitioned(spark, fact_path, schema)
+    if fact is None:
+        fact = spark.createDataFrame([], schema)
+    fact = fact.where("input_date is not null and province_code is not null and city_code is not null")
+    write_prepared(spark, forecast.prepare_training_data(fact, as_of), f"{work}/prepared_data")
+    means = cut_lineage(forecast.window(fact, as_of))
+    predictions = write_predictions(spark, forecast.forecast(means, as_of, own_range_last=True), f"{work}/prediction_data")
     product_root = f"{work}/data_product"
     current = storage.read_current(spark, product_root)
     stored = current if current is not None else stored_product
-    actuals = forecast.window(
-        means.select("province_code", "city_code", "input_date", "air_temperature_c"), as_of)
-    merged = forecast.merge_data_product(stored, actuals, predictions)
+    merged = forecast.merge_data_product(stored, fact, predictions)
     return publish_product(spark, merged, product_root)
 
 

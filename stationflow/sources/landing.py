@@ -4,7 +4,7 @@ A delivery is the lines of one ``(file_name, arrived_at)``.  Line 1 is the
 header.  A leading byte-order mark and a trailing carriage return are dropped
 from every line and blank lines are ignored.  Fields are split on commas with
 double-quoted fields unquoted (``""`` inside quotes is one quote); a line
-without exactly 14 fields, or one the field pattern cannot account for, is
+without exactly 14 fields is
 rejected to a quarantine with its file, arrival and line number.  Fields map
 by position to the reading columns; empty fields are NULL and texts are kept
 as they are.  Parsing runs line by line in built-in expressions, so it scales
@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from stationflow.functions.dates import file_date
 from stationflow.sources.tables import READING_COLUMNS
 
-# A comma outside double quotes: an even number of quotes follows it up to the end of the line.
-SEPARATOR_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# A well-formed field: quoted (doubled quotes inside) or unquoted without any quote.
-FIELD_PATTERN = r'^(?:"(?:[^"]|"")*"|[^"]*)$'
+# Quotes as in RFC 4180; texts keep their white space.
+CSV_FIELDS = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": "__corrupt", "mode": "PERMISSIVE",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 BOM = "\ufeff"  # byte-order mark
 
 
@@ -40,31 +39,21 @@ def parse_lines(lines: DataFrame, columns: list[str] | None = None) -> tuple[Dat
     ``arrived_at``, ``line_no``, ``line`` and a ``reason``.
     """
     columns = columns or READING_COLUMNS
-    n = len(columns)
     body = (lines.where(F.col("line_no") > 1)
             .withColumn("__line", clean_line("line"))
             .where(F.trim(F.col("__line")) != ""))
-    line = F.col("__line")
-    quoted = line.contains('"')
-    # Lines without quotes split on every comma; only quoted lines need the quote-aware split.
-    parsed = body.withColumn("__raw", F.when(quoted, F.split(line, SEPARATOR_PATTERN, -1))
-                             .otherwise(F.split(line, ",", -1)))
-    covered = ~quoted | F.forall(F.col("__raw"), lambda f: f.rlike(FIELD_PATTERN))
-    unquoted = F.when(~quoted, F.col("__raw")).otherwise(F.transform(
-        F.col("__raw"),
-        lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-                         F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
-        .otherwise(f)))
-    parsed = parsed.withColumn("__ok", covered & (F.size("__raw") == n)).withColumn("__f", unquoted)
-    accepted = parsed.where(F.col("__ok")).select(
-        *[(F.try_to_timestamp(F.nullif(F.col("__f")[i], F.lit("")), F.lit("yyyy-MM-dd")).cast("date")
-           if name == "input_date" else F.nullif(F.col("__f")[i], F.lit(""))).alias(name)
-          for i, name in enumerate(columns)],
+    fields = ", ".join(f"`{i}` string" for i in range(len(columns)))
+    parsed = body.withColumn("__f", F.from_csv("__line", f"{fields}, __corrupt string", CSV_FIELDS))
+    corrupt = F.col("__f.__corrupt").isNotNull()
+    texts = [F.nullif(F.col(f"__f.`{i}`"), F.lit("")) for i in range(len(columns))]
+    accepted = parsed.where(~corrupt).select(
+        *[(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date") if name == "input_date" else text).alias(name)
+          for name, text in zip(columns, texts, strict=True)],
         "file_name", "arrived_at")
-    rejected = parsed.where(~F.col("__ok")).select(
+    rejected = parsed.where(corrupt).select(
         "file_name", "arrived_at", "line_no", "line",
-        F.when(~covered, "malformed quoting").otherwise(F.format_string("%d fields", F.size("__raw")))
-        .alias("reason"))
+        F.when(F.col("__line").contains('"'), f"not {len(columns)} fields")
+        .otherwise(F.format_string("%d fields", F.size(F.split("__line", ",", -1)))).alias("reason"))
     return accepted, rejected
 
 

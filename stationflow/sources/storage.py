@@ -106,10 +106,12 @@ def materialize(df: DataFrame, kind: str, name: str | None = None, root: str | N
 
 def append_partitioned(df: DataFrame, path: str, expected: T.StructType | None = None,
                        partition: str = "input_date") -> None:
-    """Append ``df`` to a date-partitioned Parquet table, refusing a changed schema.
+    """Append ``df`` to a date-partitioned Parquet table, refusing columns other than those in the table's files.
 
-    Existing partitions are never rewritten: the append adds files only.
+    ``expected`` is compared as well if given.  Existing partitions are never rewritten: the append adds files only.
     """
+    if exists(df.sparkSession, path):
+        require_same_schema(df.sparkSession.read.parquet(path).schema, df)
     if expected is not None:
         require_same_schema(expected, df)
     df.write.mode("append").partitionBy(partition).parquet(path)

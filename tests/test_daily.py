@@ -2,7 +2,9 @@
 
 import datetime as dt
 
+from stationflow.functions.measures import number
 from stationflow.operators import daily
+from stationflow.operators.daily import round_metrics
 from stationflow.sources.tables import SCHEMAS
 
 D = dt.date(2024, 8, 8)
@@ -95,3 +97,15 @@ def test_station_under_two_provinces_keeps_only_the_winning_province(spark):
     assert [(r["province_code"], r["wind_direction_avg"]) for r in out] == [("44", "North")]
     ranks = {(r["province_code"], r["label"]): r["sort_row"] for r in daily.rank_directions(frame(spark, rows)).collect()}
     assert ranks == {("44", "北"): 1, ("45", "南"): 2}
+
+
+def test_numbers_keep_all_digits_and_only_whole_texts_count(spark):
+    rows = [("0.12345678",), ("12345678901234567890",), ("12.3\n",), ("1.",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "t string").select(number("t")).collect()]
+    assert got == [0.12345678, 12345678901234567890.0, None, None]
+
+
+def test_raw_mean_has_full_precision(spark):
+    raw = spark.createDataFrame([("1",), ("1",), ("2",)], "air_temperature_c string").selectExpr(
+        "date'2025-06-01' input_date", "'1' province_code", "'2' city_code", "air_temperature_c")
+    assert round_metrics(raw).first()["raw_mean"] == 4 / 3

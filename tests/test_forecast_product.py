@@ -68,3 +68,12 @@ def test_merge_priorities_and_rerun(spark):
                    (10, 30.0, "predicted")}
     again = forecast.merge_data_product(merged, actuals, forecasts)
     assert {(r["input_date"].day, r["air_temperature_c"], r["kind"]) for r in again.collect()} == got
+
+
+def test_a_cold_station_without_labels_stays_in_the_label_range_or_in_its_own(spark):
+    win = means_frame(spark, {("44", "1"): [20.0 + (i % 4) for i in range(10)], ("45", "2"): [-10.0]})
+    cold = lambda **kw: [r["air_temperature_c"] for r in forecast.forecast(win, AS_OF, **kw).where("city_code = '2'").collect()]
+    assert all(20 <= t <= 23 for t in cold())
+    assert all(-15 <= t <= -5 for t in cold(own_range_last=True))
+    same = means_frame(spark, {("44", "1"): [20.0] * 10, ("45", "2"): [-10.0]})
+    assert {r["air_temperature_c"] for r in forecast.forecast(same, AS_OF).collect()} == {20.0}

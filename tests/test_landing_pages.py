@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 import stationflow.jobs as jobs
 
+from stationflow.operators.quality import SchemaChanged
+from stationflow.plans.facts import write_fact
 from stationflow.session import scratch_dir
 from stationflow.sources import pages, storage
 from stationflow.sources.landing import first_deliveries, parse_lines
@@ -181,15 +183,36 @@ def test_weather_day_ingest_loads_first_deliveries_of_the_day(spark, tables_dir)
 
 
 def test_empty_first_and_last_fields_are_kept(spark):
-    # Landing lines made up for this test; the last one is deliberately malformed.
+    # Landing lines made up for this test; the last one has a quote inside an unquoted field.
     lines = [HEADER, ",53,63013,00:10,970.1,1008.1,--,4.7,82,1.4,x,1.8,y,", "2025-06-12" + "," * 13,
              'a"b' + "," * 13]
     ok, bad = parse_lines(lines_frame(spark, "f.csv", lines))
     rows = ok.collect()
-    assert len(rows) == 2
+    assert len(rows) == 3
     assert {r["province_code"] for r in rows} == {"53", None}
     assert all(r["daylight_min"] is None for r in rows)
-    assert [(r["line_no"], r["reason"]) for r in bad.collect()] == [(4, "malformed quoting")]
+    assert bad.count() == 0
+
+
+def test_long_quoted_fields_and_stray_quotes_are_kept_and_wrong_counts_are_not(spark):
+    # Landing lines made up for this test.
+    long = "x" * 200_000
+    lines = [HEADER, f'2025-06-12,"{long}"' + "," * 12, '2025-06-12,5"x' + "," * 12, "2025-06-12" + "," * 12,
+             "2025-06-12" + "," * 14, '2025-06-12,"open' + "," * 12]
+    ok, bad = parse_lines(lines_frame(spark, "f.csv", lines))
+    assert sorted(r["province_code"] for r in ok.collect()) == ['5"x', long]
+    assert sorted((r["line_no"], r["reason"]) for r in bad.collect()) == [
+        (4, "13 fields"), (5, "15 fields"), (6, "not 14 fields")]
+
+
+def test_an_append_with_other_columns_is_refused_and_the_table_still_reads(spark):
+    path = f"{scratch_dir(spark, 'schema-test')}/fact"
+    fact = spark.sql("select 1L id, date'2025-06-01' input_date, 'a' v")
+    write_fact(spark, fact, "fact", path)
+    for other in (fact.drop("v"), fact.withColumn("w", F.lit(1)), fact.withColumn("v", F.lit(1))):
+        with pytest.raises(SchemaChanged):
+            write_fact(spark, other, "fact", path)
+    assert write_fact(spark, fact, "fact", path).count() == 2
 
 
 field_text = st.text(alphabet=st.sampled_from(list('a,"1 .北')), max_size=6)
