@@ -120,9 +120,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
             lines = np.ascontiguousarray((x @ directions(x.shape[1], LINES, 2)).T.astype(np.float32))
             found = []
             for i in range(len(rows) - 1):
-                hits = np.zeros(len(rows) - i - 1, np.int8)
-                for line in lines:
-                    hits += np.abs(line[i + 1:] - line[i]) <= half
+                hits = np.count_nonzero(np.abs(lines[:, i + 1:] - lines[:, i, None]) <= half, axis=0)
                 others = np.flatnonzero(hits >= least) + i + 1
                 if part is not None:
                     others = others[part[others] != part[i]]
