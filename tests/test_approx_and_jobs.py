@@ -82,3 +82,12 @@ def test_forecast_temperature_properties(spark, tables_dir):
     assert all(len(d) == 3 for d in per_station.values())
     temps = [r["air_temperature_c"] for r in rows if r["air_temperature_c"] is not None]
     assert temps and all(-60 < t < 60 for t in temps)
+
+
+def test_prediction_run_publishes_every_measured_day(spark, small_dir):
+    product = {(r.province_code, r.city_code, r.input_date): (r.air_temperature_c, r.kind)
+               for r in jobs.prediction_run(spark, small_dir).collect()}
+    facts = [r for r in jobs.weather_daily(spark, small_dir).collect()
+             if None not in (r.province_code, r.city_code, r.input_date, r.air_temperature_c)]
+    assert facts
+    assert all(product[r.province_code, r.city_code, r.input_date] == (r.air_temperature_c, "actual") for r in facts)
