@@ -4,8 +4,9 @@ Each function takes a ``SparkSession`` and the folder holding the input tables
 (one Parquet file or folder per table, named as in
 ``stationflow.sources.tables.SCHEMAS``) and returns the result as a DataFrame.
 Parameters default to the values a daily run over the current tables uses.
-Jobs that write (facts, history, products, streams) keep their tables in a new
-folder under the session's ``spark.checkpoint.dir`` and return what they read back.
+Jobs that write (facts, history, products, streams) keep their tables in the
+folder ``root``, which later runs extend, or else in a new folder under the
+session's ``spark.checkpoint.dir``.  They return what they read back.
 """
 
 from __future__ import annotations
@@ -209,9 +210,7 @@ def assign_ids(spark: SparkSession, data_dir: str, start: int = 0) -> DataFrame:
 def fct_weather_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10-minute fact after daily append runs, written partitioned by date and read back."""
     raw = _t(spark, data_dir).raw_weather
-    rows = incremental.fct_weather_replay(raw)
-    order = ["run_date", *SCHEMAS["raw_weather"].fieldNames()]
-    fact = ids.assign_ids(rows, order).select("id", *SCHEMAS["raw_weather"].fieldNames())
+    fact = ids.unique_ids(incremental.fct_weather_replay(raw)).select("id", *SCHEMAS["raw_weather"].fieldNames())
     return facts.write_fact(spark, fact, "fct_weather")
 
 
@@ -410,40 +409,86 @@ def forecast_backtest(spark: SparkSession, data_dir: str, start: dt.date = dt.da
     return prediction.backtest_report(spark, _t(spark, data_dir).raw_weather, start, end)
 
 
-def prediction_run(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def prediction_run(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, root: str | None = None) -> DataFrame:
     """Forecast job for ``as_of``: daily fact, prepared data, forecast and the merged product."""
     t = _t(spark, data_dir)
-    return prediction.prediction_run(spark, t.raw_weather, t.wind_directions, t.published_product, as_of) \
+    return prediction.prediction_run(spark, t.raw_weather, t.wind_directions, t.published_product, as_of, root) \
         .select(*prediction.PRODUCT_COLUMNS)
 
 
 # ---- jobs -----------------------------------------------------------------------------------
 
-def province_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Province list job over every scrape; the resulting province history."""
     t = _t(spark, data_dir)
-    return refresh.province_refresh(spark, t.raw_province, t.province_names)
+    return refresh.province_refresh(spark, t.raw_province, t.province_names, root)
 
 
-def city_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Station list job over every scrape; the resulting station history."""
     t = _t(spark, data_dir)
-    return refresh.city_refresh(spark, t.raw_city, t.city_names)
+    return refresh.city_refresh(spark, t.raw_city, t.city_names, root)
 
 
-def weather_day_ingest(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2025, 6, 12)) -> DataFrame:
+def weather_day_ingest(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2025, 6, 12),
+                       root: str | None = None) -> DataFrame:
     """Daily readings job for business date ``day``; the rows it loaded (none when the guard skips)."""
     t = _t(spark, data_dir)
-    return ingest.ingest_day(spark, t.raw_weather, t.landing_lines, day)
+    return ingest.ingest_day(spark, t.raw_weather, t.landing_lines, day, root)
 
 
 def backfill_days(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2025, 5, 1),
-                  end: dt.date = dt.date(2025, 6, 11)) -> DataFrame:
+                  end: dt.date = dt.date(2025, 6, 11), root: str | None = None) -> DataFrame:
     """Repair job: readings loaded from pages for station-days missing in ``[start, end]``."""
     t = _t(spark, data_dir)
-    return ingest.backfill_days(spark, t.raw_weather, t.raw_pages, t.wind_directions, start, end)
+    return ingest.backfill_days(spark, t.raw_weather, t.raw_pages, t.wind_directions, start, end, root)
 
 
-def daily_run(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2025, 6, 12)) -> DataFrame:
+def daily_run(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2025, 6, 12),
+              root: str | None = None) -> DataFrame:
     """End-to-end run for business date ``day``; the product it publishes."""
-    return daily_plan.daily_run(spark, _t(spark, data_dir), day).select(*prediction.PRODUCT_COLUMNS)
+    return daily_plan.daily_run(spark, _t(spark, data_dir), day, root).select(*prediction.PRODUCT_COLUMNS)
+
+
+def catch_up_run(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2025, 6, 12),
+                 end: dt.date = dt.date(2025, 6, 14), root: str | None = None) -> DataFrame:
+    """Catch-up job over the business dates from ``start`` to ``end``; the daily rows it appends."""
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    return daily_plan.catch_up_run(spark, _t(spark, data_dir), days, root)
+
+
+def scrape_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Readings of fetched pages landed as one CSV file per date and loaded from these files."""
+    return ingest.scrape_ingest(spark, _t(spark, data_dir).raw_pages, root)
+
+
+def repair_faulty_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair job: readings of the station-days reported as faulty, replaced where a new page is usable."""
+    t = _t(spark, data_dir)
+    return ingest.repair_faulty_days(spark, t.raw_weather, t.faulty_days, t.refetched_pages, t.wind_directions)
+
+
+def backfill_report(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2025, 5, 1),
+                    end: dt.date = dt.date(2025, 6, 11)) -> DataFrame:
+    """Missing or faulty station-days without a usable page, to be fetched again."""
+    t = _t(spark, data_dir)
+    return reports.backfill_report(t.raw_weather, t.raw_pages.unionByName(t.refetched_pages), t.faulty_days, start, end)
+
+
+def city_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station codes whose rows disagree within a scrape, which the station history leaves out of that run."""
+    t = _t(spark, data_dir)
+    return refresh.write_rejects(spark, reports.city_rejects(t.raw_city.unionByName(t.pending_city_scrapes)))
+
+
+def product_changes(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """What the merge of day ``as_of`` adds to the product, revises, or turns from forecast into measurement."""
+    t = _t(spark, data_dir)
+    merged = forecast.merge_data_product(t.published_product, forecast.new_actuals(t.raw_weather, as_of),
+                                         forecast.run_forecasts(t.temperature_forecasts, as_of))
+    return forecast.product_changes(t.published_product, merged)
+
+
+def tune_forecast(spark: SparkSession, data_dir: str, split: dt.date = dt.date(2025, 5, 31)) -> DataFrame:
+    """Forecast error of forests of 20 and 50 trees, 5 and 10 deep, on the days after ``split``."""
+    return prediction.tune_forecast(spark, _t(spark, data_dir).raw_weather, split, [20, 50], [5, 10])

@@ -8,7 +8,7 @@ parallel and only sketches cross the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.measures import number
@@ -56,6 +56,5 @@ def approx_wind_share(raw: DataFrame, directions: DataFrame,
     fractions = {r["province_code"]: min(1.0, rows_per_province / r["count"]) for r in sizes}
     sample = named.sampleBy("province_code", fractions, seed) if fractions else named
     counts = sample.groupBy("province_code", "direction_en").agg(F.count(F.lit(1)).alias("n"))
-    totals = sample.groupBy("province_code").agg(F.count(F.lit(1)).alias("total"))
-    return (counts.join(totals, "province_code")
-            .select("province_code", "direction_en", (F.col("n") / F.col("total")).alias("share")))
+    total = F.sum("n").over(Window.partitionBy("province_code"))
+    return counts.select("province_code", "direction_en", (F.col("n") / total).alias("share"))

@@ -18,7 +18,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -64,9 +64,20 @@ def training_rows(win: DataFrame, horizon: int = HORIZON) -> DataFrame:
               .select(*STATION, F.col("input_date").alias("label_date"), F.col("air_temperature_c").alias("label")))
     feats = win.select(*STATION, "input_date", *[F.col(m).alias(f"f_{m}") for m in MEASURES],
                        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    return (feats.join(labels, STATION, "inner")
-            .where(F.col("label_date") == F.date_add("input_date", F.col("h")))
-            .drop("label_date"))
+    return (feats.withColumn("label_date", F.date_add("input_date", F.col("h")))
+            .join(labels, [*STATION, "label_date"], "inner").drop("label_date"))
+
+
+def fit(train: DataFrame, usable: list[str], num_trees: int, max_depth: int, seed: int) -> PipelineModel:
+    """A random forest over the ``usable`` features (missing values as their mean) and the horizon ``h``."""
+    imputed = [f"i_{c}" for c in usable]
+    stages = [Imputer(inputCols=usable, outputCols=imputed, strategy="mean")] if usable else []
+    stages.append(VectorAssembler(inputCols=imputed + ["h"], outputCol="features", handleInvalid="keep"))
+    stages.append(RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees,
+                                        maxDepth=max_depth, seed=seed))
+    ordered = (train.withColumn("h", F.col("h").cast("double"))
+               .repartition(TRAINING_PARTITIONS, *STATION).sortWithinPartitions(*STATION, "input_date", "h"))
+    return Pipeline(stages=stages).fit(ordered)
 
 
 def scoring_rows(win: DataFrame, as_of: dt.date, horizon: int = HORIZON) -> DataFrame:
@@ -103,16 +114,7 @@ def forecast(win: DataFrame, as_of: dt.date, horizon: int = HORIZON, num_trees:
     if stats["lo"] == stats["hi"]:
         pred = score.withColumn("prediction", F.lit(float(stats["lo"])))
     else:
-        imputed = [f"i_{c}" for c in usable]
-        stages = []
-        if usable:
-            stages.append(Imputer(inputCols=usable, outputCols=imputed, strategy="mean"))
-        stages.append(VectorAssembler(inputCols=imputed + ["h"], outputCol="features", handleInvalid="keep"))
-        stages.append(RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees,
-                                            maxDepth=max_depth, seed=seed))
-        ordered = (train.withColumn("h", F.col("h").cast("double"))
-                   .repartition(TRAINING_PARTITIONS, *STATION).sortWithinPartitions(*STATION, "input_date", "h"))
-        model = Pipeline(stages=stages).fit(ordered)
+        model = fit(train, usable, num_trees, max_depth, seed)
         pred = model.transform(score.withColumn("h", F.col("h").cast("double")))
     lo, hi = float(stats["lo"]), float(stats["hi"])
     p = pred.join(band, STATION, "left")
@@ -187,6 +189,22 @@ def merge_data_product(stored: DataFrame | None, new_actuals: DataFrame, new_for
             .select(*key, "w.air_temperature_c", "w.kind"))
 
 
+def product_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Station-days that ``new`` adds to the product, turns from forecast into measurement, or revises."""
+    key = [*STATION, "input_date"]
+    value = F.struct("kind", "air_temperature_c")
+    nothing = F.lit(None).cast("struct<kind:string,air_temperature_c:double>")
+    both = (old.select(*key, value.alias("old"), nothing.alias("new"))
+            .unionByName(new.select(*key, nothing.alias("old"), value.alias("new")))
+            .groupBy(*key).agg(F.max("old").alias("old"), F.max("new").alias("new")))
+    change = (F.when(F.col("old").isNull(), "added")
+              .when((F.col("old.kind") == "predicted") & (F.col("new.kind") == "actual"), "measured").otherwise("revised"))
+    return (both.where(F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new")))
+            .select(*key, change.alias("change"), F.col("new.kind").alias("kind"),
+                    F.col("old.air_temperature_c").alias("old_temperature_c"),
+                    F.col("new.air_temperature_c").alias("new_temperature_c")))
+
+
 def product_coverage(product: DataFrame) -> DataFrame:
     """Per station in the product: actual and predicted day counts and the latest day of each."""
     is_a, is_p = F.col("kind") == "actual", F.col("kind") == "predicted"

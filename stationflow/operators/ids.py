@@ -1,4 +1,4 @@
-"""Repeatable surrogate ids without a single-partition window.
+"""Surrogate ids without a single-partition window: unique ones, and positions in an order.
 
 A global ``row_number() OVER (ORDER BY ...)`` would pull every row into one
 task.  Instead the rows are range-partitioned on the sort key (a per-row
@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from stationflow.session import cut_lineage
 
 
+def unique_ids(df: DataFrame, start: int = 0, id_col: str = "id") -> DataFrame:
+    """Add unique ids above ``start``, in no particular order and with gaps; nothing is sorted or shuffled."""
+    return df.select((F.monotonically_increasing_id() + F.lit(int(start)) + 1).alias(id_col), "*")
+
+
 def assign_ids(df: DataFrame, order: list[str | Column], start: int = 0, id_col: str = "id",
                partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = ``start`` + the row's 1-based position in ``order`` (NULLs first).

@@ -52,7 +52,7 @@ FROM raw_weather
 # The 10-minute fact after every daily run, ids in run then row order.
 FCT_WEATHER_INCREMENTAL_SQL = f"""
 WITH {MARKED_CTE}
-SELECT row_number() OVER (ORDER BY run_date, {_ORDER}) AS id, {", ".join(_ALL)}
+SELECT {", ".join(_ALL)}
 FROM m WHERE entered
 """
 

@@ -34,9 +34,11 @@ def check_not_null(df: DataFrame, columns: tuple[str, ...] = ("province_code", "
 
 def enforce(results: DataFrame, warn_only: bool = False) -> DataFrame:
     """Raise :class:`DataTestFailure` when a result row has status 'fail' (unless ``warn_only``)."""
-    failed = results.where(F.col("status") == "fail").limit(1).count()
-    if failed and not warn_only:
-        raise DataTestFailure(f"data test failed: {results.where(F.col('status') == 'fail').collect()}")
+    if warn_only:
+        return results
+    failed = results.where(F.col("status") == "fail").collect()
+    if failed:
+        raise DataTestFailure(f"data test failed: {failed}")
     return results
 
 

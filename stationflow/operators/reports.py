@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.measures import KEYS
 from stationflow.operators import daily, incremental
-from stationflow.operators.dimensions import english_names, latest_scrape
+from stationflow.operators.dimensions import english_names, filter_sentinel_cities, latest_scrape
 from stationflow.operators.history import as_of_versions, replay_history
-from stationflow.sources.pages import page_station_days
+from stationflow.sources.pages import PAGE_STATES, page_rank, page_station_days
 
 
 def _keyed(raw: DataFrame) -> DataFrame:
@@ -51,6 +53,40 @@ def missing_station_days(raw: DataFrame, pages: DataFrame) -> DataFrame:
     return missing.join(fetched, KEYS, "left").select("province_code", "city_code", "input_date", "page_status")
 
 
+def backfill_report(raw: DataFrame, pages: DataFrame, faulty: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Station-days in ``[start, end]`` to fetch again: missing or reported faulty, and without a usable page.
+
+    ``page_state`` is the state of the best page fetched so far, or 'none'.
+    """
+    in_range = F.col("input_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    missing = missing_station_days(raw, pages).where(in_range).select(*KEYS)
+    reported = faulty.where(in_range).select(*KEYS).distinct().join(missing, KEYS, "left_anti")
+    planned = missing.withColumn("cause", F.lit("missing")).unionByName(reported.withColumn("cause", F.lit("faulty")))
+    fetched = page_station_days(pages, page_rank().alias("rank")).groupBy(*KEYS).agg(
+        F.max("rank").alias("rank"), F.max("fetched_at").alias("last_fetched_at"))
+    state = F.coalesce(F.array(*map(F.lit, PAGE_STATES))[F.col("rank")], F.lit("none"))
+    return (planned.join(fetched, KEYS, "left").withColumn("page_state", state).where("page_state != 'usable'")
+            .select("province_code", "city_code", "input_date", "cause", "page_state", "last_fetched_at"))
+
+
+def city_rejects(scrapes: DataFrame) -> DataFrame:
+    """Station codes with rows that disagree within a scrape, and whether the history keeps an open version of them."""
+    rows = filter_sentinel_cities(scrapes).select("scraped_on", "city_code", "city_name", "province_code", "url").distinct()
+    # Texts in a struct, in which NULL is a value like any other.
+    differs = lambda c: ~F.min(F.struct(c)).eqNullSafe(F.max(F.struct(c)))
+    codes = rows.groupBy("scraped_on", "city_code").agg(
+        F.count(F.lit(1)).alias("variants"), differs("city_name").alias("name_differs"),
+        differs("province_code").alias("province_differs"), differs("url").alias("url_differs"))
+    # One row per scrape: the order of the scrapes.
+    runs = scrapes.select("scraped_on").distinct().withColumn("run", F.row_number().over(Window.orderBy("scraped_on")))
+    of_code = Window.partitionBy("city_code").orderBy("run")
+    unbroken = Window.partitionBy("city_code", "since").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    return (codes.join(runs, "scraped_on").withColumn("since", F.col("run") - F.row_number().over(of_code))
+            .withColumn("in_use", F.coalesce(F.max(F.col("variants") == 1).over(unbroken), F.lit(False)))
+            .where("variants > 1").drop("run", "since")
+            .select("scraped_on", "city_code", "variants", "name_differs", "province_differs", "url_differs", "in_use"))
+
+
 def daily_with_station_version(raw: DataFrame, cities_clean: DataFrame, all_runs: DataFrame | None = None) -> DataFrame:
     """Each station-day temperature with the station version valid on that day (as-of join)."""
     temps = daily.daily_averages(_keyed(raw), ["air_temperature_c"])

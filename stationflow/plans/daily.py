@@ -5,24 +5,51 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationflow.plans import ingest, prediction, refresh
+from stationflow.functions.measures import KEYS, MEASURES
+from stationflow.plans import facts, ingest, prediction, refresh
 from stationflow.session import scratch_dir
 from stationflow.sources import storage
-from stationflow.sources.tables import SCHEMAS, Tables
+from stationflow.sources.tables import Tables
 
 
 def daily_run(spark: SparkSession, tables: Tables, day: dt.date, work: str | None = None) -> DataFrame:
     """Run every job for business date ``day``; each stage reads what the previous one wrote.
 
+    The run takes the scrapes up to the morning after ``day`` and loads the readings of the stations then in use.
+    Called again with the same ``work`` folder it extends the tables there, and a repeated day changes nothing.
     Returns the product version the run publishes.
     """
     work = work or scratch_dir(spark, "daily-run")
-    refresh.province_refresh(spark, tables.raw_province, tables.province_names, work=f"{work}/province")
-    refresh.city_refresh(spark, tables.raw_city, tables.city_names, work=f"{work}/city")
+    morning = day + dt.timedelta(days=1)
+    refresh.province_refresh(spark, tables.raw_province, tables.province_names, work=work, up_to=morning)
+    history = refresh.city_refresh(spark, tables.raw_city, tables.city_names, work=work, up_to=morning)
+    stations = history.where("valid_to is null").select("province_code", "city_code").distinct()
     raw_path = f"{work}/raw_weather"
-    ingest.init_raw_table(spark, tables.raw_weather, raw_path)
-    ingest.weather_day_ingest(spark, raw_path, tables.landing_lines, day, work=f"{work}/ingest")
-    raw = storage.read_partitioned(spark, raw_path, SCHEMAS["raw_weather"])
-    return prediction.prediction_run(spark, raw, tables.wind_directions, tables.published_product, day,
-                                     work=f"{work}/prediction")
+    ingest.weather_day_ingest(spark, raw_path, tables.landing_lines, day, work, tables.raw_weather, stations)
+    return prediction.prediction_run(spark, ingest.readings(spark, raw_path, tables.raw_weather),
+                                     tables.wind_directions, tables.published_product, day, work=work)
+
+
+def catch_up_run(spark: SparkSession, tables: Tables, days: list[dt.date], work: str | None = None) -> DataFrame:
+    """Load, roll up, forecast and publish each waiting business date in turn; the daily rows appended.
+
+    A date that the raw table already holds, or has passed, is skipped.
+    """
+    work = work or scratch_dir(spark, "catch-up")
+    raw_path, fact_path = f"{work}/raw_weather", f"{work}/fct_weather_daily"
+    base, directions = tables.raw_weather, tables.wind_directions
+    facts.append_daily_run(spark, ingest.readings(spark, raw_path, base), directions, fact_path)
+    schema = prediction.daily_fact_schema(base, directions)
+    stored = storage.read_partitioned(spark, fact_path, schema)
+    start = 0 if stored is None else stored.select(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    for day in sorted(days):
+        if ingest.weather_day_ingest(spark, raw_path, tables.landing_lines, day, work, base)["loaded"] is None:
+            continue
+        raw = ingest.readings(spark, raw_path, base)
+        facts.append_daily_run(spark, raw, directions, fact_path)
+        prediction.prediction_run(spark, raw, directions, tables.published_product, day, work)
+    fact = storage.read_partitioned(spark, fact_path, schema)
+    fact = spark.createDataFrame([], schema) if fact is None else fact
+    return fact.where(F.col("id") > start).select(*KEYS, *MEASURES)

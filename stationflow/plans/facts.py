@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationflow.operators import daily, incremental
-from stationflow.operators.ids import assign_ids
+from stationflow.operators.ids import assign_ids, unique_ids
+from stationflow.operators.quality import require_same_schema
 from stationflow.session import scratch_dir
 from stationflow.sources import storage
 
@@ -49,8 +50,8 @@ def append_weather_run(spark: SparkSession, raw: DataFrame, path: str, run_at) -
     """One daily run of the 10-minute fact at instant ``run_at``.
 
     Takes the readings loaded at or before ``run_at`` that are dated after the
-    fact's latest date (all of them when the fact is empty), gives them ids
-    after the fact's largest id and appends them partitioned by date.  Rows
+    fact's latest date (all of them when the fact is empty), gives them unique
+    ids above the fact's largest and appends them partitioned by date.  Rows
     are appended as they are: repeats included, nothing cast.  Returns the
     number of rows appended; a rerun of the same run appends nothing.
     """
@@ -59,8 +60,21 @@ def append_weather_run(spark: SparkSession, raw: DataFrame, path: str, run_at) -
     visible = raw.where(F.col("loaded_at") <= F.lit(run_at).cast("timestamp"))
     source = incremental.after_mark(visible, current)
     start = 0 if current is None else (current.select(F.max("id")).first()[0] or 0)
-    rows = assign_ids(source, list(raw.columns), start=start)
-    n = rows.count()
-    if n:
-        storage.append_partitioned(rows.select(*schema.fieldNames()), path)
-    return n
+    if source.isEmpty():
+        return 0
+    storage.append_partitioned(unique_ids(source, start).select(*schema.fieldNames()), path)
+    return storage.read_partitioned(spark, path, schema).where(F.col("id") > start).count()
+
+
+def replace_dates(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Replace the date partitions that ``rows`` hold in the fact at ``path``; new ids follow its largest.
+
+    Dates after the fact's latest are left to its next append, which takes them whole.
+    """
+    start = 0
+    if storage.has_rows(spark, path):
+        fact = spark.read.parquet(path)
+        latest, start = fact.agg(F.max("input_date"), F.coalesce(F.max("id"), F.lit(0))).first()
+        rows = rows.where(F.col("input_date") <= F.lit(latest).cast("date"))
+        require_same_schema(fact.schema, unique_ids(rows))
+    storage.replace_partitions(unique_ids(rows, start), path)

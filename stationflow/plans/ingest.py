@@ -1,7 +1,8 @@
 """Reading ingest jobs: landing files to the raw table, and the repair job for missing days.
 
-The raw table is date-partitioned Parquet.  Loads append new files and never
-rewrite a partition; the repair job replaces exactly the date partitions it
+The raw table is date-partitioned Parquet.  It may stand on a ``base`` table of
+earlier readings, which jobs only read: then it holds just what jobs have
+added.  Loads append new files and never rewrite a partition; the repair job replaces exactly the date partitions it
 fixes (dynamic partition overwrite), after materialising the replacement rows
 so that no plan reads the partitions it overwrites.
 """
@@ -17,10 +18,12 @@ from pyspark.sql import types as T
 
 from stationflow.functions.measures import KEYS
 from stationflow.operators import daily, incremental, quality, reports
+from stationflow.plans import facts
 from stationflow.session import cut_lineage, scratch_dir
 from stationflow.sources import storage
 from stationflow.sources.landing import files_for_date, first_deliveries, parse_lines
-from stationflow.sources.pages import observation_pages, observation_rows
+from stationflow.sources.pages import (PAGE_STATES, extract_failures, observation_pages, observation_rows, page_rank,
+                                       page_station_days)
 from stationflow.sources.tables import READING_COLUMNS, SCHEMAS
 
 RAW_SCHEMA = SCHEMAS["raw_weather"]
@@ -52,26 +55,37 @@ def init_raw_table(spark: SparkSession, raw: DataFrame, path: str) -> None:
     storage.append_partitioned(raw.select(*RAW_SCHEMA.fieldNames()), path)
 
 
+def readings(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
+    """The readings of ``base``, if given, and of the raw table at ``path``."""
+    added = storage.read_partitioned(spark, path, RAW_SCHEMA)
+    if base is None:
+        return added
+    base = base.select(*RAW_SCHEMA.fieldNames())
+    return base if added is None else base.unionByName(added)
+
+
 def append_deliveries(spark: SparkSession, raw: DataFrame, lines: DataFrame, work: str | None = None) -> DataFrame:
-    """Append every landing delivery to a raw table holding ``raw``; rows per date and source file after it."""
+    """Append every landing delivery to a raw table that stands on ``raw``; rows per date and source file after it."""
     work = work or scratch_dir(spark, "append-raw")
     path = f"{work}/raw_weather"
-    init_raw_table(spark, raw, path)
     accepted = load_deliveries(spark, lines, work)
     storage.append_partitioned(as_raw_rows(accepted), path, expected=RAW_SCHEMA)
-    table = storage.read_partitioned(spark, path, RAW_SCHEMA)
+    table = readings(spark, path, raw)
     return table.groupBy("input_date", "source_file").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def weather_day_ingest(spark: SparkSession, raw_path: str, lines: DataFrame, day: dt.date,
-                       work: str | None = None) -> dict:
+                       work: str | None = None, base: DataFrame | None = None,
+                       stations: DataFrame | None = None) -> dict:
     """Daily readings job for business date ``day`` against the raw table at ``raw_path``.
 
+    With ``stations`` (``province_code``, ``city_code``), only their readings load; the others go to
+    ``<work>/unlisted_stations``.
     Returns the guard decision, the loaded rows (empty when the guard skips),
     the not-null check and the freshness report.
     """
     work = work or scratch_dir(spark, "weather-ingest")
-    raw = storage.read_partitioned(spark, raw_path, RAW_SCHEMA)
+    raw = readings(spark, raw_path, base)
     guard = incremental.load_guard(raw, day + dt.timedelta(days=1)).first()
     log.info("load guard: business date %s, latest loaded %s, load=%s",
              guard["business_date"], guard["max_date"], guard["should_load"])
@@ -83,8 +97,12 @@ def weather_day_ingest(spark: SparkSession, raw_path: str, lines: DataFrame, day
     accepted, rejected = parse_lines(todays)
     quarantine(rejected, f"{work}/quarantine")
     accepted = cut_lineage(accepted)
+    if stations is not None:
+        codes = ["province_code", "city_code"]
+        accepted.join(stations, codes, "left_anti").write.mode("append").parquet(f"{work}/unlisted_stations")
+        accepted = accepted.join(stations, codes, "left_semi")
     storage.append_partitioned(as_raw_rows(accepted), raw_path, expected=RAW_SCHEMA)
-    after = storage.read_partitioned(spark, raw_path, RAW_SCHEMA)
+    after = readings(spark, raw_path, base)
     out["not_null"] = quality.enforce(quality.check_not_null(after), warn_only=True).collect()
     as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
     out["freshness"] = incremental.source_freshness(after, as_of).first()
@@ -94,12 +112,11 @@ def weather_day_ingest(spark: SparkSession, raw_path: str, lines: DataFrame, day
     return out
 
 
-def ingest_day(spark: SparkSession, raw: DataFrame, lines: DataFrame, day: dt.date) -> DataFrame:
-    """Run the daily readings job on a raw table initialised from ``raw``; return the loaded rows."""
-    work = scratch_dir(spark, "weather-ingest")
-    path = f"{work}/raw_weather"
-    init_raw_table(spark, raw, path)
-    result = weather_day_ingest(spark, path, lines, day, work)
+def ingest_day(spark: SparkSession, raw: DataFrame, lines: DataFrame, day: dt.date,
+               work: str | None = None) -> DataFrame:
+    """Run the daily readings job on a raw table that stands on ``raw``; return the loaded rows."""
+    work = work or scratch_dir(spark, "weather-ingest")
+    result = weather_day_ingest(spark, f"{work}/raw_weather", lines, day, work, base=raw)
     if result["loaded"] is None:
         return spark.createDataFrame([], as_raw_rows_schema())
     return result["loaded"]
@@ -125,14 +142,15 @@ def backfill_rows(raw: DataFrame, pages: DataFrame, start: dt.date, end: dt.date
 
 
 def backfill(spark: SparkSession, raw_path: str, pages: DataFrame, directions: DataFrame,
-             start: dt.date, end: dt.date, work: str, loaded_at: dt.datetime | None = None) -> dict:
+             start: dt.date, end: dt.date, work: str, loaded_at: dt.datetime | None = None,
+             base: DataFrame | None = None) -> dict:
     """Repair job: load missing station-days from pages, replace their date partitions, rebuild facts.
 
     Reports the planned station-days (missing inside a station's span and in
-    range) whose page is missing or unusable.  The 10-minute and daily facts of
-    the affected dates are rebuilt from the repaired raw table.
+    range) whose page is missing or unusable.  In the 10-minute and daily facts
+    under ``work``, the affected dates are rebuilt from the repaired raw table.
     """
-    raw = storage.read_partitioned(spark, raw_path, RAW_SCHEMA)
+    raw = readings(spark, raw_path, base)
     rows = cut_lineage(backfill_rows(raw, pages, start, end))
     stamp = F.lit(loaded_at or dt.datetime(end.year, end.month, end.day, tzinfo=dt.timezone.utc)).cast("timestamp")
     new = rows.select(*READING_COLUMNS, F.lit("backfill/pages").alias("source_file"), stamp.alias("loaded_at"))
@@ -141,20 +159,78 @@ def backfill(spark: SparkSession, raw_path: str, pages: DataFrame, directions: D
     unusable = plan.join(rows.select(*KEYS).distinct(), KEYS, "left_anti")
     unusable.write.mode("overwrite").parquet(f"{work}/backfill_unusable")
     dates = new.select("input_date").distinct()
-    affected = cut_lineage(raw.join(dates, "input_date", "left_semi").unionByName(new))
-    storage.replace_partitions(affected, raw_path)
-    repaired = storage.read_partitioned(spark, raw_path, RAW_SCHEMA).join(dates, "input_date", "left_semi")
-    repaired = cut_lineage(repaired)
-    storage.replace_partitions(repaired, f"{work}/fct_weather")
-    storage.replace_partitions(daily.weather_daily(repaired, directions), f"{work}/fct_weather_daily")
+    stored = storage.read_partitioned(spark, raw_path, RAW_SCHEMA)
+    if stored is not None:
+        new = cut_lineage(stored.join(dates, "input_date", "left_semi").unionByName(new))
+    if not rows.isEmpty():
+        storage.replace_partitions(new, raw_path)
+        repaired = cut_lineage(readings(spark, raw_path, base).join(dates, "input_date", "left_semi"))
+        facts.replace_dates(spark, repaired, f"{work}/fct_weather")
+        facts.replace_dates(spark, daily.weather_daily(repaired, directions), f"{work}/fct_weather_daily")
     return {"rows": rows, "unusable": f"{work}/backfill_unusable"}
 
 
 def backfill_days(spark: SparkSession, raw: DataFrame, pages: DataFrame, directions: DataFrame,
-                  start: dt.date, end: dt.date) -> DataFrame:
-    """Run the repair job on a raw table initialised from ``raw``; return the loaded readings."""
-    work = scratch_dir(spark, "backfill")
-    path = f"{work}/raw_weather"
-    init_raw_table(spark, raw, path)
-    return backfill(spark, path, pages, directions, start, end, work)["rows"]
+                  start: dt.date, end: dt.date, work: str | None = None) -> DataFrame:
+    """Run the repair job on a raw table that stands on ``raw``; return the loaded readings.
+
+    In a lasting ``work`` folder the daily fact is first extended to ``end``, so that the repair finds every date.
+    """
+    if work:
+        facts.append_daily_run(spark, readings(spark, f"{work}/raw_weather", raw), directions,
+                               f"{work}/fct_weather_daily", up_to=end)
+        facts.append_weather_run(spark, readings(spark, f"{work}/raw_weather", raw), f"{work}/fct_weather",
+                                 dt.datetime.combine(end + dt.timedelta(days=1), dt.time(4), tzinfo=dt.timezone.utc))
+    work = work or scratch_dir(spark, "backfill")
+    return backfill(spark, f"{work}/raw_weather", pages, directions, start, end, work, base=raw)["rows"]
 
+
+
+def scrape_ingest(spark: SparkSession, pages: DataFrame, work: str | None = None) -> DataFrame:
+    """Write the readings of fetched pages as one landing file per date and load them from there; the rows appended.
+
+    Pages without readings are listed in ``<work>/page_failures``.
+    """
+    work = work or scratch_dir(spark, "scrape-ingest")
+    extract_failures(pages).write.mode("append").parquet(f"{work}/page_failures")
+    rows = observation_rows(observation_pages(pages)).select(*READING_COLUMNS)
+    schema = T.StructType([f for f in RAW_SCHEMA.fields if f.name in READING_COLUMNS])
+    landing = f"{work}/landing"
+    if rows.isEmpty():
+        return spark.createDataFrame([], as_raw_rows_schema()).withColumnRenamed("file_name", "source_file")
+    folder = storage.export_daily_csv(rows, landing, "weather")
+    # Only the line feed ends a line, so that other breaks inside a text survive.
+    loaded = storage.read_csv(spark, folder, schema, lineSep="\n").select(
+        "*", F.concat(F.lit("weather/"), F.col("_metadata.file_name")).alias("source_file"))
+    storage.append_partitioned(loaded.withColumn("loaded_at", F.current_timestamp()), f"{work}/raw_weather", RAW_SCHEMA)
+    return loaded
+
+
+def repair_faulty_days(spark: SparkSession, raw: DataFrame, faulty: DataFrame, refetched: DataFrame,
+                       directions: DataFrame, work: str | None = None) -> DataFrame:
+    """Replace station-days reported as faulty by the readings of their latest usable page.
+
+    Returns the readings of all reported station-days afterwards.  The dates concerned are rebuilt in a raw
+    table of whole dates and in both facts under ``work``; reported station-days without a usable page are listed in ``<work>/unrepaired``.
+    """
+    work = work or scratch_dir(spark, "repair")
+    reported = faulty.select(*KEYS).distinct()
+    usable = page_station_days(refetched, page_rank().alias("rank"), "html").where(F.col("rank") == PAGE_STATES.index("usable"))
+    latest = usable.groupBy(*KEYS).agg(F.max(F.struct("fetched_at", "page_id")).alias("page")).select("page.page_id")
+    chosen = usable.join(latest, "page_id", "left_semi").join(reported, KEYS, "left_semi")
+    fetched = chosen.select(*KEYS, "fetched_at")
+    new = cut_lineage(observation_rows(chosen).join(fetched, KEYS)
+                      .select(*READING_COLUMNS, F.lit("refetched/pages").alias("source_file"), F.col("fetched_at").alias("loaded_at")))
+    repaired = new.select(*KEYS).distinct()
+    reported.join(repaired, KEYS, "left_anti").write.mode("overwrite").parquet(f"{work}/unrepaired")
+    # The dates reported, a few calendar days: literals prune the scan.
+    dates = [r[0] for r in reported.select("input_date").distinct().collect()]
+    path = f"{work}/raw_weather"
+    kept = raw.where(F.col("input_date").isin(dates)).join(repaired, KEYS, "left_anti")
+    rebuilt = cut_lineage(kept.select(*RAW_SCHEMA.fieldNames()).unionByName(new))
+    storage.replace_partitions(rebuilt, path)
+    facts.replace_dates(spark, rebuilt, f"{work}/fct_weather")
+    facts.replace_dates(spark, daily.weather_daily(rebuilt, directions), f"{work}/fct_weather_daily")
+    table = storage.read_partitioned(spark, path, RAW_SCHEMA).where(F.col("input_date").isin(dates))
+    return (table.join(reported, KEYS, "left_semi").join(repaired.withColumn("repaired", F.lit(True)), KEYS, "left")
+            .select(*READING_COLUMNS, F.coalesce("repaired", F.lit(False)).alias("repaired")))

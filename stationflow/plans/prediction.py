@@ -7,11 +7,13 @@ writes a new version, so the product a run reads is never the one it writes.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stationflow.functions.measures import MEASURES
 from stationflow.operators import daily, forecast
 from stationflow.plans.facts import append_daily_run
 from stationflow.session import cut_lineage, scratch_dir
@@ -97,5 +99,29 @@ def backtest_report(spark: SparkSession, raw: DataFrame, start: dt.date, end: dt
     return forecast.backtest_errors(forecast.backtest(means, dates))
 
 
+def tune_forecast(spark: SparkSession, raw: DataFrame, split: dt.date, trees: list[int], depths: list[int]) -> DataFrame:
+    """Error of each forest size on days after ``split``, learnt from the days up to it; the best one is chosen.
+
+    Ties go to fewer trees, then to the smaller depth.  Without examples on either side there is no error.
+    """
+    late = F.date_add("input_date", F.col("h")) > F.lit(split).cast("date")
+    after_split = F.col("input_date") > F.lit(split).cast("date")
+    examples = cut_lineage(forecast.training_rows(forecast.daily_means(raw)).where(~late | after_split))
+    train, test = examples.where(~late), examples.where(after_split)
+    known = train.agg(F.count(F.lit(1)).alias("n"), *[F.count(f"f_{m}").alias(m) for m in MEASURES]).first()
+    usable, n_test = [f"f_{m}" for m in MEASURES if known[m]], test.count()
+    rows = []
+    for n, depth in product(trees, depths):
+        error = None
+        if known["n"] and n_test:
+            model = forecast.fit(train, usable, n, depth, forecast.SEED)
+            error = model.transform(test.withColumn("h", F.col("h").cast("double"))) \
+                .agg(F.avg(F.abs(F.col("prediction") - F.col("label")))).first()[0]
+        rows.append((n, depth, known["n"], n_test, error))
+    best = min(rows, key=lambda r: (r[4] is None, r[4] or 0.0, r[0], r[1]))
+    return spark.createDataFrame([(*r, r is best) for r in rows],
+                                 "trees int, max_depth int, train_rows long, test_rows long, mae double, chosen boolean")
+
+
 # Version tag written with every forecast run.
 MODEL_VERSION = f"rf-{forecast.NUM_TREES}x{forecast.MAX_DEPTH}"

@@ -5,12 +5,13 @@ Per scrape (oldest first, run time = scrape date 00:00 UTC):
 1. write the scrape as ``<entity>/<entity>-YYYYMMDD.csv`` (header, quoted fields);
 2. load that file and replace the raw table with it, new version written
    before the old one stops being current; an empty scrape is refused;
-3. clean it (stations: placeholder codes and identical rows removed) and
+3. clean the scrape (stations: placeholder codes and identical rows removed) and
    reject keys whose rows disagree to a side table;
 4. publish the dimension as a temporary view;
 5. apply the scrape to the type-2 history and write the history as a new version.
 
-The number of runs is the number of scrapes, a schedule-sized loop; every
+Applied scrapes are listed in a small table, so a later call on the same folder
+takes only new ones.  The number of runs is the number of scrapes, a schedule-sized loop; every
 step inside a run is a distributed job.
 """
 
@@ -68,14 +69,21 @@ def _land_and_load(spark: SparkSession, scrape: DataFrame, work: str, entity: st
 
 def refresh_dimension(spark: SparkSession, scrapes: DataFrame, entity: str, key: str, tracked: list[str],
                       english: DataFrame, english_col: str, clean=None,
-                      work: str | None = None) -> dict[str, str]:
-    """Run the refresh job for every scrape and return the paths of the tables it keeps."""
+                      work: str | None = None, up_to: dt.date | None = None) -> dict[str, str]:
+    """Run the refresh job for every new scrape (up to a date, if given) and return the paths of the tables it keeps."""
     work = work or scratch_dir(spark, f"{entity}-refresh")
     paths = {"history": f"{work}/history_{entity}", "rejects": f"{work}/rejects_{entity}",
-             "raw": f"{work}/raw_{entity}", "landing": f"{work}/landing"}
+             "raw": f"{work}/raw_{entity}", "landing": f"{work}/landing", "runs": f"{work}/runs_{entity}"}
+    if up_to is not None:
+        scrapes = scrapes.where(F.col("scraped_on") <= F.lit(up_to).cast("date"))
+    if storage.exists(spark, paths["runs"]):
+        done = spark.read.parquet(paths["runs"]).agg(F.max("scraped_on")).first()[0]
+        scrapes = scrapes.where(F.col("scraped_on") > F.lit(done).cast("date"))
     for day in scrape_dates(scrapes):
-        raw = _land_and_load(spark, scrapes.where(F.col("scraped_on") == F.lit(day)), work, entity, day)
-        source = raw.select(key, *tracked)
+        scrape = scrapes.where(F.col("scraped_on") == F.lit(day))
+        _land_and_load(spark, scrape, work, entity, day)
+        # The scrape itself, since empty text reads back from CSV as NULL.
+        source = scrape.select(key, *tracked)
         if clean is not None:
             source = clean(source)
         source = source.distinct()
@@ -87,26 +95,34 @@ def refresh_dimension(spark: SparkSession, scrapes: DataFrame, entity: str, key:
         storage.materialize(source, "view", name=f"dim_{entity}")
         stored = storage.read_current(spark, paths["history"])
         new = history.apply_scrape(stored, source, day, key, tracked, [english_col], skip_keys=conflicts)
-        storage.write_version(new, paths["history"])
+        storage.write_version(new, paths["history"], allow_empty=True)
+        spark.createDataFrame([(day,)], "scraped_on date").write.mode("append").parquet(paths["runs"])
     return paths
 
 
+def write_rejects(spark: SparkSession, rejects: DataFrame, path: str | None = None) -> DataFrame:
+    """Write rejected codes to a side table partitioned by scrape and read it back."""
+    path = path or f"{scratch_dir(spark, 'rejects')}/city_rejects"
+    storage.replace_partitions(rejects, path, "scraped_on")
+    return storage.read_partitioned(spark, path, rejects.schema)
+
+
 def province_refresh(spark: SparkSession, provinces: DataFrame, names: DataFrame,
-                     work: str | None = None) -> DataFrame:
+                     work: str | None = None, up_to: dt.date | None = None) -> DataFrame:
     """Province list job over every scrape; returns the province history."""
     en = dimensions.english_names(names, "province_code", "province_name", "province_en")
     paths = refresh_dimension(spark, provinces, "province", "province_code", ["province_name", "url"],
-                              en, "province_en", work=work)
+                              en, "province_en", work=work, up_to=up_to)
     return storage.read_current(spark, paths["history"]).select(
         "id", "province_code", "province_name", "province_en", "url", *history.HISTORY_COLUMNS)
 
 
 def city_refresh(spark: SparkSession, cities: DataFrame, names: DataFrame,
-                 work: str | None = None) -> DataFrame:
+                 work: str | None = None, up_to: dt.date | None = None) -> DataFrame:
     """Station list job over every scrape; returns the station history."""
     en = dimensions.english_names(names, "city_code", "city_name", "city_en")
     paths = refresh_dimension(spark, cities, "city", "city_code", ["city_name", "province_code", "url"],
-                              en, "city_en", clean=dimensions.filter_sentinel_cities, work=work)
+                              en, "city_en", clean=dimensions.filter_sentinel_cities, work=work, up_to=up_to)
     return storage.read_current(spark, paths["history"]).select(
         "id", "city_code", "city_name", "city_en", "province_code", "url", *history.HISTORY_COLUMNS)
 

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a fresh local folder only if unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not root:
         root = tempfile.mkdtemp(prefix="stationflow-")
         spark.conf.set("spark.checkpoint.dir", root)

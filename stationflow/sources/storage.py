@@ -16,6 +16,7 @@ and never rewrites existing partitions.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a partitioned table holds any partition; an append of no rows leaves a folder without one."""
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p)) and any("=" in st.getPath().getName() for st in fs.listStatus(p))
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the versions under ``root`` that hold a ``_SUCCESS`` marker."""
     fs, p, jvm = _fs(spark, root)
@@ -104,17 +111,22 @@ def materialize(df: DataFrame, kind: str, name: str | None = None, root: str | N
     raise ValueError(f"unknown materialization {kind!r}")
 
 
+def clustered(df: DataFrame, partition: str) -> DataFrame:
+    """``df`` with the rows of a date together, so that few files are written; adaptive execution splits large dates."""
+    return df.hint("rebalance", partition)
+
+
 def append_partitioned(df: DataFrame, path: str, expected: T.StructType | None = None,
                        partition: str = "input_date") -> None:
     """Append ``df`` to a date-partitioned Parquet table, refusing columns other than those in the table's files.
 
     ``expected`` is compared as well if given.  Existing partitions are never rewritten: the append adds files only.
     """
-    if exists(df.sparkSession, path):
+    if has_rows(df.sparkSession, path):
         require_same_schema(df.sparkSession.read.parquet(path).schema, df)
     if expected is not None:
         require_same_schema(expected, df)
-    df.write.mode("append").partitionBy(partition).parquet(path)
+    clustered(df, partition).write.mode("append").partitionBy(partition).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -126,7 +138,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 def replace_partitions(df: DataFrame, path: str, partition: str = "input_date") -> None:
     """Replace only the date partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 
@@ -140,15 +152,55 @@ def dated_csv_path(root: str, entity: str, day: dt.date) -> str:
 
 
 def export_dated_csv(df: DataFrame, root: str, entity: str, day: dt.date) -> str:
-    """Write ``df`` as ``<root>/<entity>/<entity>-YYYYMMDD.csv`` (a CSV folder with a header) and return it."""
+    """Write ``df`` as the file ``<root>/<entity>/<entity>-YYYYMMDD.csv`` and return its path.
+
+    One task writes the file: a scrape lists provinces or stations, a few thousand rows at most.
+    """
     path = dated_csv_path(root, entity, day)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    parts = f"{path}-{uuid.uuid4().hex[:12]}"
+    df.coalesce(1).write.options(**CSV_OPTIONS).csv(parts)
+    _publish_part(df.sparkSession, parts, path)
+    _fs(df.sparkSession, parts)[0].delete(_fs(df.sparkSession, parts)[1], True)
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV with a header, quotes honoured, by the declared schema; a malformed line fails the read."""
-    return spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path)
+def _publish_part(spark: SparkSession, folder: str, path: str) -> None:
+    """Move the only part file in ``folder`` to ``path``; a file already there gets the new contents."""
+    fs, source, jvm = _fs(spark, folder)
+    part, = [st.getPath() for st in fs.listStatus(source) if st.getPath().getName().startswith("part-")]
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs.mkdirs(target.getParent())
+    if fs.exists(target):
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, part, fs, target, True, True, conf)
+    else:
+        fs.rename(part, target)
+
+
+def export_daily_csv(df: DataFrame, root: str, entity: str, date: str = "input_date") -> str:
+    """Write ``df`` as one file ``<root>/<entity>/<entity>-YYYYMMDD.csv`` per date; return the folder of these files.
+
+    One task writes a date's file, which holds at most 144 readings of each station.
+    """
+    spark = df.sparkSession
+    parts = f"{root.rstrip('/')}/{entity}-{uuid.uuid4().hex[:12]}"
+    (df.withColumn("day", F.coalesce(file_date(date), F.lit("undated"))).repartition("day")
+     .write.options(**CSV_OPTIONS).partitionBy("day").csv(parts))
+    fs, folder, _ = _fs(spark, parts)
+    for st in fs.listStatus(folder):
+        if st.isDirectory():
+            day = st.getPath().getName().split("=", 1)[1]
+            _publish_part(spark, st.getPath().toString(), f"{root.rstrip('/')}/{entity}/{entity}-{day}.csv")
+    fs.delete(folder, True)
+    return f"{root.rstrip('/')}/{entity}"
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
+    """Read CSV with a header, quotes and line breaks in quotes honoured, by the declared schema.
+
+    A malformed line fails the read.
+    """
+    return spark.read.options(**CSV_OPTIONS, multiLine="true", **options).option("mode", "FAILFAST").schema(schema).csv(path)
 
 
 def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

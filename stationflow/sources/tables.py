@@ -32,6 +32,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "raw_province": _schema(("scraped_on", D), ("province_code", S), ("province_name", S), ("url", S)),
     "raw_city": _schema(("scraped_on", D), ("city_code", S), ("city_name", S),
                         ("province_code", S), ("url", S)),
+    "pending_city_scrapes": _schema(("scraped_on", D), ("city_code", S), ("city_name", S),
+                                    ("province_code", S), ("url", S)),
+    "faulty_days": _schema(("report_id", L), ("province_code", S), ("city_code", S), ("input_date", D),
+                           ("reason", S), ("reported_at", TS)),
+    "refetched_pages": _schema(("page_id", L), ("url", S), ("fetched_at", TS), ("http_status", I), ("html", S)),
     "province_names": _schema(("province_name", S), ("province_code", S)),
     "city_names": _schema(("city_code", S), ("city_name", S)),
     "wind_directions": _schema(("id", I), ("direction_en", S), ("direction_ja", S), ("degrees", S)),

@@ -14,9 +14,10 @@ jobs recompute only the dates (or hours) a batch touches, from the logs.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -47,6 +48,11 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType, before: int |
     return df.where(F.col("batch_id") < before) if before is not None else df
 
 
+def dates_in(batch: DataFrame, column: str | Column = "input_date") -> list[dt.date]:
+    """The dates a batch holds, a few calendar days.  As literals in a filter they prune partitions."""
+    return [r[0] for r in batch.select(column).distinct().collect() if r[0] is not None]
+
+
 def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
           name: str | None = None, every: str | None = None) -> StreamingQuery:
     """Start a ``foreachBatch`` query with a checkpoint.

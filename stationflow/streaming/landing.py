@@ -38,7 +38,7 @@ class LandingIngestStream(core.StreamJob):
         loaded = core.read_log(self.spark, self.files, FILES_SCHEMA, before=batch_id).select("file_name")
         fresh = firsts.join(loaded, "file_name", "left_anti")
         core.write_batch(fresh, self.files, batch_id)
-        lines = batch.join(F.broadcast(fresh), ["file_name", "arrived_at"], "left_semi")
+        lines = batch.join(fresh, ["file_name", "arrived_at"], "left_semi")
         accepted, rejected = parse_lines(lines)
         core.write_batch(rejected, self.quarantine, batch_id)
         rows = accepted.select(*READING_COLUMNS, "file_name",

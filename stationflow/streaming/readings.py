@@ -8,6 +8,8 @@ Readings arrive as files of the raw table, in load order.  Each job is a
   station-day, row counts per station-day, province and direction label), then
   recomputes the fact for just the dates the batch touched, from those logs,
   and replaces those date partitions.  Late rows therefore update their day.
+  Each partition also holds one row without a station, so that a date whose
+  last station-day disappears is replaced too.
 * :class:`DedupStream` passes each reading on once: a batch keeps, per reading
   key, its earliest copy, drops keys already passed on for that date, and
   appends the rest.
@@ -21,6 +23,8 @@ Readings arrive as files of the raw table, in load order.  Each job is a
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,14 +80,12 @@ class DailyRollupStream(core.StreamJob):
                   .agg(F.count(F.lit(1)).alias("c")))
         core.write_batch(sums.select(*self.sum_schema.fieldNames()), self.sums, batch_id, ("input_date",))
         core.write_batch(labels.select(*self.label_schema.fieldNames()), self.labels, batch_id, ("input_date",))
-        dates = batch.select("input_date").where(F.col("input_date").isNotNull()).distinct()
-        self._refresh(dates, batch_id)
-
-    def _refresh(self, dates: DataFrame, batch_id: int) -> None:
-        s = core.read_log(self.spark, self.sums, self.sum_schema).where(F.col("batch_id") <= batch_id) \
-            .join(F.broadcast(dates), "input_date", "left_semi")
-        lab = core.read_log(self.spark, self.labels, self.label_schema).where(F.col("batch_id") <= batch_id) \
-            .join(F.broadcast(dates), "input_date", "left_semi")
+        self._refresh(core.dates_in(batch), batch_id)
+
+    def _refresh(self, dates: list[dt.date], batch_id: int) -> None:
+        touched = (F.col("batch_id") <= batch_id) & F.col("input_date").isin(dates)
+        s = core.read_log(self.spark, self.sums, self.sum_schema).where(touched)
+        lab = core.read_log(self.spark, self.labels, self.label_schema).where(touched)
         totals = s.groupBy(*KEYS).agg(*[F.sum(f"__s_{m}").alias(f"__s_{m}") for m in MEASURES],
                                       *[F.sum(f"__n_{m}").alias(f"__n_{m}") for m in MEASURES])
         means = totals.select(*KEYS, *[round_half_away(f"__s_{m}", f"__n_{m}").alias(m) for m in MEASURES])
@@ -99,11 +101,12 @@ class DailyRollupStream(core.StreamJob):
         both = daily.translate(both, "label_avg", self.directions, "wind_direction_avg")
         both = daily.translate(both, "label_max", self.directions, "wind_direction_max")
         fact = means.join(both, KEYS, "inner").select(*KEYS, *MEASURES, "wind_direction_avg", "wind_direction_max")
-        storage.replace_partitions(fact, self.out)
+        every_date = self.spark.createDataFrame([(d,) for d in dates], "input_date date")
+        storage.replace_partitions(fact.unionByName(every_date, allowMissingColumns=True), self.out)
 
     def result(self) -> DataFrame:
         schema = daily.weather_daily(self.spark.createDataFrame([], _raw_schema()), self.directions).schema
-        return storage.read_partitioned(self.spark, self.out, schema)
+        return storage.read_partitioned(self.spark, self.out, schema).where(F.col("city_code").isNotNull())
 
 
 def _raw_schema() -> T.StructType:
@@ -125,9 +128,8 @@ class DedupStream(core.StreamJob):
         # Earliest load first; copies loaded together are ordered by their values so the pick is repeatable.
         first = (batch.groupBy(*READING_KEY)
                  .agg(F.min(F.struct("loaded_at", *rest)).alias("r")).select(*[f"r.{c}" for c in cols]))
-        dates = first.select("input_date").distinct()
-        seen = (core.read_log(self.spark, self.out, self.schema, before=batch_id)
-                .join(F.broadcast(dates), "input_date", "left_semi").select(*READING_KEY))
+        touched = F.col("input_date").isin(core.dates_in(batch)) | F.col("input_date").isNull()
+        seen = core.read_log(self.spark, self.out, self.schema, before=batch_id).where(touched).select(*READING_KEY)
         new = first.join(seen, _null_safe_on(first, seen, READING_KEY), "left_anti")
         core.write_batch(new.select(*cols), self.out, batch_id, ("input_date",))
 
@@ -219,9 +221,9 @@ class ProvinceCountsStream(core.StreamJob):
                 .agg(F.count(F.lit(1)).alias("n")))
         core.write_batch(part.withColumn("hour_date", utc_date("window_start")), self.log, batch_id,
                          ("hour_date",))
-        days = part.select(utc_date("window_start").alias("hour_date")).distinct()
+        days = core.dates_in(batch, utc_date("loaded_at"))
         log = (core.read_log(self.spark, self.log, self.LOG_SCHEMA)
-               .where(F.col("batch_id") <= batch_id).join(F.broadcast(days), "hour_date", "left_semi"))
+               .where((F.col("batch_id") <= batch_id) & F.col("hour_date").isin(days)))
         counts = (log.groupBy("hour_date", "window_start", "province_code")
                   .agg(F.sum("n").alias("readings"), F.countDistinct("city_code").alias("stations")))
         storage.replace_partitions(counts, self.out, "hour_date")

@@ -35,7 +35,6 @@ CASES = {
     "load_guard": (jobs.load_guard, incremental_sql.LOAD_GUARD_SQL),
     "business_date": (jobs.business_date, incremental_sql.BUSINESS_DATE_SQL),
     "assign_ids": (jobs.assign_ids, incremental_sql.ASSIGN_IDS_SQL),
-    "fct_weather_incremental": (jobs.fct_weather_incremental, incremental_sql.FCT_WEATHER_INCREMENTAL_SQL),
     "late_readings": (jobs.late_readings, incremental_sql.LATE_READINGS_SQL),
     "check_not_null": (jobs.check_not_null, incremental_sql.CHECK_NOT_NULL_SQL),
     "source_freshness": (jobs.source_freshness, incremental_sql.SOURCE_FRESHNESS_SQL),
@@ -62,6 +61,12 @@ CASES = {
 }
 
 
+def test_ten_minute_fact_matches_reference_sql_with_unique_ids(spark, tables_dir):
+    fact = jobs.fct_weather_incremental(spark, tables_dir)
+    assert rows_of(fact.drop("id")) == sql_rows(tables_dir, incremental_sql.FCT_WEATHER_INCREMENTAL_SQL)
+    assert fact.select("id").distinct().count() == fact.where("id is not null").count() == fact.count()
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, tables_dir, name):
     fn, sql = CASES[name]

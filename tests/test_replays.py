@@ -53,7 +53,7 @@ def test_ten_minute_fact_replay_equals_daily_runs(spark, small_dir):
     assert append_weather_run(spark, raw, path, last) == 0
     fact = spark.read.parquet(path)
     ids = [r[0] for r in fact.select("id").collect()]
-    assert sorted(ids) == list(range(1, len(ids) + 1))
+    assert len(set(ids)) == len(ids) > 0 < min(ids)
     replay = incremental.fct_weather_replay(raw).drop("run_date", "mark")
     assert rows_of(fact.select(*raw.columns)) == rows_of(replay.select(*raw.columns))
 
