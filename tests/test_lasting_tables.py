@@ -67,14 +67,14 @@ def test_station_refresh_keeps_exact_text_and_takes_a_list_without_stations(spar
 
 def test_a_late_row_can_empty_a_streamed_date(spark, small_dir):
     raw = read_table(spark, small_dir, "raw_weather")
-    row = raw.where("city_code is not null and province_code is not null and wind_direction_avg is not null").limit(1)
+    row = raw.where("city_code is not null and province_code is not null and wind_direction_max is not null").limit(1)
     day = row.select(*[F.lit("44").alias(c) if c == "province_code" else F.col(c) for c in raw.columns])
-    # Two readings of the same station from another province, made up: they win the direction, and differ between the kinds.
+    # Two readings of the same station from another province, made up: they win the mean-wind direction but not that of gusts.
     late = [day.withColumn("province_code", F.lit("10")).withColumn("wind_direction_avg", F.lit(label)) for label in ("x", "x")]
     stream = DailyRollupStream(spark, read_table(spark, small_dir, "wind_directions"), scratch_dir(spark, "empty-date-test"))
     stream.handle(day, 0)
     assert stream.result().count() == 1
-    both = late[0].unionByName(late[1]).withColumn("wind_direction_max", F.monotonically_increasing_id().cast("string"))
+    both = late[0].unionByName(late[1]).withColumn("wind_direction_max", F.concat(F.lit("\uffee"), F.monotonically_increasing_id().cast("string")))
     stream.handle(both, 1)
     want = daily.weather_daily(day.unionByName(both), read_table(spark, small_dir, "wind_directions"))
     assert rows_of(stream.result()) == rows_of(want.select(*stream.result().columns))
