@@ -25,10 +25,14 @@ _assign = re.compile(
 _access = re.compile(r"AKIA[A-Z0-9]{16,}")
 _hex = re.compile(r"[0-9a-f]{24,}")
 
-#: Words that announce a credential, and the strings of 16 or more characters up to 24 characters after one.
+#: Strings of 16 or more characters that may be keys.  An equals sign can end one, but else separates it from a name.
+_candidate = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}", re.ASCII)
+#: Words that announce a credential up to 24 characters later, whatever stands between them on the line.
 _sensitive = re.compile(
-    r"(?:auth|bearer|credential|private|signature|passphrase|pwd|access.?key|client.?key|cookie|session.?id|salt)"
-    r"[^\n]{0,24}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{16,})", re.IGNORECASE | re.ASCII)
+    r"(?:auth|bearer|credential|private|signature|passphrase|pwd|access.?key|client.?key|cookie|session.?id|salt"
+    r"|secret|password|passwd|token|api.?key)[^\n]{0,24}\Z", re.IGNORECASE | re.ASCII)
+#: Characters before a candidate in which such a word is looked for: 24 and the longest word.
+_BEFORE = 24 + len("client key")
 #: Characters of text before and after a candidate that the compressor sees first.
 SURROUNDING = 400
 #: A candidate is reported if it adds at least this many bytes for each of its characters.
@@ -54,8 +58,10 @@ def find(text: str, compressor: zstandard.ZstdCompressor) -> list[dict]:
     found += [(m.start(), 1, ACCESS, m.end()) for m in _access.finditer(text)]
     found += [(m.start(), 2, HEX, m.end()) for m in _hex.finditer(text)]
     known = [(x[0], x[3]) for x in found]
-    for m in _sensitive.finditer(text):
-        start, end = m.span(1)
+    for m in _candidate.finditer(text):
+        start, end = m.span()
+        if not _sensitive.search(text, max(0, start - _BEFORE), start):
+            continue
         if not any(start < b and a < end for a, b in known) and novelty(text, start, end, compressor) >= LEAST_NOVELTY:
             found.append((start, 3, NOVEL, end))
     return [{"kind": kind, "start": start, "end": end} for start, _, kind, end in sorted(found)]
