@@ -2,7 +2,8 @@
 
 Documents are read as overlapping passages of benchmark words, weighted by TF-IDF.  A randomised singular value
 decomposition over all passages gives a latent space; there, passages close to a benchmark item are candidates.  A
-candidate counts if it shares a long enough common subsequence of words with the item, and with the item's answer.
+candidate counts if it shares a long enough common subsequence of words with the item.  Where that is not made of whole
+stretches of the item, as in a paraphrase, it must also share one with the item's answer.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ LEAST_COSINE = 0.4
 LEAST_COMMON, LEAST_ANSWER = 0.6, 0.5
 #: An item's answer: its last words.
 ANSWER_WORDS = 6
+#: Words in a row that an item and a document share word for word, not by chance.
+STRETCH = 8
 
 _TABLE_BITS = 20
 
@@ -167,6 +170,18 @@ def common(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
+def verbatim(text: np.ndarray, room: np.ndarray) -> int:
+    """Words of ``text`` in stretches of ``STRETCH`` or more that ``room`` holds word for word."""
+    if min(len(text), len(room)) < STRETCH:
+        return 0
+    held = set(map(bytes, np.lib.stride_tricks.sliding_window_view(room, STRETCH)))
+    covered = np.zeros(len(text), bool)
+    for i, stretch in enumerate(np.lib.stride_tricks.sliding_window_view(text, STRETCH)):
+        if bytes(stretch) in held:
+            covered[i:i + STRETCH] = True
+    return int(covered.sum())
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents: ``doc_id``, ``item_id``, ``cosine``, and ``common``, the share of the item's words.
 
@@ -222,7 +237,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 share = common(text, room) / len(text)
                 if share >= LEAST_COMMON and share > best.get(key, (0, 0))[1]:
                     answer = text[-ANSWER_WORDS:]
-                    if common(answer, room) >= LEAST_ANSWER * len(answer):
+                    if common(answer, room) >= LEAST_ANSWER * len(answer) or verbatim(text, room) >= LEAST_COMMON * len(text):
                         best[key] = float(cosines[row, item]), share
         yield from ((owner, item, *how) for (owner, item), how in sorted(best.items()))
 
