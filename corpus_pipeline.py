@@ -22,16 +22,28 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 
+def named(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``document``: its id or, for a row without one, a number from its text above all usual ids."""
+    own = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    return docs.withColumn("document", F.coalesce(F.col("doc_id").cast("long"), own))
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: that with the lowest id."""
-    kept = minhash_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of each group that shares 80 percent of its shingles: that with the lowest id.
+
+    Rows that repeat a ``doc_id`` are one document.  A row without ``doc_id`` is kept if no other document is like it.
+    """
+    every = named(docs)
+    found = minhash_duplicates.near_duplicates(every.select(F.col("document").alias("doc_id"), "text"), percent=80)
+    kept = found.where("kept").select(F.col("doc_id").alias("document")).distinct()
+    return every.join(kept, "document", "left_semi").dropDuplicates(["document"]).select(docs.columns)
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the ``benchmark`` table."""
-    leaks = contamination.contaminated(docs, table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    every = named(docs)
+    leaks = contamination.contaminated(every.select(F.col("document").alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
+    return every.join(leaks.select(F.col("doc_id").alias("document")), "document", "left_anti").select(docs.columns)
 
 
 def no_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

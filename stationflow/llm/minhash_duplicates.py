@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from stationflow.llm.graph import blocks, connected_components, in_blocks, labels, stored
 from stationflow.llm.words import distinct, mixed, shingles, slices, words
 
-#: 28 bands of 7 MinHash values miss a pair of similarity 0.85 with probability 2e-5.
-BANDS, BAND_ROWS = 28, 7
+#: Bands are chosen to miss a pair of the wanted similarity with this probability at most: 28 bands of 7 for 0.85.
+MISSED = 2.1e-5
+#: Most MinHash values of a band, and of a document.
+BAND_ROWS, MOST_HASHES = 7, 256
 #: Bits of an odd sketch; a multiple of 64.
 SKETCH_BITS = 1024
 #: Documents of one group that a task compares with as many others at once.
@@ -27,14 +29,23 @@ BLOCK_DOCS = 1500
 #: Set elements that are looked up at once when pairs are checked.
 LOOKUP = 2_000_000
 
-_factors = np.random.default_rng(7).integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_factors = np.random.default_rng(7).integers(1, 2**63, MOST_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def minhashes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One row per document with at least one shingle, one column per hash function."""
+def bands_for(percent: int) -> tuple[int, int]:
+    """Number of bands and MinHash values in each: the most selective bands that rarely miss a pair this similar."""
+    for rows in range(BAND_ROWS, 0, -1):
+        bands = int(np.ceil(np.log(MISSED) / np.log1p(-min(percent / 100, 0.999) ** rows)))
+        if bands * rows <= MOST_HASHES:
+            return bands, rows
+    raise ValueError(f"a similarity of {percent} percent is too low to find pairs by bands")
+
+
+def minhashes(values: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
+    """One row per document with at least one shingle, one column for each of ``count`` hash functions."""
     starts = bounds[:-1][np.diff(bounds) > 0]
-    out = np.empty((len(starts), len(_factors)), np.uint64)
-    for k, factor in enumerate(_factors if len(starts) else []):
+    out = np.empty((len(starts), count), np.uint64)
+    for k, factor in enumerate(_factors[:count] if len(starts) else []):
         out[:, k] = np.minimum.reduceat(values * factor, starts)
     return out
 
@@ -47,15 +58,15 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8).reshape(n, SKETCH_BITS), axis=1).view(np.uint64)
 
 
-def most_differing_bits(similarity: float) -> int:
-    """Bits in which two odd sketches may differ so that a pair of this similarity is missed once in 30,000."""
-    k = len(_factors)
+def most_differing_bits(similarity: float, k: int) -> int:
+    """Bits in which two odd sketches of ``k`` samples may differ so that a pair of this similarity is missed once in 30,000."""
     low = similarity - 4 * (similarity * (1 - similarity) / k) ** 0.5
     return int(np.ceil(SKETCH_BITS / 2 * (1 - np.exp(-4 * k * (1 - low) / SKETCH_BITS))))
 
 
-def signatures(docs: DataFrame, size: int) -> DataFrame:
+def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, a 128-bit identity of the shingle set (``set_a``, ``set_b``) and its ``bands``."""
+    count, band_rows = bands_for(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,15 +75,15 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 n = np.diff(bounds)
                 full = n > 0
                 ids = np.zeros((2, len(n)), np.uint64)
-                bands = np.zeros((int(full.sum()), BANDS), np.uint64)
+                bands = np.zeros((int(full.sum()), count), np.uint64)
                 if len(bands):
                     starts = bounds[:-1][full]
                     ids[0, full] = np.add.reduceat(mixed(values ^ np.uint64(11)), starts)
                     ids[1, full] = np.add.reduceat(mixed(values ^ np.uint64(1 << 40)), starts)
-                    rows = minhashes(values, bounds).reshape(len(bands), BANDS, BAND_ROWS)
-                    for k in range(BAND_ROWS):
-                        bands = mixed(bands + rows[:, :, k] + np.arange(BANDS, dtype=np.uint64))
-                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(full * BANDS)].astype(np.int32)),
+                    rows = minhashes(values, bounds, count * band_rows).reshape(len(bands), count, band_rows)
+                    for k in range(band_rows):
+                        bands = mixed(bands + rows[:, :, k] + np.arange(count, dtype=np.uint64))
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(full * count)].astype(np.int32)),
                                                  pa.array(bands.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, len(n)), pa.array(n.astype(np.int64)),
@@ -88,7 +99,8 @@ def linked(values: np.ndarray, bounds: np.ndarray, part: np.ndarray | None, perc
     ``part``: if given, only pairs from different parts are compared.
     """
     n, size = len(bounds) - 1, np.diff(bounds)
-    sketches, most = odd_sketches(minhashes(values, bounds)), most_differing_bits(percent / 100)
+    hashes = int(np.prod(bands_for(percent)))
+    sketches, most = odd_sketches(minhashes(values, bounds, hashes)), most_differing_bits(percent / 100, hashes)
     found = []
     for i in range(0, n - 1):
         others = np.arange(i + 1, n)
@@ -143,7 +155,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     document: what links one of them links all.  A row without ``doc_id`` gets its class's component and is not kept.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = stored(signatures(docs, size), "signatures")
+    signed = stored(signatures(docs, size, percent), "signatures")
     classes = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
                      .agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands")), "classes")
     buckets = classes.select("node", F.explode("bands").alias("band"))
