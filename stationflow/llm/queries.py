@@ -52,12 +52,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_encodings(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
-    """Length and sampled segmentations of every document in a SentencePiece vocabulary.
+    """Pieces and sampled segmentations of every document in a SentencePiece vocabulary.
 
     ``model``: path of the model file; by default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
     """
     path = Path(model or Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return subwords.encode(table(spark, folder, "documents"), path.read_bytes(), with_pieces=False).drop("pieces")
+    return subwords.encode(table(spark, folder, "documents"), path.read_bytes())
 
 
 def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
