@@ -1,8 +1,7 @@
-"""Removal of byte strings that occur more than once in a collection, by refining buckets of text positions.
+"""Removal of byte strings that occur more than once in a collection, by winnowing.
 
-As in suffix sorting by bucket-pointer refinement, positions start in buckets by the few bytes found there, and buckets
-are refined by what stands at other offsets until they tell whole strings apart.  Two things keep this small enough for a
-cluster.  First, each string of ``length`` bytes is represented by one position in it, chosen by content alone, so that
+Positions are put into buckets by the few bytes found there, then told apart by a fingerprint of their surroundings, and
+at last by hashes of whole strings.  Two things keep this small enough for a cluster.  First, each string of ``length`` bytes is represented by one position in it, chosen by content alone, so that
 equal strings choose alike; one position stands for dozens of strings.  Second, a bucket that is settled takes no part in
 the next step: a position alone in its bucket has no repeated string, and where all positions of a bucket have the same
 surroundings, all their strings repeat.  Only what is left is compared string by string.
