@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import contamination, language, minhash_duplicates, pages, repeated_text, secret_scan, shared_passages, subwords, toxicity, vector_duplicates
+from stationflow.llm import (contamination, inner_products, language, minhash_duplicates, pages, periodic_runs, repeated_text,
+                             secret_scan, shared_passages, subwords, toxicity, vector_duplicates, whitening)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +79,26 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def passages_in_common(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of documents that share a passage of 50 words or more, nearly or exactly."""
     return shared_passages.shared_passages(table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 strongest principal components, each scaled to variance one."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every 50th embedding with all others."""
+    vectors = table(spark, folder, "embeddings")
+    return inner_products.top_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Of each document: its periodic runs counted, the one with most periods, and digests of all runs and of the text without them."""
+    most = F.array_sort("runs", lambda a, b: (b["length"] * a["period"] - a["length"] * b["period"]).cast("int"))
+    found = periodic_runs.periodic_runs(docs).withColumn("best", F.get(most, F.lit(0)))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
