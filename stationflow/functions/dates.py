@@ -7,6 +7,8 @@ epoch micro- and milliseconds keeps every result independent of
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,3 +76,8 @@ def freshness_status(age_seconds: Column, empty: Column | None = None,
     return (F.when(cond, "error")
             .when(age_seconds > warn_after, "warn")
             .otherwise("pass"))
+
+
+def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
+    """Every date from ``start`` to ``end``."""
+    return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]

@@ -304,15 +304,15 @@ def extract_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.extract_provinces(_t(spark, data_dir).raw_pages)
 
 
-def extract_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations from the fetched station list pages of the listed provinces."""
+def extract_cities(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stations from the fetched station list pages of the listed provinces; pages without rows are reported beside them."""
     t = _t(spark, data_dir)
-    return pages.extract_cities(t.raw_pages, t.raw_province)
+    return ingest.extract_cities(spark, t.raw_pages, t.raw_province, root)
 
 
-def extract_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """10-minute readings from fetched station-day pages."""
-    return pages.extract_observations(_t(spark, data_dir).raw_pages)
+def extract_observations(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """10-minute readings from fetched station-day pages; pages without rows are reported beside them."""
+    return ingest.extract_observations(spark, _t(spark, data_dir).raw_pages, root)
 
 
 def extract_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -453,19 +453,33 @@ def daily_run(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2025, 6
 def catch_up_run(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2025, 6, 12),
                  end: dt.date = dt.date(2025, 6, 14), root: str | None = None) -> DataFrame:
     """Catch-up job over the business dates from ``start`` to ``end``; the daily rows it appends."""
-    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    return daily_plan.catch_up_run(spark, _t(spark, data_dir), days, root)
+    return daily_plan.catch_up_run(spark, _t(spark, data_dir), D.days_between(start, end), root)
 
 
 def scrape_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Readings of fetched pages landed as one CSV file per date and loaded from these files."""
-    return ingest.scrape_ingest(spark, _t(spark, data_dir).raw_pages, root)
+    t = _t(spark, data_dir)
+    return ingest.scrape_ingest(spark, t.raw_pages, root, t.raw_weather)
 
 
-def repair_faulty_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_faulty_days(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Repair job: readings of the station-days reported as faulty, replaced where a new page is usable."""
     t = _t(spark, data_dir)
-    return ingest.repair_faulty_days(spark, t.raw_weather, t.faulty_days, t.refetched_pages, t.wind_directions)
+    return ingest.repair_faulty_days(spark, t.raw_weather, t.faulty_days, t.refetched_pages, t.wind_directions, root)
+
+
+def repair_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Repair job: missing and faulty station-days reloaded from pages, with their published temperature before and after."""
+    t = _t(spark, data_dir)
+    return ingest.repair_run(spark, t.raw_weather, t.raw_pages.unionByName(t.refetched_pages), t.faulty_days,
+                             t.wind_directions, t.published_product, root)
+
+
+def weather_fact_run(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2025, 6, 12),
+                     end: dt.date = dt.date(2025, 6, 14), root: str | None = None) -> DataFrame:
+    """Daily readings job over the business dates from ``start`` to ``end``; the rows appended to the 10-minute fact."""
+    t = _t(spark, data_dir)
+    return daily_plan.weather_fact_run(spark, t.raw_weather, t.landing_lines, D.days_between(start, end), root)
 
 
 def backfill_report(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2025, 5, 1),

@@ -1,10 +1,6 @@
-"""Reading ingest jobs: landing files to the raw table, and the repair job for missing days.
+"""Reading ingest jobs: landing files and fetched pages to the raw table, and repairs of missing and faulty days.
 
-The raw table is date-partitioned Parquet.  It may stand on a ``base`` table of
-earlier readings, which jobs only read: then it holds just what jobs have
-added.  Loads append new files and never rewrite a partition; the repair job replaces exactly the date partitions it
-fixes (dynamic partition overwrite), after materialising the replacement rows
-so that no plan reads the partitions it overwrites.
+The tables they extend are those of :class:`stationflow.plans.kept.KeptReadings`.
 """
 
 from __future__ import annotations
@@ -17,16 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationflow.functions.measures import KEYS
-from stationflow.operators import daily, incremental, quality, reports
+from stationflow.operators import daily, forecast, incremental, quality, reports
+from stationflow.operators.dimensions import latest_scrape
 from stationflow.plans import facts
+from stationflow.plans.kept import RAW_SCHEMA, KeptReadings, on_dates
 from stationflow.session import cut_lineage, scratch_dir
 from stationflow.sources import storage
 from stationflow.sources.landing import files_for_date, first_deliveries, parse_lines
-from stationflow.sources.pages import (PAGE_STATES, extract_failures, observation_pages, observation_rows, page_rank,
-                                       page_station_days)
-from stationflow.sources.tables import READING_COLUMNS, SCHEMAS
+from stationflow.sources.pages import (PAGE_STATES, failed_station_days, failed_station_lists, first_fetches, observation_rows,
+                                       page_station_days, parsed_station_days, parsed_station_lists, station_rows)
+from stationflow.sources.tables import READING_COLUMNS
 
-RAW_SCHEMA = SCHEMAS["raw_weather"]
+# Source of readings that a repair took from fetched pages.
+FROM_PAGES = "refetched/pages"
 
 log = logging.getLogger(__name__)
 
@@ -55,102 +54,95 @@ def init_raw_table(spark: SparkSession, raw: DataFrame, path: str) -> None:
     storage.append_partitioned(raw.select(*RAW_SCHEMA.fieldNames()), path)
 
 
-def readings(spark: SparkSession, path: str, base: DataFrame | None = None) -> DataFrame:
-    """The readings of ``base``, if given, and of the raw table at ``path``."""
-    added = storage.read_partitioned(spark, path, RAW_SCHEMA)
-    if base is None:
-        return added
-    base = base.select(*RAW_SCHEMA.fieldNames())
-    return base if added is None else base.unionByName(added)
-
-
 def append_deliveries(spark: SparkSession, raw: DataFrame, lines: DataFrame, work: str | None = None) -> DataFrame:
     """Append every landing delivery to a raw table that stands on ``raw``; rows per date and source file after it."""
     work = work or scratch_dir(spark, "append-raw")
     path = f"{work}/raw_weather"
     accepted = load_deliveries(spark, lines, work)
     storage.append_partitioned(as_raw_rows(accepted), path, expected=RAW_SCHEMA)
-    table = readings(spark, path, raw)
+    table = KeptReadings(spark, work, raw).table()
     return table.groupBy("input_date", "source_file").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def weather_day_ingest(spark: SparkSession, raw_path: str, lines: DataFrame, day: dt.date,
-                       work: str | None = None, base: DataFrame | None = None,
-                       stations: DataFrame | None = None) -> dict:
-    """Daily readings job for business date ``day`` against the raw table at ``raw_path``.
+def weather_day_ingest(kept: KeptReadings, lines: DataFrame, day: dt.date, stations: DataFrame | None = None) -> dict:
+    """Daily readings job for business date ``day``.
 
     With ``stations`` (``province_code``, ``city_code``), only their readings load; the others go to
-    ``<work>/unlisted_stations``.
-    Returns the guard decision, the loaded rows (empty when the guard skips),
-    the not-null check and the freshness report.
+    ``<work>/unlisted_stations``, and lines that can't be read to ``<work>/quarantine``.  Run again after it was stopped,
+    the job loads the day's files once.  Returns the guard decision, the loaded rows (None when the guard skips), the
+    not-null check of these rows and the freshness report.
     """
-    work = work or scratch_dir(spark, "weather-ingest")
-    raw = readings(spark, raw_path, base)
-    guard = incremental.load_guard(raw, day + dt.timedelta(days=1)).first()
+    spark, work = kept.spark, kept.work
+    known = spark.createDataFrame([(kept.latest_date(),)], "input_date date")
+    guard = incremental.load_guard(known, day + dt.timedelta(days=1)).first()
     log.info("load guard: business date %s, latest loaded %s, load=%s",
              guard["business_date"], guard["max_date"], guard["should_load"])
-    out = {"guard": guard}
+    out = {"guard": guard, "loaded": None}
     if not guard["should_load"]:
-        out["loaded"] = None
         return out
-    todays = first_deliveries(files_for_date(lines, day))
-    accepted, rejected = parse_lines(todays)
-    quarantine(rejected, f"{work}/quarantine")
-    accepted = cut_lineage(accepted)
+    accepted, rejected = parse_lines(first_deliveries(files_for_date(lines, day)))
+    of_day = F.lit(day).cast("date").alias("business_date")
+    storage.replace_partitions(rejected.select("*", of_day), f"{work}/quarantine", "business_date")
     if stations is not None:
         codes = ["province_code", "city_code"]
-        accepted.join(stations, codes, "left_anti").write.mode("append").parquet(f"{work}/unlisted_stations")
+        accepted = cut_lineage(accepted)
+        storage.replace_partitions(accepted.join(stations, codes, "left_anti").select("*", of_day), f"{work}/unlisted_stations",
+                                   "business_date")
         accepted = accepted.join(stations, codes, "left_semi")
-    storage.append_partitioned(as_raw_rows(accepted), raw_path, expected=RAW_SCHEMA)
-    after = readings(spark, raw_path, base)
-    out["not_null"] = quality.enforce(quality.check_not_null(after), warn_only=True).collect()
+    out["loaded"] = kept.load(as_raw_rows(accepted), day)
+    out["not_null"] = quality.enforce(quality.check_not_null(out["loaded"]), warn_only=True).collect()
     as_of = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
-    out["freshness"] = incremental.source_freshness(after, as_of).first()
+    out["freshness"] = incremental.source_freshness(spark.createDataFrame([(kept.latest_date(),)], "input_date date"), as_of).first()
     log.info("not-null check: %s", [(r["column_name"], r["failures"], r["status"]) for r in out["not_null"]])
     log.info("freshness: latest %s, age %ss, %s", *out["freshness"])
-    out["loaded"] = accepted.select(*READING_COLUMNS, "file_name")
     return out
 
 
 def ingest_day(spark: SparkSession, raw: DataFrame, lines: DataFrame, day: dt.date,
                work: str | None = None) -> DataFrame:
     """Run the daily readings job on a raw table that stands on ``raw``; return the loaded rows."""
-    work = work or scratch_dir(spark, "weather-ingest")
-    result = weather_day_ingest(spark, f"{work}/raw_weather", lines, day, work, base=raw)
-    if result["loaded"] is None:
-        return spark.createDataFrame([], as_raw_rows_schema())
-    return result["loaded"]
+    loaded = weather_day_ingest(KeptReadings(spark, work or scratch_dir(spark, "weather-ingest"), raw), lines, day)["loaded"]
+    loaded = spark.createDataFrame([], RAW_SCHEMA) if loaded is None else loaded
+    return loaded.select(*READING_COLUMNS, F.col("source_file").alias("file_name"))
 
 
-def as_raw_rows_schema() -> T.StructType:
-    """Schema of the rows a daily ingest reports: the reading columns and the file name."""
-    return T.StructType([f for f in RAW_SCHEMA.fields if f.name in READING_COLUMNS]
-                        + [T.StructField("file_name", T.StringType())])
-
+def backfill_rows(raw: DataFrame, pages: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Readings of the fetched station-day pages in ``[start, end]`` whose station-day has no raw row."""
+    in_range = first_fetches(pages).where(F.col("input_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    missing = in_range.join(reports.station_days(raw).select(*KEYS), KEYS, "left_anti")
+    return observation_rows(parsed_station_days(pages), missing.select("page_id"))
 
-def backfill_candidates(raw: DataFrame, pages: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Usable station-day pages in ``[start, end]`` whose station-day has no raw row."""
-    obs = observation_pages(pages)
-    in_range = obs.where(F.col("input_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    present = reports.station_days(raw).select(*KEYS)
-    return in_range.join(present, KEYS, "left_anti")
 
+def rebuild_dates(kept: KeptReadings, new: DataFrame, directions: DataFrame, dates: list[dt.date] | None = None) -> DataFrame:
+    """Put ``new`` in the place of all readings of its station-days, and correct both facts on the dates concerned.
 
-def backfill_rows(raw: DataFrame, pages: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """The readings the repair job loads: rows of the candidate pages."""
-    return observation_rows(backfill_candidates(raw, pages, start, end))
+    These are the dates in ``new`` and those in ``dates``.  Returns their readings afterwards.  The facts under the kept
+    tables' folder get these dates anew; other dates stay as they are.
+    """
+    spark, work = kept.spark, kept.work
+    # Repairs concern some calendar days; as literals they prune the scans.
+    dates = sorted({*(dates or []), *(r[0] for r in new.select("input_date").distinct().collect())})
+    others = kept.table().where(on_dates(dates)).join(new.select(*KEYS).distinct(), KEYS, "left_anti")
+    rebuilt = kept.rebuild(others.unionByName(new), dates)
+    if dates:
+        run = f"rebuilt {dates[0]} to {dates[-1]}"
+        facts.replace_dates(spark, rebuilt, f"{work}/fct_weather", kept.ledger, run)
+        facts.replace_dates(spark, daily.weather_daily(rebuilt, directions), f"{work}/fct_weather_daily", kept.ledger, run)
+    return rebuilt
 
 
 def backfill(spark: SparkSession, raw_path: str, pages: DataFrame, directions: DataFrame,
              start: dt.date, end: dt.date, work: str, loaded_at: dt.datetime | None = None,
              base: DataFrame | None = None) -> dict:
-    """Repair job: load missing station-days from pages, replace their date partitions, rebuild facts.
+    """Repair job: load missing station-days from pages and correct the raw table and the facts on their dates.
 
-    Reports the planned station-days (missing inside a station's span and in
-    range) whose page is missing or unusable.  In the 10-minute and daily facts
-    under ``work``, the affected dates are rebuilt from the repaired raw table.
+    ``raw_path`` is the table ``raw_weather`` in the folder ``work``.  Reports the planned station-days (missing inside a
+    station's span and in range) whose page is missing or unusable.
     """
-    raw = readings(spark, raw_path, base)
+    kept = KeptReadings(spark, work, base)
+    if raw_path != kept.path:
+        raise ValueError(f"the raw table must be {kept.path}")
+    raw = kept.table()
     rows = cut_lineage(backfill_rows(raw, pages, start, end))
     stamp = F.lit(loaded_at or dt.datetime(end.year, end.month, end.day, tzinfo=dt.timezone.utc)).cast("timestamp")
     new = rows.select(*READING_COLUMNS, F.lit("backfill/pages").alias("source_file"), stamp.alias("loaded_at"))
@@ -158,79 +150,108 @@ def backfill(spark: SparkSession, raw_path: str, pages: DataFrame, directions: D
         F.col("input_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     unusable = plan.join(rows.select(*KEYS).distinct(), KEYS, "left_anti")
     unusable.write.mode("overwrite").parquet(f"{work}/backfill_unusable")
-    dates = new.select("input_date").distinct()
-    stored = storage.read_partitioned(spark, raw_path, RAW_SCHEMA)
-    if stored is not None:
-        new = cut_lineage(stored.join(dates, "input_date", "left_semi").unionByName(new))
-    if not rows.isEmpty():
-        storage.replace_partitions(new, raw_path)
-        repaired = cut_lineage(readings(spark, raw_path, base).join(dates, "input_date", "left_semi"))
-        facts.replace_dates(spark, repaired, f"{work}/fct_weather")
-        facts.replace_dates(spark, daily.weather_daily(repaired, directions), f"{work}/fct_weather_daily")
+    rebuild_dates(kept, new, directions)
     return {"rows": rows, "unusable": f"{work}/backfill_unusable"}
 
 
 def backfill_days(spark: SparkSession, raw: DataFrame, pages: DataFrame, directions: DataFrame,
                   start: dt.date, end: dt.date, work: str | None = None) -> DataFrame:
-    """Run the repair job on a raw table that stands on ``raw``; return the loaded readings.
-
-    In a lasting ``work`` folder the daily fact is first extended to ``end``, so that the repair finds every date.
-    """
-    if work:
-        facts.append_daily_run(spark, readings(spark, f"{work}/raw_weather", raw), directions,
-                               f"{work}/fct_weather_daily", up_to=end)
-        facts.append_weather_run(spark, readings(spark, f"{work}/raw_weather", raw), f"{work}/fct_weather",
-                                 dt.datetime.combine(end + dt.timedelta(days=1), dt.time(4), tzinfo=dt.timezone.utc))
+    """Run the repair job on a raw table that stands on ``raw``; return the loaded readings."""
     work = work or scratch_dir(spark, "backfill")
     return backfill(spark, f"{work}/raw_weather", pages, directions, start, end, work, base=raw)["rows"]
 
 
+def extract_observations(spark: SparkSession, pages: DataFrame, work: str | None = None) -> DataFrame:
+    """Readings of fetched station-day pages; pages without readings are listed in ``<work>/page_failures`` with their status."""
+    parsed = cut_lineage(parsed_station_days(pages))
+    failures = f"{work or scratch_dir(spark, 'extract-observations')}/page_failures"
+    failed_station_days(parsed).write.mode("overwrite").parquet(failures)
+    return observation_rows(parsed, first_fetches(pages).select("page_id"))
+
+
+def extract_cities(spark: SparkSession, pages: DataFrame, provinces: DataFrame, work: str | None = None) -> DataFrame:
+    """Stations on the list pages of the latest scraped provinces; pages without any are listed in ``<work>/list_failures``."""
+    parsed = cut_lineage(parsed_station_lists(pages, latest_scrape(provinces)))
+    failed_station_lists(parsed).write.mode("overwrite").parquet(f"{work or scratch_dir(spark, 'extract-cities')}/list_failures")
+    return station_rows(parsed)
 
-def scrape_ingest(spark: SparkSession, pages: DataFrame, work: str | None = None) -> DataFrame:
+
+def scrape_ingest(spark: SparkSession, pages: DataFrame, work: str | None = None, raw: DataFrame | None = None) -> DataFrame:
     """Write the readings of fetched pages as one landing file per date and load them from there; the rows appended.
 
-    Pages without readings are listed in ``<work>/page_failures``.
+    Station-days that were landed before are left out, so a later scrape, or the same one again, adds only what is new.  The
+    file of a date always holds all its landed readings.  Pages without readings are listed in ``<work>/page_failures``.
     """
-    work = work or scratch_dir(spark, "scrape-ingest")
-    extract_failures(pages).write.mode("append").parquet(f"{work}/page_failures")
-    rows = observation_rows(observation_pages(pages)).select(*READING_COLUMNS)
+    kept = KeptReadings(spark, work or scratch_dir(spark, "scrape-ingest"), raw)
+    parsed = cut_lineage(parsed_station_days(pages))
+    failed_station_days(parsed).write.mode("overwrite").parquet(f"{kept.work}/page_failures")
+    rows = observation_rows(parsed, first_fetches(pages).select("page_id"))
+    landed = kept.added().where(F.col("source_file").startswith("weather/"))
+    new = cut_lineage(rows.join(landed.select(*KEYS).distinct(), KEYS, "left_anti").select(*READING_COLUMNS))
+    dates = [r[0] for r in new.select("input_date").distinct().collect()]
+    if not dates:
+        return spark.createDataFrame([], RAW_SCHEMA).drop("loaded_at")
+    known = landed.where(on_dates(dates))
+    landing = f"{kept.work}/landing"
+    storage.export_daily_csv(new.unionByName(known.select(*READING_COLUMNS)), landing, "weather")
+    files = [storage.dated_csv_path(landing, "weather", d) for d in dates]
     schema = T.StructType([f for f in RAW_SCHEMA.fields if f.name in READING_COLUMNS])
-    landing = f"{work}/landing"
-    if rows.isEmpty():
-        return spark.createDataFrame([], as_raw_rows_schema()).withColumnRenamed("file_name", "source_file")
-    folder = storage.export_daily_csv(rows, landing, "weather")
     # Only the line feed ends a line, so that other breaks inside a text survive.
-    loaded = storage.read_csv(spark, folder, schema, lineSep="\n").select(
+    loaded = storage.read_csv(spark, files, schema, lineSep="\n").select(
         "*", F.concat(F.lit("weather/"), F.col("_metadata.file_name")).alias("source_file"))
-    storage.append_partitioned(loaded.withColumn("loaded_at", F.current_timestamp()), f"{work}/raw_weather", RAW_SCHEMA)
-    return loaded
+    added = kept.load(loaded.withColumn("loaded_at", F.current_timestamp()), f"landed {len(dates)} dates")
+    return added.join(new.select(*KEYS).distinct(), KEYS, "left_semi").select(*READING_COLUMNS, "source_file")
+
+
+def page_readings(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Readings of the ``wanted`` station-days, each from its latest usable page, in the form of the raw table."""
+    parsed = cut_lineage(parsed_station_days(pages))
+    latest = (parsed.where(F.col("rank") == PAGE_STATES.index("usable")).groupBy(*KEYS)
+              .agg(F.max(F.struct("fetched_at", "page_id")).alias("page")).join(wanted, KEYS, "left_semi")
+              .select("page.page_id", F.col("page.fetched_at").alias("loaded_at")))
+    return cut_lineage(observation_rows(parsed, latest).select(*READING_COLUMNS, F.lit(FROM_PAGES).alias("source_file"), "loaded_at"))
 
 
 def repair_faulty_days(spark: SparkSession, raw: DataFrame, faulty: DataFrame, refetched: DataFrame,
                        directions: DataFrame, work: str | None = None) -> DataFrame:
     """Replace station-days reported as faulty by the readings of their latest usable page.
 
-    Returns the readings of all reported station-days afterwards.  The dates concerned are rebuilt in a raw
-    table of whole dates and in both facts under ``work``; reported station-days without a usable page are listed in ``<work>/unrepaired``.
+    Returns the readings of all reported station-days afterwards.  In the tables that daily runs keep under ``work``, the
+    dates concerned are corrected; reported station-days without a usable page are listed in ``<work>/unrepaired``.
     """
-    work = work or scratch_dir(spark, "repair")
-    reported = faulty.select(*KEYS).distinct()
-    usable = page_station_days(refetched, page_rank().alias("rank"), "html").where(F.col("rank") == PAGE_STATES.index("usable"))
-    latest = usable.groupBy(*KEYS).agg(F.max(F.struct("fetched_at", "page_id")).alias("page")).select("page.page_id")
-    chosen = usable.join(latest, "page_id", "left_semi").join(reported, KEYS, "left_semi")
-    fetched = chosen.select(*KEYS, "fetched_at")
-    new = cut_lineage(observation_rows(chosen).join(fetched, KEYS)
-                      .select(*READING_COLUMNS, F.lit("refetched/pages").alias("source_file"), F.col("fetched_at").alias("loaded_at")))
+    kept = KeptReadings(spark, work or scratch_dir(spark, "repair"), raw)
+    reported = cut_lineage(faulty.select(*KEYS).distinct())
+    new = page_readings(refetched, reported)
     repaired = new.select(*KEYS).distinct()
-    reported.join(repaired, KEYS, "left_anti").write.mode("overwrite").parquet(f"{work}/unrepaired")
-    # The dates reported, a few calendar days: literals prune the scan.
-    dates = [r[0] for r in reported.select("input_date").distinct().collect()]
-    path = f"{work}/raw_weather"
-    kept = raw.where(F.col("input_date").isin(dates)).join(repaired, KEYS, "left_anti")
-    rebuilt = cut_lineage(kept.select(*RAW_SCHEMA.fieldNames()).unionByName(new))
-    storage.replace_partitions(rebuilt, path)
-    facts.replace_dates(spark, rebuilt, f"{work}/fct_weather")
-    facts.replace_dates(spark, daily.weather_daily(rebuilt, directions), f"{work}/fct_weather_daily")
-    table = storage.read_partitioned(spark, path, RAW_SCHEMA).where(F.col("input_date").isin(dates))
-    return (table.join(reported, KEYS, "left_semi").join(repaired.withColumn("repaired", F.lit(True)), KEYS, "left")
+    reported.join(repaired, KEYS, "left_anti").write.mode("overwrite").parquet(f"{kept.work}/unrepaired")
+    rebuilt = rebuild_dates(kept, new, directions, [r[0] for r in reported.select("input_date").distinct().collect()])
+    return (rebuilt.join(reported, KEYS, "left_semi").join(repaired.withColumn("repaired", F.lit(True)), KEYS, "left")
             .select(*READING_COLUMNS, F.coalesce("repaired", F.lit(False)).alias("repaired")))
+
+
+def repair_run(spark: SparkSession, raw: DataFrame, pages: DataFrame, faulty: DataFrame, directions: DataFrame,
+               published: DataFrame, work: str | None = None) -> DataFrame:
+    """Reload missing and faulty station-days from pages, then correct the facts and the published product.
+
+    Missing are those with a usable page and no readings but from earlier repairs, so running again changes nothing.
+    Returns each repaired station-day with its published temperature before and after.  Reported station-days without a
+    usable page are listed in ``<work>/unrepaired``.
+    """
+    kept = KeptReadings(spark, work or scratch_dir(spark, "repair-run"), raw)
+    reported = faulty.select(*KEYS).distinct()
+    loaded = reports.station_days(kept.table().where(~F.col("source_file").eqNullSafe(FROM_PAGES))).select(*KEYS)
+    fetched = page_station_days(pages).select(*KEYS).distinct().dropna()
+    new = page_readings(pages, fetched.join(loaded, KEYS, "left_anti").unionByName(reported).distinct())
+    repaired = cut_lineage(new.select(*KEYS).distinct())
+    reported.join(repaired, KEYS, "left_anti").write.mode("overwrite").parquet(f"{kept.work}/unrepaired")
+    rebuilt = rebuild_dates(kept, new, directions)
+    root = f"{kept.work}/data_product"
+    stored = storage.read_current(spark, root)
+    before = published.select("province_code", "city_code", "input_date", "air_temperature_c", "kind") if stored is None else stored
+    measured = daily.weather_daily(rebuilt, directions).join(repaired, KEYS, "left_semi")
+    nothing = measured.where("false")
+    after = storage.reload_table(forecast.merge_data_product(before, measured, nothing), root, allow_empty=True)
+    old = before.select(*KEYS, F.col("air_temperature_c").alias("old_temperature_c"))
+    new_values = after.select(*KEYS, F.col("air_temperature_c").alias("new_temperature_c"), "kind")
+    return (repaired.join(old, KEYS, "left").join(new_values, KEYS, "left")
+            .select("province_code", "city_code", "input_date", "old_temperature_c", "new_temperature_c", "kind"))

@@ -18,6 +18,7 @@ from stationflow.operators import daily, forecast
 from stationflow.plans.facts import append_daily_run
 from stationflow.session import cut_lineage, scratch_dir
 from stationflow.sources import storage
+from stationflow.sources.ledger import Ledger
 
 PRODUCT_COLUMNS = ["province_code", "city_code", "input_date", "air_temperature_c", "kind"]
 
@@ -46,7 +47,7 @@ def publish_product(spark: SparkSession, product: DataFrame, root: str | None =
 
 
 def prediction_run(spark: SparkSession, raw: DataFrame, directions: DataFrame, stored_product: DataFrame | None,
-                   as_of: dt.date, work: str | None = None) -> DataFrame:
+                   as_of: dt.date, work: str | None = None, ledger: Ledger | None = None) -> DataFrame:
     """Forecast job for ``as_of``; returns the new product version.
 
     The daily fact is extended with every day up to ``as_of`` that is newer
@@ -55,7 +56,7 @@ def prediction_run(spark: SparkSession, raw: DataFrame, directions: DataFrame, s
     """
     work = work or scratch_dir(spark, "prediction-run")
     fact_path = f"{work}/fct_weather_daily"
-    append_daily_run(spark, raw, directions, fact_path, up_to=as_of)
+    append_daily_run(spark, raw, directions, fact_path, up_to=as_of, ledger=ledger, run=as_of)
     schema = daily_fact_schema(raw, directions)
     fact = storage.read_partitioned(spark, fact_path, schema)
     if fact is None:

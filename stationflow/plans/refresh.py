@@ -90,7 +90,7 @@ def refresh_dimension(spark: SparkSession, scrapes: DataFrame, entity: str, key:
         counts = source.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
         conflicts = counts.where(F.col("n") > 1).select(key)
         rejects = source.join(conflicts, key, "left_semi").withColumn("scraped_on", F.lit(day).cast("date"))
-        rejects.write.mode("append").parquet(paths["rejects"])
+        storage.replace_partitions(rejects, paths["rejects"], "scraped_on")
         source = source.join(conflicts, key, "left_anti").join(english, key, "left")
         storage.materialize(source, "view", name=f"dim_{entity}")
         stored = storage.read_current(spark, paths["history"])

@@ -30,26 +30,27 @@ class EmptySource(Exception):
     """Raised when a replacement would leave a table empty and that was not allowed."""
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, the path as its object, and the JVM."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
+    fs, p, _ = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def has_rows(spark: SparkSession, path: str) -> bool:
     """Whether a partitioned table holds any partition; an append of no rows leaves a folder without one."""
-    fs, p, _ = _fs(spark, path)
+    fs, p, _ = file_system(spark, path)
     return bool(fs.exists(p)) and any("=" in st.getPath().getName() for st in fs.listStatus(p))
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the versions under ``root`` that hold a ``_SUCCESS`` marker."""
-    fs, p, jvm = _fs(spark, root)
+    fs, p, jvm = file_system(spark, root)
     if not fs.exists(p):
         return []
     out = []
@@ -85,7 +86,7 @@ def write_version(df: DataFrame, root: str, allow_empty: bool = False) -> int:
     if not allow_empty and df.limit(1).count() == 0:
         raise EmptySource(f"refusing to replace {root} with an empty source")
     versions = committed_versions(spark, root)
-    fs, p, jvm = _fs(spark, root)
+    fs, p, jvm = file_system(spark, root)
     taken = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
              if st.getPath().getName().startswith("version=")] if fs.exists(p) else []
     nxt = max(versions + taken + [0]) + 1
@@ -129,6 +130,16 @@ def append_partitioned(df: DataFrame, path: str, expected: T.StructType | None =
     clustered(df, partition).write.mode("append").partitionBy(partition).parquet(path)
 
 
+def store_dates(df: DataFrame, path: str, partition: str = "input_date") -> None:
+    """Write the dates in ``df`` whole: again, if a run that was stopped has begun them; refuse changed columns.
+
+    Unlike an append, this can be repeated.
+    """
+    if has_rows(df.sparkSession, path):
+        require_same_schema(df.sparkSession.read.parquet(path).schema, df)
+    replace_partitions(df, path, partition)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """A date-partitioned table with its declared schema (the partition column is read as declared)."""
     if not exists(spark, path):
@@ -147,8 +158,8 @@ CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def dated_csv_path(root: str, entity: str, day: dt.date) -> str:
-    return f"{root.rstrip('/')}/{entity}/{entity}-{day:%Y%m%d}.csv"
+def dated_csv_path(root: str, entity: str, day: dt.date | None) -> str:
+    return f"{root.rstrip('/')}/{entity}/{entity}-{day.strftime('%Y%m%d') if day else 'undated'}.csv"
 
 
 def export_dated_csv(df: DataFrame, root: str, entity: str, day: dt.date) -> str:
@@ -160,13 +171,13 @@ def export_dated_csv(df: DataFrame, root: str, entity: str, day: dt.date) -> str
     parts = f"{path}-{uuid.uuid4().hex[:12]}"
     df.coalesce(1).write.options(**CSV_OPTIONS).csv(parts)
     _publish_part(df.sparkSession, parts, path)
-    _fs(df.sparkSession, parts)[0].delete(_fs(df.sparkSession, parts)[1], True)
+    file_system(df.sparkSession, parts)[0].delete(file_system(df.sparkSession, parts)[1], True)
     return path
 
 
 def _publish_part(spark: SparkSession, folder: str, path: str) -> None:
     """Move the only part file in ``folder`` to ``path``; a file already there gets the new contents."""
-    fs, source, jvm = _fs(spark, folder)
+    fs, source, jvm = file_system(spark, folder)
     part, = [st.getPath() for st in fs.listStatus(source) if st.getPath().getName().startswith("part-")]
     target = jvm.org.apache.hadoop.fs.Path(path)
     fs.mkdirs(target.getParent())
@@ -186,7 +197,7 @@ def export_daily_csv(df: DataFrame, root: str, entity: str, date: str = "input_d
     parts = f"{root.rstrip('/')}/{entity}-{uuid.uuid4().hex[:12]}"
     (df.withColumn("day", F.coalesce(file_date(date), F.lit("undated"))).repartition("day")
      .write.options(**CSV_OPTIONS).partitionBy("day").csv(parts))
-    fs, folder, _ = _fs(spark, parts)
+    fs, folder, _ = file_system(spark, parts)
     for st in fs.listStatus(folder):
         if st.isDirectory():
             day = st.getPath().getName().split("=", 1)[1]
@@ -195,7 +206,7 @@ def export_daily_csv(df: DataFrame, root: str, entity: str, date: str = "input_d
     return f"{root.rstrip('/')}/{entity}"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, **options: str) -> DataFrame:
     """Read CSV with a header, quotes and line breaks in quotes honoured, by the declared schema.
 
     A malformed line fails the read.

@@ -74,6 +74,7 @@ def test_province_refresh_lands_dated_files_and_history_versions(spark, small_di
     work = scratch_dir(spark, "refresh-test")
     refresh.province_refresh(spark, provinces, read_table(spark, small_dir, "province_names"), work=work)
     days = refresh.scrape_dates(provinces)
-    landed = sorted(os.listdir(os.path.join(work.removeprefix("file:"), "landing", "province")))
+    folder = os.path.join(work.removeprefix("file:"), "landing", "province")
+    landed = sorted(name for name in os.listdir(folder) if not name.startswith("."))  # the file system adds hidden checksum files
     assert landed == [f"province-{d:%Y%m%d}.csv" for d in days]
     assert storage.committed_versions(spark, f"{work}/history_province") == list(range(1, len(days) + 1))
