@@ -9,7 +9,9 @@ half away from zero, so results do not depend on summation order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Station-day grain of every daily roll-up.
@@ -33,9 +35,10 @@ DIRECTIONS = ["wind_direction_avg", "wind_direction_max"]
 # Optional minus, digits, optional point followed by digits; nothing else.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
-# Exact decimal type for measure values in means: up to 18 digits before the point
-# and six after it.  Site values have at most four and one; sums stay exact.
-EXACT = "decimal(24,6)"
+# Values are summed exactly in two parts.  Ordinary ones, with up to five digits before the point and three after it, fit
+# a decimal whose sum is kept in a machine word.  All others, rare on the site, have sums of 38 digits, 12 after the point.
+ORDINARY_DECIMAL = r"^-?[0-9]{1,5}(\.[0-9]{1,3})?\z"
+ORDINARY, WIDE, WIDE_PLACES = "decimal(8,3)", "decimal(34,12)", 12
 
 
 def is_plain_decimal(c: Column | str) -> Column:
@@ -44,9 +47,26 @@ def is_plain_decimal(c: Column | str) -> Column:
 
 
 def exact_value(c: Column | str) -> Column:
-    """The measure as an exact decimal, NULL unless its whole text is a plain decimal."""
+    """The measure as an exact decimal if its text is an ordinary number, else NULL."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.when(col.rlike(ORDINARY_DECIMAL), col.try_cast(ORDINARY))
+
+
+def wide_value(c: Column | str) -> Column:
+    """The measure as a wide decimal, cut off after its last place, if its text is any other plain decimal, else NULL."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(is_plain_decimal(col), col.try_cast(EXACT))
+    point = F.instr(col, ".")
+    cut = F.when(point > 0, F.substring(col, F.lit(1), point + WIDE_PLACES)).otherwise(col)
+    # Marks are mostly shorter than the shortest such number.
+    return F.when((F.octet_length(col) > 5) & ~col.rlike(ORDINARY_DECIMAL) & is_plain_decimal(col), cut.try_cast(WIDE))
+
+
+def out_of_range(c: Column | str) -> Column:
+    """True for a plain decimal with more digits than exact sums hold."""
+    col = F.col(c) if isinstance(c, str) else c
+    places = F.length(F.substring_index(col, ".", -1))
+    return is_plain_decimal(col) & F.coalesce(exact_value(col), wide_value(col)).isNull() | (
+        is_plain_decimal(col) & col.contains(".") & (places > WIDE_PLACES))
 
 
 def number(c: Column | str) -> Column:
@@ -55,40 +75,46 @@ def number(c: Column | str) -> Column:
     return F.when(is_plain_decimal(col), col.try_cast("double"))
 
 
-def round_half_away(total: str, n: str, digits: int = 2) -> Column:
+def exact_total(column: str) -> Column:
+    """The whole sum of a measure from the aggregates of :func:`exact_mean_aggs`."""
+    ordinary = F.col(f"__s_{column}").cast("decimal(36,12)")
+    wide = F.col(f"__r_{column}").try_cast("decimal(36,12)")
+    return F.when(wide.isNull(), ordinary).when(ordinary.isNull(), wide).otherwise((ordinary + wide).try_cast("decimal(36,12)"))
+
+
+def round_half_away(total: Column, n: Column, digits: int = 2) -> Column:
     """Round ``total / n`` half away from zero, exactly, from an exact decimal sum.
 
-    ``total`` names a decimal sum column and ``n`` a count column.  With
-    ``m = 10**digits`` the result is ``sign(total) * ((2*m*|total| + n) div (2*n)) / m``;
-    the integral division runs on decimals, so nothing is rounded in binary
-    before the final division.  NULL when ``n`` is 0 or NULL.
+    The result is the number of whole steps of ``n / 10**digits`` in ``total`` plus half a step.  All of this is done in
+    decimals that hold every digit, so nothing is rounded in binary before the end.  NULL when ``n`` is 0 or NULL.
     """
-    scale = 10 ** digits
-    return F.expr(
-        f"CASE WHEN `{n}` > 0 THEN sign(`{total}`) * "
-        f"((abs(`{total}`) * {2 * scale} + cast(`{n}` AS decimal(20,0))) "
-        f"div cast(2 * `{n}` AS decimal(20,0))) / {float(scale)} END"
-    )
+    count = F.nullif(n, F.lit(0)).cast("decimal(18,0)")
+    step = count * F.lit(Decimal(1).scaleb(-digits))
+    raised = F.abs(total) + count * F.lit(Decimal(5).scaleb(-digits - 1))
+    steps = ((raised - raised % step) / step).cast("decimal(36,0)")
+    return (F.when(total < 0, -steps).otherwise(steps) / 10**digits).cast("double")
 
 
-def parsed(df, keys: list[str], columns: list[str]):
-    """``keys`` and each measure of ``columns`` as an exact decimal (NULL unless a plain decimal).
+def parsed(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """``keys`` and both parts of each measure of ``columns`` as exact decimals (NULL unless a plain decimal).
 
     Parsing once in a projection before the aggregation keeps each value's
     pattern match and cast to a single evaluation, however many aggregates use it.
     """
-    return df.select(*keys, *[exact_value(c).alias(c) for c in columns])
+    return df.select(*keys, *[exact_value(c).alias(c) for c in columns], *[wide_value(c).alias(f"__wide_{c}") for c in columns])
 
 
 def exact_mean_aggs(columns: list[str]) -> list[Column]:
-    """Aggregates for exact means over parsed columns: a decimal sum and a count per column."""
-    aggs = []
-    for c in columns:
-        aggs.append(F.sum(c).alias(f"__s_{c}"))
-        aggs.append(F.count(c).alias(f"__n_{c}"))
-    return aggs
+    """Aggregates for exact means over parsed columns: both parts of the sum, and a count, per column."""
+    return [a for c in columns for a in (F.sum(c).alias(f"__s_{c}"), F.sum(f"__wide_{c}").alias(f"__r_{c}"),
+                                         F.count(F.coalesce(c, f"__wide_{c}")).alias(f"__n_{c}"))]
+
+
+def merged_mean_aggs(columns: list[str]) -> list[Column]:
+    """The same aggregates over rows that already hold them."""
+    return [F.sum(f"{part}{c}").alias(f"{part}{c}") for c in columns for part in ("__s_", "__r_", "__n_")]
 
 
 def exact_mean_columns(columns: list[str], digits: int = 2) -> list[Column]:
     """Rounded means from the aggregates of :func:`exact_mean_aggs`."""
-    return [round_half_away(f"__s_{c}", f"__n_{c}", digits).alias(c) for c in columns]
+    return [round_half_away(exact_total(c), F.col(f"__n_{c}"), digits).alias(c) for c in columns]

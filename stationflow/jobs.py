@@ -245,6 +245,11 @@ def unparsable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unparsable_values(_t(spark, data_dir).raw_weather)
 
 
+def numbers_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures with more digits than exact means hold, per column."""
+    return quality.numbers_out_of_range(_t(spark, data_dir).raw_weather)
+
+
 def station_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported slots against the 144 expected, per station-day."""
     return quality.station_day_completeness(_t(spark, data_dir).raw_weather)

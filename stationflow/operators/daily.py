@@ -21,6 +21,7 @@ from stationflow.functions.measures import (
     MEASURES,
     exact_mean_aggs,
     exact_mean_columns,
+    exact_total,
     number,
     parsed,
     round_half_away,
@@ -52,9 +53,9 @@ def daily_averages(raw: DataFrame, measures: list[str] | None = None,
 def round_metrics(raw: DataFrame, measure: str = "air_temperature_c") -> DataFrame:
     """Unrounded exact mean and its half-away-from-zero rounding per station-day."""
     agg = parsed(raw, KEYS, [measure]).groupBy(*KEYS).agg(*exact_mean_aggs([measure]))
-    s, n = f"__s_{measure}", f"__n_{measure}"
-    raw_mean = F.when(F.col(n) > 0, F.col(s).cast("double") / F.col(n))
-    return agg.select(*KEYS, raw_mean.alias("raw_mean"), round_half_away(s, n).alias("rounded"))
+    total, n = exact_total(measure), F.col(f"__n_{measure}")
+    raw_mean = F.when(n > 0, total.cast("double") / n)
+    return agg.select(*KEYS, raw_mean.alias("raw_mean"), round_half_away(total, n).alias("rounded"))
 
 
 def _stacked_labels(raw: DataFrame, kinds: dict[str, str]) -> DataFrame:

@@ -29,7 +29,7 @@ from stationflow.functions.dates import (
     utc_date,
     utc_midnight,
 )
-from stationflow.functions.measures import DIRECTIONS, KEYS, MEASURES, exact_mean_columns, parsed
+from stationflow.functions.measures import DIRECTIONS, KEYS, MEASURES, exact_mean_aggs, exact_mean_columns, merged_mean_aggs, parsed
 from stationflow.operators import daily
 
 # Daily append runs start on this date, at this hour (UTC).
@@ -181,11 +181,10 @@ def fct_daily_replay(raw: DataFrame, directions: DataFrame, first_run: dt.date =
                        & F.col("city_code").isNotNull())
              .withColumn("run_date", run_date_of("loaded_at", first_run, hour)))
     sums = (parsed(keyed, [*KEYS, "run_date"], MEASURES).groupBy(*KEYS, "run_date")
-            .agg(*[F.sum(m).alias(f"__s_{m}") for m in MEASURES], *[F.count(m).alias(f"__n_{m}") for m in MEASURES]))
+            .agg(*exact_mean_aggs(MEASURES)))
     visible = sums.join(runs, "input_date", "inner").where(F.col("run_date") <= F.col("append_run"))
     means = (visible.groupBy(*KEYS, "append_run")
-             .agg(*[F.sum(f"__s_{m}").alias(f"__s_{m}") for m in MEASURES],
-                  *[F.sum(f"__n_{m}").alias(f"__n_{m}") for m in MEASURES])
+             .agg(*merged_mean_aggs(MEASURES))
              .select(*KEYS, "append_run", *exact_mean_columns(MEASURES)))
     chosen = (win.join(runs, (win["input_date"] == runs["input_date"]) & (win["at_run"] == runs["append_run"]),
                        "left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationflow.functions.measures import KEYS, MEASURES, PLAIN_DECIMAL
+from stationflow.functions.measures import KEYS, MEASURES, PLAIN_DECIMAL, out_of_range, wide_value
 from stationflow.sources.tables import READING_COLUMNS
 
 # The 11 value columns of a reading (everything after the key and time).
@@ -77,6 +77,15 @@ def require_same_schema(expected: T.StructType, batch: DataFrame) -> None:
         raise SchemaChanged(f"schema change refused: {diffs}")
 
 
+def numbers_out_of_range(raw: DataFrame) -> DataFrame:
+    """Per column, plain decimals with more digits than exact means hold: ``rows``, and how many means leave out.
+
+    The others count with the digits past the 12th decimal place cut off.
+    """
+    texts = raw.unpivot([], MEASURES, "column_name", "value").where(out_of_range("value"))
+    return texts.groupBy("column_name").agg(F.count(F.lit(1)).alias("rows"), F.count_if(wide_value("value").isNull()).alias("left_out"))
+
+
 def unparsable_values(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows per measure column and class: 'null', 'number', 'quasi', 'incomplete' or the text itself."""
     columns = columns or MEASURES

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationflow.functions.dates import freshness_status, seconds_since_midnight, utc_date
-from stationflow.functions.measures import KEYS, MEASURES, parsed, round_half_away
+from stationflow.functions.measures import KEYS, MEASURES, exact_mean_aggs, exact_mean_columns, merged_mean_aggs, parsed
 from stationflow.operators import daily
 from stationflow.sources import storage
 from stationflow.sources.tables import SCHEMAS
@@ -60,7 +60,8 @@ class DailyRollupStream(core.StreamJob):
         self.sum_schema = T.StructType(
             [T.StructField("input_date", T.DateType()), T.StructField("province_code", T.StringType()),
              T.StructField("city_code", T.StringType())]
-            + [T.StructField(f"__s_{m}", T.DecimalType(34, 6)) for m in MEASURES]
+            + [T.StructField(f"__s_{m}", T.DecimalType(18, 3)) for m in MEASURES]
+            + [T.StructField(f"__r_{m}", T.DecimalType(38, 12)) for m in MEASURES]
             + [T.StructField(f"__n_{m}", T.LongType()) for m in MEASURES])
         self.label_schema = T.StructType(
             [T.StructField("input_date", T.DateType()), T.StructField("city_code", T.StringType()),
@@ -70,15 +71,14 @@ class DailyRollupStream(core.StreamJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         keyed = batch.where(F.col("input_date").isNotNull() & F.col("province_code").isNotNull()
                             & F.col("city_code").isNotNull())
-        sums = parsed(keyed, KEYS, MEASURES).groupBy(*KEYS).agg(
-            *[F.sum(m).cast("decimal(34,6)").alias(f"__s_{m}") for m in MEASURES],
-            *[F.count(m).alias(f"__n_{m}") for m in MEASURES])
+        sums = parsed(keyed, KEYS, MEASURES).groupBy(*KEYS).agg(*exact_mean_aggs(MEASURES))
+        sums = sums.select(*[F.col(f.name).cast(f.dataType) for f in self.sum_schema])
         pairs = [F.struct(F.lit(k).alias("kind"), F.col(c).alias("label")) for k, c in daily.KIND_COLUMNS.items()]
         labels = (batch.where(F.col("city_code").isNotNull() & F.col("input_date").isNotNull())
                   .select("input_date", "city_code", "province_code", F.explode(F.array(*pairs)).alias("p"))
                   .groupBy("input_date", "city_code", "province_code", "p.kind", "p.label")
                   .agg(F.count(F.lit(1)).alias("c")))
-        core.write_batch(sums.select(*self.sum_schema.fieldNames()), self.sums, batch_id, ("input_date",))
+        core.write_batch(sums, self.sums, batch_id, ("input_date",))
         core.write_batch(labels.select(*self.label_schema.fieldNames()), self.labels, batch_id, ("input_date",))
         self._refresh(core.dates_in(batch), batch_id)
 
@@ -86,9 +86,7 @@ class DailyRollupStream(core.StreamJob):
         touched = (F.col("batch_id") <= batch_id) & F.col("input_date").isin(dates)
         s = core.read_log(self.spark, self.sums, self.sum_schema).where(touched)
         lab = core.read_log(self.spark, self.labels, self.label_schema).where(touched)
-        totals = s.groupBy(*KEYS).agg(*[F.sum(f"__s_{m}").alias(f"__s_{m}") for m in MEASURES],
-                                      *[F.sum(f"__n_{m}").alias(f"__n_{m}") for m in MEASURES])
-        means = totals.select(*KEYS, *[round_half_away(f"__s_{m}", f"__n_{m}").alias(m) for m in MEASURES])
+        means = s.groupBy(*KEYS).agg(*merged_mean_aggs(MEASURES)).select(*KEYS, *exact_mean_columns(MEASURES))
         counts = lab.groupBy("input_date", "city_code", "province_code", "kind", "label") \
             .agg(F.sum("c").alias("count_row"))
         w = counts.groupBy("input_date", "city_code").agg(

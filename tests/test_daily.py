@@ -1,9 +1,10 @@
 """Daily roll-up on small hand-built station-days."""
 
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from stationflow.functions.measures import number
-from stationflow.operators import daily
+from stationflow.operators import daily, quality
 from stationflow.operators.daily import round_metrics
 from stationflow.sources.tables import SCHEMAS
 
@@ -109,3 +110,29 @@ def test_raw_mean_has_full_precision(spark):
     raw = spark.createDataFrame([("1",), ("1",), ("2",)], "air_temperature_c string").selectExpr(
         "date'2025-06-01' input_date", "'1' province_code", "'2' city_code", "air_temperature_c")
     assert round_metrics(raw).first()["raw_mean"] == 4 / 3
+
+
+def test_means_are_exact_for_long_numbers(spark):
+    groups = [["1.0049999"], ["1.005"], ["1.00500001", "1.0049999"], ["1.0050001", "1.0049999"], ["-1.004999999999"],
+              ["-1.0050000001", "-1.0049999999"], ["1234567890123456789"], ["1234567890123456789", "-1234567890123456788.5"],
+              ["0.000001", "-0.0000019"], ["0.0049999999", "0.0050000001"], ["0.0049999999"], ["0.0000001"] * 3, ["27.1", "27.2", "x"]]
+    rows = []
+    for i, values in enumerate(groups):
+        for v in values:
+            reading(rows, city_code=str(i), air_temperature_c=v)
+    got = {int(r["city_code"]): r["air_temperature_c"] for r in daily.daily_averages(frame(spark, rows)).collect()}
+    for i, values in enumerate(groups):
+        numbers = [Decimal(v) for v in values if v != "x"]
+        with localcontext(prec=60):
+            exact = (sum(numbers) / len(numbers)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        assert got[i] == float(exact), values
+    rounded = {int(r["city_code"]): r["rounded"] for r in round_metrics(frame(spark, rows)).collect()}
+    assert rounded == got
+
+
+def test_numbers_that_no_exact_sum_holds_are_reported(spark):
+    rows = []
+    for value in ["1" * 23, "0." + "1" * 13, "1.5", "x", None]:
+        reading(rows, humidity_pct=value)
+    report = {r["column_name"]: (r["rows"], r["left_out"]) for r in quality.numbers_out_of_range(frame(spark, rows)).collect()}
+    assert report == {"humidity_pct": (2, 1)}
