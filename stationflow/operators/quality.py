@@ -70,6 +70,11 @@ def check_schema(spark: SparkSession, expected: T.StructType, actual: T.StructTy
     return spark.createDataFrame(schema_differences(expected, actual), SCHEMA_DIFF_SCHEMA)
 
 
+def check_append(table: str, batch: DataFrame) -> DataFrame:
+    """What keeps ``batch`` from being appended to the Parquet table at path ``table``, by the schema in the table's files."""
+    return check_schema(batch.sparkSession, batch.sparkSession.read.parquet(table).schema, batch.schema)
+
+
 def require_same_schema(expected: T.StructType, batch: DataFrame) -> None:
     """Abort when ``batch`` adds, removes or retypes a column of ``expected``."""
     diffs = schema_differences(expected, batch.schema)

@@ -163,16 +163,24 @@ def dated_csv_path(root: str, entity: str, day: dt.date | None) -> str:
 
 
 def export_dated_csv(df: DataFrame, root: str, entity: str, day: dt.date) -> str:
-    """Write ``df`` as the file ``<root>/<entity>/<entity>-YYYYMMDD.csv`` and return its path.
+    """Write ``df`` as the file ``<root>/<entity>/<entity>-YYYYMMDD.csv`` and return its path."""
+    path = dated_csv_path(root, entity, day)
+    write_single_csv(df, path)
+    return path
+
+
+def write_single_csv(df: DataFrame, path: str, byte_order_mark: bool = False) -> None:
+    """Write ``df`` as one CSV file, with a header line, in whatever file system ``path`` names.
 
-    One task writes the file: a scrape lists provinces or stations, a few thousand rows at most.
+    One task writes the file: a scrape or a lookup table has a few thousand rows at most.
     """
-    path = dated_csv_path(root, entity, day)
+    if byte_order_mark:
+        df = df.withColumnRenamed(df.columns[0], "\ufeff" + df.columns[0])
     parts = f"{path}-{uuid.uuid4().hex[:12]}"
     df.coalesce(1).write.options(**CSV_OPTIONS).csv(parts)
     _publish_part(df.sparkSession, parts, path)
-    file_system(df.sparkSession, parts)[0].delete(file_system(df.sparkSession, parts)[1], True)
-    return path
+    fs, folder, _ = file_system(df.sparkSession, parts)
+    fs.delete(folder, True)
 
 
 def _publish_part(spark: SparkSession, folder: str, path: str) -> None:

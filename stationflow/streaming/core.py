@@ -48,6 +48,35 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType, before: int |
     return df.where(F.col("batch_id") < before) if before is not None else df
 
 
+#: Batches after which a small log is gathered into one snapshot.
+SNAPSHOT_EVERY = 20
+
+
+def write_small_log(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's rows to a log that is small as a whole, such as one row per loaded file."""
+    write_batch(df, f"{path}/from={batch_id // SNAPSHOT_EVERY * SNAPSHOT_EVERY}", batch_id)
+
+
+def read_small_log(spark: SparkSession, path: str, schema: T.StructType, before: int) -> DataFrame:
+    """Rows of the batches before ``before``: one snapshot of most of them, and the few logs since.
+
+    The first read after every ``SNAPSHOT_EVERY`` batches writes the snapshot; later ones look at nothing older.
+    """
+    first = before // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+    recent = read_log(spark, f"{path}/from={first}", schema, before).drop("batch_id")
+    return recent.unionByName(_snapshot(spark, path, schema, first)) if first else recent
+
+
+def _snapshot(spark: SparkSession, path: str, schema: T.StructType, end: int) -> DataFrame:
+    """Rows of all batches before ``end``, gathered in one file."""
+    folder = f"{path}/snapshot={end}"
+    if not storage.exists(spark, f"{folder}/_SUCCESS"):
+        read_small_log(spark, path, schema, end - SNAPSHOT_EVERY).unionByName(
+            read_log(spark, f"{path}/from={end - SNAPSHOT_EVERY}", schema).drop("batch_id")
+        ).coalesce(1).write.mode("overwrite").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
+
+
 def dates_in(batch: DataFrame, column: str | Column = "input_date") -> list[dt.date]:
     """The dates a batch holds, a few calendar days.  As literals in a filter they prune partitions."""
     return [r[0] for r in batch.select(column).distinct().collect() if r[0] is not None]

@@ -35,9 +35,9 @@ class LandingIngestStream(core.StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-        loaded = core.read_log(self.spark, self.files, FILES_SCHEMA, before=batch_id).select("file_name")
+        loaded = core.read_small_log(self.spark, self.files, FILES_SCHEMA, batch_id).select("file_name")
         fresh = firsts.join(loaded, "file_name", "left_anti")
-        core.write_batch(fresh, self.files, batch_id)
+        core.write_small_log(fresh, self.files, batch_id)
         lines = batch.join(fresh, ["file_name", "arrived_at"], "left_semi")
         accepted, rejected = parse_lines(lines)
         core.write_batch(rejected, self.quarantine, batch_id)

@@ -148,11 +148,10 @@ def closed_through(spark: SparkSession, log_path: str, batch_loads: DataFrame, b
     first load time (a load split over two batches), are ordered in a window.
     The work per batch therefore stays small however long the stream runs.
     """
-    log = read_loads(spark, log_path).where(F.col("batch_id") <= batch_id)
+    log = core.read_small_log(spark, log_path, LOAD_SCHEMA, batch_id)
     first = batch_loads.select(F.min("loaded_at")).scalar()
-    before = log.where((F.col("batch_id") < batch_id) & (F.col("loaded_at") < first)) \
-        .select(F.max("max_date")).scalar()
-    recent = (log.where(F.col("loaded_at") >= first)
+    before = log.where(F.col("loaded_at") < first).select(F.max("max_date")).scalar()
+    recent = (log.where(F.col("loaded_at") >= first).unionByName(batch_loads)
               .groupBy("loaded_at").agg(F.max("max_date").alias("m")))
     frame = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1 if strict else 0)
     through = F.greatest(F.max("m").over(frame), before)
@@ -161,10 +160,6 @@ def closed_through(spark: SparkSession, log_path: str, batch_loads: DataFrame, b
             .select("loaded_at", "through"))
 
 
-def read_loads(spark: SparkSession, path: str) -> DataFrame:
-    return core.read_log(spark, path, LOAD_SCHEMA)
-
-
 class LateQuarantineStream(core.StreamJob):
     """Rows that arrive after their date closed go to a quarantine table."""
 
@@ -177,7 +172,7 @@ class LateQuarantineStream(core.StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         per_load = batch.groupBy("loaded_at").agg(F.max("input_date").alias("max_date"))
-        core.write_batch(per_load, self.loads, batch_id)
+        core.write_small_log(per_load, self.loads, batch_id)
         closed = closed_through(self.spark, self.loads, per_load, batch_id, strict=True)
         marked = batch.join(F.broadcast(closed), "loaded_at", "inner")
         late = F.coalesce(F.col("input_date") < F.col("through"), F.lit(False))
@@ -241,7 +236,7 @@ class FreshnessStream(core.StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         per_load = batch.groupBy("loaded_at").agg(F.max("input_date").alias("max_date"))
-        core.write_batch(per_load, self.loads, batch_id)
+        core.write_small_log(per_load, self.loads, batch_id)
         mine = closed_through(self.spark, self.loads, per_load, batch_id, strict=False) \
             .withColumnRenamed("through", "latest_date")
         age = seconds_since_midnight("loaded_at", "latest_date")
