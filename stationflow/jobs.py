@@ -511,3 +511,20 @@ def product_changes(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
 def tune_forecast(spark: SparkSession, data_dir: str, split: dt.date = dt.date(2025, 5, 31)) -> DataFrame:
     """Forecast error of forests of 20 and 50 trees, 5 and 10 deep, on the days after ``split``."""
     return prediction.tune_forecast(spark, _t(spark, data_dir).raw_weather, split, [20, 50], [5, 10])
+
+
+def station_list_run(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2025, 6, 16), root: str | None = None) -> DataFrame:
+    """Station list job: the waiting scrapes taken into the history, and the pages to fetch for ``day`` from the stations in use."""
+    t = _t(spark, data_dir)
+    return refresh.station_list_run(spark, t.raw_city.unionByName(t.pending_city_scrapes), t.city_names, day, root)
+
+
+def daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest and lowest temperature, strongest gust, rain and sunshine of every station-day."""
+    return reports.daily_extremes(_t(spark, data_dir).raw_weather)
+
+
+def forecast_ranges(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Forecasts of run ``as_of``, or the latest, with the range in which the measured temperature should lie."""
+    t = _t(spark, data_dir)
+    return forecast.forecast_ranges(t.temperature_forecasts, t.raw_weather, as_of)

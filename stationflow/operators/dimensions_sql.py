@@ -135,3 +135,12 @@ FROM raw_city WHERE scraped_on = (SELECT max(scraped_on) FROM raw_city)
 
 # The province dimension, read from the materialised table.
 MATERIALIZE_TABLE_SQL = DIM_PROVINCE_SQL
+
+# Stations in use after the waiting scrapes, with the page to fetch for 2025-06-16.
+STATION_LIST_RUN_SQL = ("WITH every_scrape AS (SELECT * FROM raw_city UNION ALL BY NAME SELECT * FROM pending_city_scrapes), "
+                        + _history_ctes("every_scrape", "city_code", _CITY, _SENTINEL)) + """
+SELECT city_code, city_name, province_code, from_run AS in_use_since,
+  'https://obs-archive.example.jp/stats/view/10min_s1.php?prec_no=' || province_code || '&block_no=' || city_code
+  || '&year=2025&month=6&day=16&view=' AS request_url
+FROM v WHERE to_run IS NULL
+"""

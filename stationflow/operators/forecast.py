@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.measures import MEASURES
@@ -255,3 +255,40 @@ def backtest_errors(pairs: DataFrame) -> DataFrame:
     return (pairs.groupBy(F.datediff("input_date", "as_of").cast("int").alias("lead_days"))
             .agg(F.count(F.lit(1)).alias("pairs"),
                  F.avg(F.abs(F.col("air_temperature_c") - F.col("actual"))).alias("mae")))
+
+
+def nearest_rank(rows: DataFrame, groups: list[str], value: str, percents: list[int]) -> DataFrame:
+    """Exact percentiles of ``value`` per group: the smallest one that at least that share of them doesn't exceed.
+
+    Hundredths are counted first, so a task orders at most the distinct values within one hundredth, not a whole group.
+    """
+    binned = rows.select(*groups, value, F.floor(F.col(value) * 100).alias("bin"))
+    order = Window.partitionBy(*groups).orderBy("bin")
+    counts = (binned.groupBy(*groups, "bin").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("before", F.sum("n").over(order) - F.col("n")).withColumn("total", F.sum("n").over(Window.partitionBy(*groups))))
+    wanted = (counts.withColumn("percent", F.explode(F.array(*map(F.lit, percents))))
+              .withColumn("rank", F.expr("(total * percent + 99) div 100 - before")).where("rank between 1 and n"))
+    within = Window.partitionBy(*groups, "percent").orderBy(value)
+    found = (binned.join(wanted.select(*groups, "bin", "percent", "rank", "total"), [*groups, "bin"])
+             .groupBy(*groups, "percent", "rank", "total", value).agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("up_to", F.sum("n").over(within)).where("up_to >= rank"))
+    return found.groupBy(*groups, "total").agg(*[F.min(F.when(F.col("percent") == p, F.col(value))).alias(f"p{p}") for p in percents])
+
+
+def forecast_ranges(forecasts: DataFrame, raw: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """Each forecast of run ``as_of`` (by default the latest) with the range that 80 percent of past errors leave it.
+
+    Past errors are those of all stations with the same model version and lead time, known by ``as_of``.
+    """
+    as_of = as_of or forecasts.agg(F.max("run_date")).first()[0]
+    run = F.lit(as_of).cast("date")
+    f = latest_per_key(forecasts, ["run_date", *STATION, "input_date"]).withColumn("lead_days", F.datediff("input_date", "run_date").cast("int"))
+    measured = actual_temperatures(raw).withColumnRenamed("air_temperature_c", "measured")
+    past = f.where((F.col("run_date") < run) & (F.col("input_date") <= run)).join(measured, [*STATION, "input_date"])
+    errors = past.withColumn("error", F.col("measured") - F.col("air_temperature_c"))
+    # One row per model version and lead time.
+    ranges = nearest_rank(errors, ["model_version", "lead_days"], "error", [10, 90])
+    at = lambda p: F.round(F.col("air_temperature_c") + F.col(p), 2)
+    return (f.where(F.col("run_date") == run).join(ranges, ["model_version", "lead_days"], "left")
+            .select(*STATION, "input_date", "model_version", "lead_days", "air_temperature_c", at("p10").alias("low_c"),
+                    at("p90").alias("high_c"), F.coalesce("total", F.lit(0)).cast("long").alias("errors")))

@@ -59,3 +59,16 @@ SELECT province_code, city_code, input_date, air_temperature_c, kind FROM (
 PREPARE_TRAINING_DATA_SQL = f"""
 SELECT * FROM ({WEATHER_DAILY_SQL}) WHERE input_date BETWEEN DATE '2025-06-02' AND DATE '2025-06-11'
 """
+
+# Forecasts of the latest run with the range that past errors of their model and lead time leave them.
+FORECAST_RANGES_SQL = f"""
+WITH {_ACTUAL}, {_LATEST_PER_RUN}, r AS (SELECT max(run_date) AS as_of FROM temperature_forecasts),
+l AS (SELECT *, CAST(input_date - run_date AS INTEGER) AS lead_days FROM f),
+e AS (SELECT model_version, lead_days, count(*) AS n, percentile_disc(0.1) WITHIN GROUP (ORDER BY actual - air_temperature_c) AS lo,
+        percentile_disc(0.9) WITHIN GROUP (ORDER BY actual - air_temperature_c) AS hi
+      FROM l JOIN actual USING (province_code, city_code, input_date), r
+      WHERE run_date < as_of AND input_date <= as_of AND actual IS NOT NULL GROUP BY ALL)
+SELECT province_code, city_code, input_date, l.model_version, l.lead_days, air_temperature_c, round(air_temperature_c + lo, 2),
+  round(air_temperature_c + hi, 2), coalesce(n, 0)
+FROM l JOIN r ON run_date = as_of LEFT JOIN e ON e.model_version = l.model_version AND e.lead_days = l.lead_days
+"""

@@ -86,3 +86,30 @@ SELECT st.input_date, st.province_code, jp.province_name, en.province_en, count(
 FROM st LEFT JOIN jp USING (province_code) LEFT JOIN en USING (province_code)
 GROUP BY st.input_date, st.province_code, jp.province_name, en.province_en
 """
+
+_WHOLE = r"CASE WHEN regexp_full_match({0}, '-?[0-9]+(\.[0-9]+)?') THEN CAST({0} AS DECIMAL(34,12)) END"
+
+
+def _slot(measure: str, value: str | None = None) -> str:
+    value = value or _WHOLE.format(measure)
+    return f"""(SELECT DISTINCT ON (input_date, province_code, city_code, obs_time) input_date, province_code, city_code, obs_time, x
+    FROM (SELECT *, {value} AS x FROM k) WHERE x IS NOT NULL
+    ORDER BY input_date, province_code, city_code, obs_time, loaded_at DESC, x DESC)"""
+
+
+# Extremes with their times, and totals, per station-day.
+DAILY_EXTREMES_SQL = f"""
+WITH k AS (SELECT * FROM raw_weather WHERE input_date IS NOT NULL AND province_code IS NOT NULL AND city_code IS NOT NULL),
+d AS (SELECT input_date, province_code, city_code, count(DISTINCT obs_time) AS readings FROM k GROUP BY ALL),
+t AS (SELECT input_date, province_code, city_code, CAST(max(x) AS DOUBLE) AS hi, arg_min(obs_time, struct_pack(a := -x, b := obs_time)) AS hi_time,
+        CAST(min(x) AS DOUBLE) AS lo, arg_min(obs_time, struct_pack(a := x, b := obs_time)) AS lo_time
+      FROM {_slot('air_temperature_c')} GROUP BY ALL),
+g AS (SELECT input_date, province_code, city_code, CAST(max(x) AS DOUBLE) AS gust, arg_min(obs_time, struct_pack(a := -x, b := obs_time)) AS gust_time
+      FROM {_slot('wind_speed_max_ms')} GROUP BY ALL),
+p AS (SELECT input_date, province_code, city_code, CAST(sum(x) AS DOUBLE) AS rain
+      FROM {_slot('precipitation_mm', "CASE WHEN precipitation_mm = '--' THEN 0 ELSE " + _WHOLE.format('precipitation_mm') + " END")} GROUP BY ALL),
+s AS (SELECT input_date, province_code, city_code, CAST(sum(x) AS DOUBLE) AS sun FROM {_slot('daylight_min')} GROUP BY ALL)
+SELECT d.*, hi, hi_time, lo, lo_time, gust, gust_time, rain, sun FROM d
+LEFT JOIN t USING (input_date, province_code, city_code) LEFT JOIN g USING (input_date, province_code, city_code)
+LEFT JOIN p USING (input_date, province_code, city_code) LEFT JOIN s USING (input_date, province_code, city_code)
+"""

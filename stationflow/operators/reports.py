@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationflow.functions.measures import KEYS
+from stationflow.functions.measures import KEYS, WIDE, exact_value, wide_value
 from stationflow.operators import daily, incremental
 from stationflow.operators.dimensions import english_names, filter_sentinel_cities, latest_scrape
 from stationflow.operators.history import as_of_versions, replay_history
 from stationflow.sources.pages import PAGE_STATES, page_rank, page_station_days
 
+# What the site shows for an interval without rain.
+NO_RAIN = "--"
+
 
 def _keyed(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("input_date").isNotNull() & F.col("province_code").isNotNull()
@@ -118,3 +121,27 @@ def daily_fact_drift(raw: DataFrame, directions: DataFrame) -> DataFrame:
         F.count_if(in_f & ~in_g).alias("missing"),
         F.count_if(in_f & in_g & ~F.col("fv").eqNullSafe(F.col("gv"))).alias("changed"),
         F.count_if(~in_f & in_g).alias("extra"))
+
+
+def daily_extremes(raw: DataFrame) -> DataFrame:
+    """Highest and lowest temperature and strongest gust per station-day, with their first times, and totals of rain and sunshine.
+
+    Each time of day counts once per measure: with the number loaded last, of equally late ones the largest.  The mark for
+    no rain is 0; other marks are no numbers.
+    """
+    value = lambda c: F.coalesce(exact_value(c).cast(WIDE), wide_value(c))
+    measures = {"air_temperature_c": value("air_temperature_c"), "wind_speed_max_ms": value("wind_speed_max_ms"),
+                "precipitation_mm": F.when(F.col("precipitation_mm") == NO_RAIN, F.lit(0).cast(WIDE)).otherwise(value("precipitation_mm")),
+                "daylight_min": value("daylight_min")}
+    slots = _keyed(raw).select(*KEYS, "obs_time", "loaded_at", *[v.alias(m) for m, v in measures.items()]).groupBy(*KEYS, "obs_time").agg(
+        *[F.max(F.when(F.col(m).isNotNull(), F.struct("loaded_at", m)))[m].alias(m) for m in measures])
+
+    def extreme(measure: str, sign: int, name: str) -> list[Column]:
+        first = F.min(F.when(F.col(measure).isNotNull(), F.struct((F.col(measure) * sign).alias("order"), "obs_time", measure)))
+        return [first[measure].cast("double").alias(name), first["obs_time"].alias(f"{name.rsplit('_', 1)[0]}_time")]
+
+    total = lambda m: F.sum(m).cast("double").alias(m)
+    return slots.groupBy(*KEYS).agg(
+        F.count("obs_time").alias("readings"), *extreme("air_temperature_c", -1, "max_temperature_c"),
+        *extreme("air_temperature_c", 1, "min_temperature_c"), *extreme("wind_speed_max_ms", -1, "max_gust_ms"),
+        total("precipitation_mm"), total("daylight_min"))

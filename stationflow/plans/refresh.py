@@ -22,9 +22,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.functions.dates import utc_date
 from stationflow.operators import dimensions, history
 from stationflow.session import scratch_dir
 from stationflow.sources import storage
+from stationflow.sources.pages import request_url
 
 
 def scrape_dates(scrapes: DataFrame, column: str = "scraped_on") -> list[dt.date]:
@@ -126,3 +128,9 @@ def city_refresh(spark: SparkSession, cities: DataFrame, names: DataFrame,
     return storage.read_current(spark, paths["history"]).select(
         "id", "city_code", "city_name", "city_en", "province_code", "url", *history.HISTORY_COLUMNS)
 
+
+def station_list_run(spark: SparkSession, cities: DataFrame, names: DataFrame, day: dt.date, work: str | None = None) -> DataFrame:
+    """Take the waiting scrapes into the kept station history; the stations in use, with the page to fetch for ``day``."""
+    stations = city_refresh(spark, cities, names, work).where("valid_to is null")
+    return stations.select("city_code", "city_name", "province_code", utc_date("valid_from").alias("in_use_since"),
+                           request_url(F.lit(day).cast("date")).alias("request_url"))

@@ -53,6 +53,9 @@ CASES = {
     "reload_table": (jobs.reload_table, dimensions_sql.RELOAD_TABLE_SQL),
     "export_dated_csv": (jobs.export_dated_csv, dimensions_sql.EXPORT_DATED_CSV_SQL),
     "materialize_table": (jobs.materialize_table, dimensions_sql.MATERIALIZE_TABLE_SQL),
+    "station_list_run": (jobs.station_list_run, dimensions_sql.STATION_LIST_RUN_SQL),
+    "daily_extremes": (jobs.daily_extremes, quality_sql.DAILY_EXTREMES_SQL),
+    "forecast_ranges": (jobs.forecast_ranges, forecast_sql.FORECAST_RANGES_SQL),
     "latest_forecasts": (jobs.latest_forecasts, forecast_sql.LATEST_FORECASTS_SQL),
     "forecast_accuracy": (jobs.forecast_accuracy, forecast_sql.FORECAST_ACCURACY_SQL),
     "product_coverage": (jobs.product_coverage, forecast_sql.PRODUCT_COVERAGE_SQL),
