@@ -22,7 +22,9 @@ GRAMS, PLACES = 4, 1 << 15
 FIT_TEXTS, LANDMARKS = 300, 60
 #: Ridge penalty for each fitted text.
 PENALTY = 1e-3
-#: A text of which no language is at least this likely is unknown.
+#: Texts whose places are held at once.
+ROWS = 512
+#: Stands for the language of a text without letters.
 UNKNOWN = "und"
 
 
@@ -81,7 +83,7 @@ def train(labelled: DataFrame) -> LanguageModel:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(1), rows=ROWS):
                 bits = np.packbits(presence(texts), axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(texts.first, len(bits)), pa.array([x.tobytes() for x in bits], pa.binary())],
@@ -122,7 +124,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            for texts in slices(batch.column(position)):
+            for texts in slices(batch.column(position), rows=ROWS):
                 values = unit(presence(texts)) @ model.weights
                 known = has_letter(texts) & bool(model.languages)
                 best = values.argmax(1) if model.languages else np.zeros(len(values), int)

@@ -33,8 +33,11 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that are more likely toxic than not, with the probability of each labelled category."""
     docs = table(spark, folder, "documents")
     labels = table(spark, folder, "labels").withColumn("low_quality", 1 - F.col("quality"))
-    chain = toxicity.train(docs, labels, ["low_quality", "toxic"])
-    return toxicity.rate(docs, chain).where("toxic >= 0.5")
+    categories = ["low_quality", "toxic"]
+    rated = toxicity.rate(docs, toxicity.train(docs, labels, categories))
+    # Without labels there is no probability, and no document is listed.
+    unknown = {c: F.lit(None).cast("double") for c in categories if c not in rated.columns}
+    return rated.withColumns(unknown).where("toxic >= 0.5")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import builtins
 import keyword
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -57,12 +58,18 @@ def find(text: str, compressor: zstandard.ZstdCompressor) -> list[dict]:
     found = [(m.start(), 0, ASSIGN, m.end()) for m in _assign.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, ACCESS, m.end()) for m in _access.finditer(text)]
     found += [(m.start(), 2, HEX, m.end()) for m in _hex.finditer(text)]
-    known = [(x[0], x[3]) for x in found]
+    known: list[list[int]] = []  # stretches of overlapping known forms, in order
+    for start, _, _, end in sorted(found):
+        if known and start < known[-1][1]:
+            known[-1][1] = max(known[-1][1], end)
+        else:
+            known.append([start, end])
     for m in _candidate.finditer(text):
         start, end = m.span()
         if not _sensitive.search(text, max(0, start - _BEFORE), start):
             continue
-        if not any(start < b and a < end for a, b in known) and novelty(text, start, end, compressor) >= LEAST_NOVELTY:
+        before = bisect_left(known, [end]) - 1
+        if (before < 0 or known[before][1] <= start) and novelty(text, start, end, compressor) >= LEAST_NOVELTY:
             found.append((start, 3, NOVEL, end))
     return [{"kind": kind, "start": start, "end": end} for start, _, kind, end in sorted(found)]
 

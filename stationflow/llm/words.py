@@ -66,8 +66,8 @@ def powers(n: int, step: int = _STEP) -> tuple[np.ndarray, np.ndarray]:
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[Texts]:
-    """The documents of a string column in slices of about ``most`` bytes (a longer document is one slice)."""
+def slices(column: pa.Array, most: int = SLICE_BYTES, rows: int | None = None) -> Iterator[Texts]:
+    """The documents of a string column in slices of about ``most`` bytes (a longer document is one slice) and ``rows`` rows."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     if not len(column):
         return
@@ -77,7 +77,7 @@ def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[Texts]:
     first = 0
     while first < len(column):
         end = max(first + 1, int(np.searchsorted(at, at[first] + most, "right")) - 1)
-        end = min(end, len(column))
+        end = min(end, len(column), first + (rows or len(column)))
         yield Texts(first, everything[at[first]:at[end]], at[first:end + 1] - at[first])
         first = end
 
