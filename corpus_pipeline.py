@@ -6,6 +6,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +18,35 @@ from stationflow.llm.graph import stored
 from stationflow.llm.queries import table
 
 
+#: Least score of a text in one of the learnt languages.  A text that has nothing in common with any scores 0.5, random
+#: letters less, and so do 2 real texts in 1,000.
+LEAST_SCORE = 0.505
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """A stage that returns all columns of the documents, whatever names it gives to columns of its own."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        used = ("doc_id", "text", "lang", "source", "n_chars")
+        plain = docs.toDF(*(c if c in used else f"own_{i}" for i, c in enumerate(docs.columns)))
+        return stage(spark, plain, sf_dir).toDF(*docs.columns)
+
+    return run_stage
+
+
+@keeps_columns
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents with a recognisable language.  The model learns from the labelled documents of the collection."""
+    """Keep documents in one of the languages of the collection, judged by their text alone.
+
+    The model learns from the labelled documents of the collection; if there are none, every document stays.
+    """
     model = language.train(table(spark, sf_dir, "documents"))
-    return language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    if not model.languages:
+        return docs
+    return language.identify(docs, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
 
 
 def named(docs: DataFrame) -> DataFrame:
@@ -28,6 +55,7 @@ def named(docs: DataFrame) -> DataFrame:
     return docs.withColumn("document", F.coalesce(F.col("doc_id").cast("long"), own))
 
 
+@keeps_columns
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 percent of its shingles: that with the lowest id.
 
@@ -39,6 +67,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return every.join(kept, "document", "left_semi").dropDuplicates(["document"]).select(docs.columns)
 
 
+@keeps_columns
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the ``benchmark`` table."""
     every = named(docs)
@@ -46,6 +75,7 @@ def no_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return every.join(leaks.select(F.col("doc_id").alias("document")), "document", "left_anti").select(docs.columns)
 
 
+@keeps_columns
 def no_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by their kind in brackets; ``n_chars`` follows the new text."""
     found = secret_scan.redact(secret_scan.find_secrets(docs))
