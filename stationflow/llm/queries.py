@@ -80,7 +80,7 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def passages_in_common(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of documents that share a passage of 50 words or more, nearly or exactly."""
+    """Passages of 50 words or more that occur in several documents, nearly or exactly, and the documents they connect."""
     return shared_passages.shared_passages(table(spark, folder, "documents"))
 
 

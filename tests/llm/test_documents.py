@@ -89,9 +89,9 @@ def test_repeated_strings_match_a_count_of_all_strings(docs, texts):
 
 def test_shared_passages_are_found_with_their_ends(docs):
     rows = shared_passages.shared_passages(docs).collect()
-    assert {80, 81, 82, 83, 84} <= {r.doc_id for r in rows} | {r.other_id for r in rows}
-    assert {r.start for r in rows if r.doc_id >= 80} == {40} and {r.end for r in rows if r.doc_id >= 80} == {100}
-    assert not {i for r in rows for i in (r.doc_id, r.other_id)} & set(range(20, 60))
+    assert sorted((r.doc_id, r.start, r.end, r.component_id) for r in rows if r.doc_id in range(80, 85)) == [
+        (i, 40, 100, 80) for i in range(80, 85)]
+    assert not {r.doc_id for r in rows} & set(range(20, 60))
 
 
 def test_benchmark_items_are_found_also_with_changed_words(spark, vocabulary, docs):
