@@ -16,12 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# What follows a tag's name; a quote opens a value only right after the equals sign.
+_attributes = r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+"
 #: Comments, elements whose content is never text, and tags.  An unclosed comment or element runs to the page's end.
 _token = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|title|textarea|select|iframe|svg|object|button)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+    rf"|<svg\b{_attributes}(?<=/)>"
+    rf"|<(?P<raw>script|style|noscript|template|title|textarea|select|iframe|svg|object|button)\b{_attributes}>"
     r".*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    rf"|<(?P<close>/?)(?P<name>[a-z][a-z0-9-]*)(?P<rest>{_attributes})>"
     r"|<[!?/][^>]*>", re.IGNORECASE | re.DOTALL)
 _inline = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark
     q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
