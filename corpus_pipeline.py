@@ -84,8 +84,8 @@ def no_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of each document, and one sampled segmentation, in the vocabulary of the folder that TOKENIZER_DIR names."""
-    return subwords.encode(docs, Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes(), samples=1)
+    """Pieces of each document, and distinct sampled segmentations, in the vocabulary of the folder that TOKENIZER_DIR names."""
+    return subwords.encode(docs, Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes())
 
 
 STAGES = [

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import sentencepiece
 
+import corpus_pipeline
 from stationflow.llm import queries
 
 
@@ -18,3 +19,8 @@ def test_encodings_and_samples_come_with_their_pieces(spark, tmp_path):
         assert r.pieces == model.encode(texts[r.doc_id])
         assert len({tuple(s.pieces) for s in r.samples}) == 2
         assert all(model.decode(s.pieces) == texts[r.doc_id] and len(s.pieces) == s.n_pieces for s in r.samples)
+
+
+def test_the_encoding_stage_draws_several_segmentations(spark):
+    docs = spark.createDataFrame([(1, "several reasonable explanations")], "doc_id long, text string")
+    assert len({tuple(s.pieces) for s in corpus_pipeline.encoded(spark, docs, "").first().samples}) == 2
