@@ -86,3 +86,11 @@ def test_ids_are_ordered_dense_and_survive_a_huge_group_of_copies(spark):
     by_id = sorted(out, key=lambda r: r["id"])
     keys = [((r["k"] is not None), r["k"] or 0, r["v"]) for r in by_id]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("report", [quality.repeated_readings])
+def test_reports_on_repeats_shuffle_keys_and_digests_only_once(spark, report):
+    raw = spark.range(1).select(*[F.expr("cast(if(id = 0, null, id) as string)").cast(f.dataType).alias(f.name)
+                                  for f in SCHEMAS["raw_weather"]])
+    plan = report(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
