@@ -88,7 +88,7 @@ def test_ids_are_ordered_dense_and_survive_a_huge_group_of_copies(spark):
     assert keys == sorted(keys)
 
 
-@pytest.mark.parametrize("report", [quality.repeated_readings])
+@pytest.mark.parametrize("report", [quality.repeated_readings, quality.station_day_completeness])
 def test_reports_on_repeats_shuffle_keys_and_digests_only_once(spark, report):
     raw = spark.range(1).select(*[F.expr("cast(if(id = 0, null, id) as string)").cast(f.dataType).alias(f.name)
                                   for f in SCHEMAS["raw_weather"]])
