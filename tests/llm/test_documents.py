@@ -144,6 +144,27 @@ def test_encodings_decode_to_the_text_and_samples_follow_their_probabilities(doc
     assert all(abs(n / 4000 - chance[c]) < 0.03 for c, n in first.items())
 
 
+def test_every_way_to_write_a_text_is_drawn_with_its_probability():
+    lattice = subwords.Lattice(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes())
+    ids = {p: i for i, p in enumerate(lattice.spelt) if not lattice.encoder.is_byte(i) and i > 2}
+
+    def ways(left):  # log-weight of each segmentation, by its pieces
+        if not left:
+            return {(): 0.0}
+        heads = {left[:k]: (ids[left[:k]],) for k in range(1, len(left) + 1) if left[:k] in ids}
+        if not any(len(x.decode("utf-8", "replace")) == 1 for x in heads):  # this character is no piece
+            heads[left[0].to_bytes()] = (int(lattice.bytes[left[0]]),)
+        weight = lambda x, i: 0 if 0x80 <= x[0] < 0xC0 else lattice.weight[-1] if lattice.encoder.is_byte(i) else lattice.weight[i]
+        return {i + rest: weight(x, i[0]) + w for x, i in heads.items() for rest, w in ways(left[len(x):]).items()}
+
+    for text in ("other", "the on", " a  b ", "né\n梦x", "\U0001F9FFab"):
+        want = ways(b" " + text.encode())
+        whole = np.logaddexp.reduce(list(want.values()))
+        found = {tuple(x.tolist()): p for x, p, _ in lattice.sample(lattice.encode([text])[0], len(want) + 1, 7)}
+        assert found.keys() == want.keys()
+        assert all(abs(found[x] - want[x] + whole) < 1e-5 for x in want)
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark, vocabulary):
     rng = random.Random(9)
     pools = {"aa": vocabulary[:200], "bb": [w.translate(str.maketrans("abcdefghijklmnop", "qrstuvwxyzklmnop")) for w in vocabulary[:200]]}
