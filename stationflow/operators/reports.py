@@ -133,7 +133,9 @@ def daily_extremes(raw: DataFrame) -> DataFrame:
     measures = {"air_temperature_c": value("air_temperature_c"), "wind_speed_max_ms": value("wind_speed_max_ms"),
                 "precipitation_mm": F.when(F.col("precipitation_mm") == NO_RAIN, F.lit(0).cast(WIDE)).otherwise(value("precipitation_mm")),
                 "daylight_min": value("daylight_min")}
-    slots = _keyed(raw).select(*KEYS, "obs_time", "loaded_at", *[v.alias(m) for m, v in measures.items()]).groupBy(*KEYS, "obs_time").agg(
+    # The aggregates need sorted rows.  Sorted after the shuffle, they take little memory at once, and their short texts are shuffled only.
+    rows = _keyed(raw).select(*KEYS, "obs_time", "loaded_at", *measures).repartition(*KEYS)
+    slots = rows.select(*KEYS, "obs_time", "loaded_at", *[v.alias(m) for m, v in measures.items()]).groupBy(*KEYS, "obs_time").agg(
         *[F.max(F.when(F.col(m).isNotNull(), F.struct("loaded_at", m)))[m].alias(m) for m in measures])
 
     def extreme(measure: str, sign: int, name: str) -> list[Column]:
