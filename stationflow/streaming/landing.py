@@ -2,8 +2,8 @@
 
 Landing deliveries arrive as files of landing lines ``(file_name, arrived_at,
 line_no, line)``.  Each micro-batch keeps, per file name, its earliest
-delivery in the batch, drops file names an earlier batch already loaded (a
-small per-batch log of loaded names), parses the lines, appends accepted
+delivery in the batch, drops other deliveries of file names that an earlier batch
+already loaded (a small per-batch log of loaded deliveries), parses the lines, appends accepted
 readings to the date-partitioned raw table and quarantines rejected lines
 with their file name and line number.  All writes are keyed by batch id, so a
 batch replayed after a restart overwrites its own output.
@@ -35,10 +35,11 @@ class LandingIngestStream(core.StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-        loaded = core.read_small_log(self.spark, self.files, FILES_SCHEMA, batch_id).select("file_name")
+        loaded = core.read_small_log(self.spark, self.files, FILES_SCHEMA, batch_id)
         fresh = firsts.join(loaded, "file_name", "left_anti")
         core.write_small_log(fresh, self.files, batch_id)
-        lines = batch.join(fresh, ["file_name", "arrived_at"], "left_semi")
+        # The lines of a large delivery may come in several batches.
+        lines = batch.join(F.broadcast(fresh.unionByName(loaded)), ["file_name", "arrived_at"], "left_semi")
         accepted, rejected = parse_lines(lines)
         core.write_batch(rejected, self.quarantine, batch_id)
         rows = accepted.select(*READING_COLUMNS, "file_name",
