@@ -52,7 +52,8 @@ def presence(texts: Texts) -> np.ndarray:
 
 def unit(rows: np.ndarray) -> np.ndarray:
     rows = rows.astype(np.float32)
-    return rows / np.sqrt(np.maximum(rows.sum(1, keepdims=True), 1))
+    rows /= np.sqrt(np.maximum(rows.sum(1, keepdims=True), 1))
+    return rows
 
 
 def fit(rows: np.ndarray, languages: np.ndarray) -> LanguageModel:

@@ -31,6 +31,8 @@ from stationflow.llm.words import mixed
 FLATNESS = 0.6
 #: Words whose encodings a task remembers, and bytes of words whose lattices it remembers.
 REMEMBERED, REMEMBERED_BYTES = 500_000, 3_000_000
+#: Words whose lattices are built at once, and texts that are encoded at once; they bound the temporary arrays of a task.
+GROWN_WORDS, TEXTS = 4000, 128
 
 
 @lru_cache(maxsize=2)
@@ -77,6 +79,10 @@ class Lattice:
                 self.onward[states[p[:-1]], p[-1]] = i
             if len(p) > 1:
                 self.joined[p[-2], p[-1]] = True
+        self.forget_all()
+
+    def forget_all(self) -> None:
+        """Drop all that is known of words, so that a worker process which goes on to other tasks does not hold it."""
         self.known: dict[str, bytes] = {}
         #: Words whose pieces don't give them back.
         self.changed: set[str] = set()
@@ -92,6 +98,19 @@ class Lattice:
         self.edges = np.zeros(1, np.int64)
         self.piece, self.next = np.zeros(0, np.int32), np.zeros(0, np.int32)
         self.log, self.upto = np.zeros(0, np.float32), np.zeros(0, np.float32)
+        #: Items in use of each of these arrays; the rest is room for more.
+        self.used = {"cells": 1, "heads": 0, "edges": 1, "piece": 0, "next": 0, "log": 0, "upto": 0}
+
+    def append(self, name: str, new: np.ndarray) -> None:
+        """Add items to one of the arrays of lattices; a full array is replaced by one with as much room again."""
+        whole, used = getattr(self, name), self.used[name]
+        end = used + len(new)
+        if end > len(whole):
+            larger = np.empty(2 * end, whole.dtype)
+            larger[:used] = whole[:used]
+            setattr(self, name, whole := larger)
+        whole[used:end] = new
+        self.used[name] = end
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Canonical pieces of each text.  No piece reaches over the space before a word, so words are encoded once."""
@@ -175,25 +194,25 @@ class Lattice:
         upto = np.cumsum(np.exp(value))
         upto -= np.repeat(np.r_[0, upto[bounds[1:-1] - 1]], count)
         upto[bounds[1:] - 1] = 2
-        before, kept = len(self.edges) - 1, data[heads] != 0xFF
+        before, kept = self.used["edges"] - 1, data[heads] != 0xFF
         after[after >= 0] += before
-        self.cells = np.concatenate([self.cells, self.cells[-1] + np.cumsum(kept)[~kept]])
-        self.heads = np.concatenate([self.heads, node[heads[kept]] + np.int32(before)])
-        self.edges = np.concatenate([self.edges, self.edges[-1] + bounds[1:]])
-        self.piece, self.next = np.concatenate([self.piece, pieces]), np.concatenate([self.next, after])
-        self.log = np.concatenate([self.log, value.astype(np.float32)])
-        self.upto = np.concatenate([self.upto, upto.astype(np.float32)])
+        self.append("cells", self.cells[self.used["cells"] - 1] + np.cumsum(kept)[~kept])
+        self.append("heads", node[heads[kept]] + np.int32(before))
+        self.append("edges", self.edges[before] + bounds[1:])
+        for name, new in (("piece", pieces), ("next", after), ("log", value), ("upto", upto)):
+            self.append(name, new)
 
     def starts(self, texts: list[str | None]) -> list[np.ndarray]:
         """The first node of each cell of each text; None is a text without pieces."""
-        if len(self.edges) > REMEMBERED_BYTES:
+        if self.used["edges"] > REMEMBERED_BYTES:
             self.forget()
         # No piece reaches over the space before a word.
         words = [[] if x is None else x.split(" ") if plain(x) else [w[1:] for w in re.findall(" +[^ ]*", " " + x)] for x in texts]
         old, sizes = len(self.places), np.array(list(map(len, words)))
         word = np.fromiter(map(self.places.__getitem__, itertools.chain.from_iterable(words)), np.int64, sizes.sum())
-        if len(self.places) > old:
-            self.grow(list(itertools.islice(self.places, old, None)))
+        new = list(itertools.islice(self.places, old, None))
+        for k in range(0, len(new), GROWN_WORDS):
+            self.grow(new[k:k + GROWN_WORDS])
         first, many = self.cells[word], self.cells[word + 1] - self.cells[word]
         ends = np.r_[0, np.cumsum(many)]
         heads = self.heads[np.repeat(first - ends[:-1], many) + np.arange(ends[-1])]
@@ -317,30 +336,36 @@ def encode(docs: DataFrame, model: bytes, samples: int = 2, seed: int = 0, with_
     A null text has null results; an empty one has no pieces and one empty segmentation.
     """
 
+    pieces_type = pa.list_(pa.int32())
+    sample_type = pa.struct([("n_pieces", pa.int32()), ("log_prob", pa.float64()), ("inclusion", pa.float64()), ("pieces", pieces_type)])
+
+    def coded_batch(lattice: Lattice, batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        coded = lattice.encode([x or "" for x in texts])
+        decoded = [x if x and lattice.kept(x) else lattice.decode(c) for x, c in zip(texts, coded, strict=True)]
+        keys = [int(mixed(np.array([hash((seed, i or 0)) % 2**64], np.uint64))[0]) for i in ids]
+        found = lattice.samples([x if len(c) else None for x, c in zip(decoded, coded, strict=True)], samples, keys)
+        found = [[] if x is None else y for x, y in zip(texts, found, strict=True)]
+        each = list(itertools.chain.from_iterable(found))
+        fields = [pa.array([len(s) for s, *_ in each], pa.int32()), pa.array([p for _, p, _ in each], pa.float64()),
+                  pa.array([q for *_, q in each], pa.float64()),
+                  pa.array([s if with_pieces else None for s, *_ in each], pieces_type)]
+        ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32(), mask=np.array([*(x is None for x in texts), False]))
+        drawn = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, fields=list(sample_type)))
+        return pa.RecordBatch.from_arrays([
+            batch.column(0), pa.array([None if x is None else len(c) for x, c in zip(texts, coded, strict=True)], pa.int64()),
+            pa.array([None if x is None else x == y for x, y in zip(texts, decoded, strict=True)], pa.bool_()),
+            pa.array([c if with_pieces and x is not None else None for x, c in zip(texts, coded, strict=True)], pieces_type),
+            drawn], ["doc_id", "n_pieces", "exact", "pieces", "samples"])
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = lattice_of(model)
-        pieces_type = pa.list_(pa.int32())
-        sample_type = pa.struct([("n_pieces", pa.int32()), ("log_prob", pa.float64()), ("inclusion", pa.float64()), ("pieces", pieces_type)])
-        for whole in batches:
-            for first in range(0, whole.num_rows, 256):
-                batch = whole.slice(first, 256)
-                ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-                coded = lattice.encode([x or "" for x in texts])
-                decoded = [x if x and lattice.kept(x) else lattice.decode(c) for x, c in zip(texts, coded, strict=True)]
-                keys = [int(mixed(np.array([hash((seed, i or 0)) % 2**64], np.uint64))[0]) for i in ids]
-                found = lattice.samples([x if len(c) else None for x, c in zip(decoded, coded, strict=True)], samples, keys)
-                found = [[] if x is None else y for x, y in zip(texts, found, strict=True)]
-                each = list(itertools.chain.from_iterable(found))
-                fields = [pa.array([len(s) for s, *_ in each], pa.int32()), pa.array([p for _, p, _ in each], pa.float64()),
-                          pa.array([q for *_, q in each], pa.float64()),
-                          pa.array([s if with_pieces else None for s, *_ in each], pieces_type)]
-                ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32(), mask=np.array([*(x is None for x in texts), False]))
-                drawn = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, fields=list(sample_type)))
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0), pa.array([None if x is None else len(c) for x, c in zip(texts, coded, strict=True)], pa.int64()),
-                    pa.array([None if x is None else x == y for x, y in zip(texts, decoded, strict=True)], pa.bool_()),
-                    pa.array([c if with_pieces and x is not None else None for x, c in zip(texts, coded, strict=True)], pieces_type),
-                    drawn], ["doc_id", "n_pieces", "exact", "pieces", "samples"])
+        try:
+            for whole in batches:
+                for first in range(0, whole.num_rows, TEXTS):
+                    yield coded_batch(lattice, whole.slice(first, TEXTS))
+        finally:
+            lattice.forget_all()
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
         write, "doc_id long, n_pieces long, exact boolean, pieces array<int>, "
