@@ -52,9 +52,14 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType, before: int |
 SNAPSHOT_EVERY = 20
 
 
-def write_small_log(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch's rows to a log that is small as a whole, such as one row per loaded file."""
-    write_batch(df, f"{path}/from={batch_id // SNAPSHOT_EVERY * SNAPSHOT_EVERY}", batch_id)
+def write_small_log(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write a batch's rows to a log that is small as a whole, such as one row per loaded file.
+
+    Return the rows as stored, so that whoever needs them again does not read the batch again.
+    """
+    folder = f"{path}/from={batch_id // SNAPSHOT_EVERY * SNAPSHOT_EVERY}"
+    write_batch(df, folder, batch_id)
+    return read_log(df.sparkSession, folder, df.schema).where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def read_small_log(spark: SparkSession, path: str, schema: T.StructType, before: int) -> DataFrame:

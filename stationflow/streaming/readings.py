@@ -171,8 +171,8 @@ class LateQuarantineStream(core.StreamJob):
         self.checkpoint = f"{work}/_checkpoint_late"
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        per_load = batch.groupBy("loaded_at").agg(F.max("input_date").alias("max_date"))
-        core.write_small_log(per_load, self.loads, batch_id)
+        per_load = core.write_small_log(
+            batch.groupBy("loaded_at").agg(F.max("input_date").alias("max_date")), self.loads, batch_id)
         closed = closed_through(self.spark, self.loads, per_load, batch_id, strict=True)
         marked = batch.join(F.broadcast(closed), "loaded_at", "inner")
         late = F.coalesce(F.col("input_date") < F.col("through"), F.lit(False))
@@ -235,8 +235,8 @@ class FreshnessStream(core.StreamJob):
         self.checkpoint = f"{work}/_checkpoint_freshness"
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        per_load = batch.groupBy("loaded_at").agg(F.max("input_date").alias("max_date"))
-        core.write_small_log(per_load, self.loads, batch_id)
+        per_load = core.write_small_log(
+            batch.groupBy("loaded_at").agg(F.max("input_date").alias("max_date")), self.loads, batch_id)
         mine = closed_through(self.spark, self.loads, per_load, batch_id, strict=False) \
             .withColumnRenamed("through", "latest_date")
         age = seconds_since_midnight("loaded_at", "latest_date")
