@@ -111,6 +111,16 @@ def _raw_schema() -> T.StructType:
     return SCHEMAS["raw_weather"]
 
 
+def of_station_days_in(batch: DataFrame, rows: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose date and station occur in ``batch``.
+
+    Late readings touch many dates but few stations of each, so little of the history is left.
+    """
+    days = ["input_date", "city_code"]
+    found = batch.select(*days).distinct()
+    return rows.join(found, _null_safe_on(rows, found, days), "left_semi")
+
+
 class DedupStream(core.StreamJob):
     """Each reading passed on once: the earliest copy per reading key, later copies dropped."""
 
@@ -122,13 +132,17 @@ class DedupStream(core.StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         cols = self.schema.fieldNames()
-        rest = [c for c in cols if c != "loaded_at"]
-        # Earliest load first; copies loaded together are ordered by their values so the pick is repeatable.
-        first = (batch.groupBy(*READING_KEY)
-                 .agg(F.min(F.struct("loaded_at", *rest)).alias("r")).select(*[f"r.{c}" for c in cols]))
         touched = F.col("input_date").isin(core.dates_in(batch)) | F.col("input_date").isNull()
-        seen = core.read_log(self.spark, self.out, self.schema, before=batch_id).where(touched).select(*READING_KEY)
-        new = first.join(seen, _null_safe_on(first, seen, READING_KEY), "left_anti")
+        seen = of_station_days_in(
+            batch, core.read_log(self.spark, self.out, self.schema, before=batch_id).where(touched).select(*READING_KEY))
+        rows = batch.select(*cols, F.lit(True).alias("arrived")).unionByName(
+            seen.withColumn("arrived", F.lit(False)), allowMissingColumns=True)
+        # A key passed on before comes first, then the earliest load; copies loaded together are ordered by their values
+        # so the pick is repeatable.  The rows are shuffled and sorted once, by station first, which tells most of them apart.
+        key = sorted(READING_KEY, key=lambda c: c != "city_code")
+        order = Window.partitionBy(*key).orderBy("arrived", "loaded_at", *[c for c in cols if c not in (*key, "loaded_at")])
+        new = (rows.repartition(*key).withColumn("copy", F.row_number().over(order))
+               .where((F.col("copy") == 1) & F.col("arrived")))
         core.write_batch(new.select(*cols), self.out, batch_id, ("input_date",))
 
     def result(self) -> DataFrame:
